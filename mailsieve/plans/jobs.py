@@ -22,7 +22,8 @@ from mailsieve.plans.build import Build
 from mailsieve.session import configure, fresh_dir
 from mailsieve.sources.catalog import feed_catalog_check as _catalog_check
 from mailsieve.sources.fetches import FETCH_KEY, SCAN_COLUMNS
-from mailsieve.sources.tables import read_table
+from mailsieve.sources.tables import read_table, table_path
+from mailsieve.streaming import jobs as streams
 
 
 def _b(spark: SparkSession, folder: str, **kw) -> Build:
@@ -415,3 +416,58 @@ def screen_addresses_bloom(spark, folder):
     b = _b(spark, folder)
     names = _latest_normal(b).where(F.col("kind") == "domain").select(F.col("value").alias("domain"))
     return screen.bloom_screen(_signups(b), names)
+
+
+# Streams -----------------------------------------------------------------------------------------
+def _latest_parts(b: Build):
+    return screen.list_parts(_latest_normal(b))
+
+
+def screen_stream(spark, folder):
+    """Screen sign-ups as a stream against the latest list; returns the screened sink table."""
+    b = _b(spark, folder)
+    names, hashes = _latest_parts(b)
+    run = fresh_dir(spark, "screen_stream")
+    return streams.screen_stream(
+        spark, table_path(folder, "signups"), names, hashes, f"{run}/checkpoint", f"{run}/screened"
+    )
+
+
+def signup_rate_windows_stream(spark, folder):
+    b = _b(spark, folder)
+    names, hashes = _latest_parts(b)
+    run = fresh_dir(spark, "signup_rates")
+    return streams.signup_rate_windows_stream(
+        spark, table_path(folder, "signups"), names, hashes, f"{run}/checkpoint", f"{run}/hourly"
+    )
+
+
+def landed_payload_stream(spark, folder):
+    b = _b(spark, folder)
+    run = fresh_dir(spark, "landed")
+    return streams.landed_payload_stream(
+        spark, table_path(folder, "payloads"), b.catalog, b.rules, f"{run}/checkpoint", f"{run}/out"
+    )
+
+
+def discover_stream(spark, folder):
+    b = _b(spark, folder)
+    run = fresh_dir(spark, "discover")
+    streams.landed_payload_stream(
+        spark, table_path(folder, "payloads"), b.catalog, b.rules, f"{run}/landed_checkpoint", f"{run}/landed"
+    )
+    return streams.discover_stream(spark, f"{run}/landed", f"{run}/checkpoint", f"{run}/events")
+
+
+def discovered_names(spark, folder):
+    """Batch form of the discovery result: names of kept polls with first poll and stopping poll."""
+    b = _b(spark, folder)
+    kept = b.polls.where("kept")
+    stops = b.polls.where("stop").select("run_id", "source_id", F.col("fetch_seq").alias("stop_seq"))
+    return (
+        b.entries.join(kept.select(*FETCH_KEY), FETCH_KEY, "left_semi")
+        .groupBy("run_id", "source_id", "domain")
+        .agg(F.min("fetch_seq").alias("first_seq"))
+        .join(stops, ["run_id", "source_id"], "left")
+        .select("run_id", "source_id", "domain", F.col("first_seq").cast("int"), F.col("stop_seq").cast("int"))
+    )

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from mailsieve.functions.text import strip_ws
 from mailsieve.functions.shipping import ship_by_value
@@ -65,7 +66,7 @@ def _idna_one(name):
         return None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _idna_ascii(names: pd.Series) -> pd.Series:
     return names.map(_idna_one)
 

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from mailsieve.functions.text import strip_ws
 from mailsieve.functions.shipping import ship_by_value
@@ -28,7 +29,7 @@ def _to_ascii(rule):
         return None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _idna_rule(rules: pd.Series) -> pd.Series:
     return rules.map(_to_ascii)
 

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 from mailsieve.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -106,7 +107,7 @@ def decode_text(body: Column, charset: Column) -> Column:
     return F.call_function("decode", body, charset)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _unescape_html(values: pd.Series) -> pd.Series:
     return values.map(lambda v: v if v is None else html.unescape(v))
 
@@ -128,7 +129,7 @@ def unescape_array(arr: Column) -> Column:
     ).otherwise(arr)
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def _unescape_html_array(values: pd.Series) -> pd.Series:
     return values.map(
         lambda arr: arr if arr is None else [None if v is None else html.unescape(v) for v in arr]

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from mailsieve.functions.text import java_charset, strip_ws
 from mailsieve.functions.shipping import ship_by_value
@@ -30,7 +31,7 @@ def _pattern_problem(pattern):
     return None
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def _patterns_ok(chains: pd.Series) -> pd.Series:
     """True when every pattern of the chain compiles and has a capturing group."""
     return chains.map(

@@ -71,12 +71,16 @@ class Build:
     # Fetches ------------------------------------------------------------------------------------
     @cached_property
     def fetches(self) -> DataFrame:
-        """Distinct fetches of accepted, selected feeds with state, catalog facts and body."""
-        return select_sources(fetch_states(self.payloads, self.catalog), self.only, self.skip)
+        """Distinct fetches of accepted, selected feeds with state, catalog facts and body.
+
+        Written once: extraction, the fallback search, hash entries and the scan report all read it,
+        so the payloads are deduplicated (one shuffle of the bodies) only once per build.
+        """
+        return self.keep(select_sources(fetch_states(self.payloads, self.catalog), self.only, self.skip))
 
     @cached_property
     def scan(self) -> DataFrame:
-        return self.keep(self.fetches.select(*SCAN_COLUMNS, "polled", "optional"))
+        return self.fetches.select(*SCAN_COLUMNS, "polled", "optional")
 
     # Extraction and validation -----------------------------------------------------------------
     @cached_property

@@ -260,3 +260,30 @@ def mx_operator_clusters(dns: DataFrame, listed: DataFrame, max_rounds: int = 10
     return labels.join(sizes, "label").select(
         F.col("name").alias("domain"), F.col("label").alias("cluster"), F.col("size").cast("long")
     )
+
+
+# Reference SQL (DuckDB) for classify_addresses, over a view named dns_records.
+HOST_ADDRESS_CLASSES_SQL = r"""
+WITH a AS (
+  SELECT DISTINCT regexp_replace(lower(name), '\.$', '') AS name, value,
+         trim(value, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS v
+  FROM dns_records
+  WHERE rtype = 'A' AND status = 'ok' AND value IS NOT NULL
+), parsed AS (
+  SELECT name, value,
+         regexp_full_match(v, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])') AS ok4,
+         v
+  FROM a
+), num AS (
+  SELECT name, value, ok4,
+         CASE WHEN ok4 THEN CAST(split_part(v, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(v, '.', 2) AS BIGINT) * 65536
+                          + CAST(split_part(v, '.', 3) AS BIGINT) * 256 + CAST(split_part(v, '.', 4) AS BIGINT) END AS ip
+  FROM parsed
+)
+SELECT name, CAST(count(*) AS BIGINT) AS n_addresses,
+       bool_and(ok4 AND (ip IN (3221225481, 3221225482) OR NOT (
+            ip // 16777216 IN (0, 10, 127) OR ip // 65536 IN (43518, 49320) OR ip // 1048576 = 2753
+         OR ip // 256 IN (12582912, 12582914, 12989284, 13303921) OR ip // 131072 = 25353
+         OR ip // 268435456 IN (14, 15)))) AS all_public
+FROM num GROUP BY name
+"""

@@ -197,3 +197,25 @@ def write_text(lines: DataFrame, path: str, partition_cols: list[str]) -> None:
         .partitionBy(*partition_cols)
         .text(path)
     )
+
+
+# Reference SQL (DuckDB) for the snapshot rows of load_snapshot, over a view named published.
+SNAPSHOT_ROWS_SQL = r"""
+WITH lines AS (
+  SELECT run_id,
+         CASE file WHEN 'domains.txt' THEN 'domain'
+                   WHEN 'domains_sha1.txt' THEN 'sha1'
+                   WHEN 'domains_source_map.txt' THEN 'source_map' END AS kind,
+         trim(line, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30)
+                    || chr(31) || ' ' || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193)
+                    || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199)
+                    || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239)
+                    || chr(8287) || chr(12288)) AS line
+  FROM published
+)
+SELECT DISTINCT run_id, kind,
+       CASE WHEN kind = 'source_map' THEN left(line, length(line) - strpos(reverse(line), ':')) END AS location,
+       CASE WHEN kind = 'source_map' THEN right(line, strpos(reverse(line), ':') - 1) ELSE line END AS value
+FROM lines
+WHERE kind IS NOT NULL AND length(line) > 0 AND (kind <> 'source_map' OR strpos(line, ':') > 0)
+"""

@@ -17,8 +17,13 @@ from mailsieve.functions.domains import address_parts, any_domain_sha1
 
 
 def prepare_signups(signups: DataFrame, dedupe: bool = True) -> DataFrame:
-    """signup_id, ts, site, malformed, domain; repeated deliveries (identical rows) collapsed."""
-    s = signups.dropDuplicates(["signup_id"]) if dedupe else signups
+    """signup_id, ts, site, malformed, domain; repeated deliveries (identical rows) collapsed.
+
+    Rows equal in signup_id are identical copies, so a distinct over the used columns removes them
+    with a hash aggregate and map-side partial aggregation.
+    """
+    used = signups.select("signup_id", "ts", "site", "email")
+    s = used.distinct() if dedupe else used
     malformed, domain = address_parts(F.col("email"))
     return s.select("signup_id", "ts", "site", malformed.alias("malformed"), domain.alias("domain"))
 

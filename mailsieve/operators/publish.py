@@ -219,3 +219,69 @@ SELECT DISTINCT run_id, kind,
 FROM lines
 WHERE kind IS NOT NULL AND length(line) > 0 AND (kind <> 'source_map' OR strpos(line, ':') > 0)
 """
+
+
+def policy_sound(health: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(run_id, sound): true when every accepted allow or grey feed has an ok fetch in the run."""
+    policy = catalog.where(F.col("role").isin("allow", "grey")).select("source_id")
+    per_feed = (
+        health.join(policy, "source_id", "left_semi")
+        .groupBy("run_id", "source_id")
+        .agg(F.bool_or(F.col("status") == "ok").alias("ok"))
+    )
+    return per_feed.groupBy("run_id").agg(F.bool_and("ok").alias("sound"))
+
+
+LIST_FILES = {
+    "domains.txt": ("normal", "domain"),
+    "domains_sha1.txt": ("normal", "sha1"),
+    "domains_strict.txt": ("dedicated", "domain"),
+    "domains_strict_sha1.txt": ("dedicated", "sha1"),
+}
+
+
+def run_files(normal: DataFrame, dedicated: DataFrame, verified: DataFrame, smap: DataFrame) -> DataFrame:
+    """(run_id, file, line_no, line) of every file a publishing run writes."""
+    lists = {"normal": normal, "dedicated": dedicated}
+    items = None
+    for file, (mode, kind) in LIST_FILES.items():
+        part = lists[mode].where(F.col("kind") == kind).select("run_id", F.lit(file).alias("file"), F.col("value").alias("line"))
+        items = part if items is None else items.unionByName(part)
+    items = items.unionByName(
+        verified.where("has_mx").select("run_id", F.lit("domains_mx.txt").alias("file"), F.col("domain").alias("line"))
+    )
+    text = ranked(items.distinct(), ["run_id", "file"], "line").select("run_id", "file", "line_no", "line")
+    smap_lines = source_map_lines(smap).select(
+        "run_id", F.lit("domains_source_map.txt").alias("file"), "line_no", "line"
+    )
+    return text.unionByName(smap_lines)
+
+
+def write_run_files(lines: DataFrame, path: str) -> None:
+    """Write the text files and their JSON twins, one folder per run; an existing folder fails."""
+    ordered = lines.repartitionByRange("run_id", "file", "line_no").sortWithinPartitions("run_id", "file", "line_no")
+    ordered.select("run_id", "file", "line").write.mode("errorifexists").partitionBy("run_id", "file").text(
+        f"{path}/text"
+    )
+    docs = (
+        lines.where(F.col("file") != "domains_source_map.txt")
+        .withColumn("_blk", F.floor((F.col("line_no") - 1) / 10000))
+        .groupBy("run_id", "file", "_blk")
+        .agg(
+            F.regexp_replace(
+                F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"])),
+                r"^\[|\]$",
+                "",
+            ).alias("_frag")
+        )
+        .groupBy("run_id", "file")
+        .agg(
+            F.concat(
+                F.lit("["),
+                F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_blk", "_frag"))), lambda s: s["_frag"]), ","),
+                F.lit("]"),
+            ).alias("json")
+        )
+        .withColumn("file", F.regexp_replace("file", r"\.txt$", ".json"))
+    )
+    docs.write.mode("errorifexists").partitionBy("run_id", "file").text(f"{path}/json")

@@ -19,7 +19,7 @@ from mailsieve.operators.extract import (
 )
 from mailsieve.functions.suffix import public_suffix
 from mailsieve.plans.build import Build
-from mailsieve.session import configure, fresh_dir
+from mailsieve.session import configure, fresh_dir, materialize
 from mailsieve.sources.catalog import feed_catalog_check as _catalog_check
 from mailsieve.sources.fetches import FETCH_KEY, SCAN_COLUMNS
 from mailsieve.sources.tables import read_table, table_path
@@ -284,6 +284,27 @@ def publish_source_map(spark, folder):
     return publish.source_map_lines(_b(spark, folder).source_map)
 
 
+def publish_run(spark, folder, force=False, out_dir=None):
+    """Publish the runs that changed (or all, when forced) and whose policy feeds were sound.
+
+    Writes the text files and JSON twins of each published run and the change summary of every run
+    under a new folder (never an existing one), and returns the text lines written.
+    """
+    b = _b(spark, folder)
+    summary = _summary(b)
+    sound = publish.policy_sound(b.health, b.catalog)
+    gate = summary.join(sound, "run_id", "left").where(
+        (F.col("changed") | F.lit(bool(force))) & F.coalesce("sound", F.lit(True))
+    ).select("run_id")
+    lines = materialize(
+        publish.run_files(b.normal, b.dedicated, _verified(b), b.source_map).join(gate, "run_id", "left_semi")
+    )
+    out = out_dir or fresh_dir(spark, "published")
+    publish.write_run_files(lines, out)
+    summary.write.mode("errorifexists").parquet(f"{out}/change_summary")
+    return lines
+
+
 def list_size_per_run(spark, folder):
     b = _b(spark, folder)
 

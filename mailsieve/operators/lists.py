@@ -156,3 +156,35 @@ def policy_conflicts(merged: DataFrame, smap: DataFrame) -> DataFrame:
         .join(fed, ["run_id", "domain"], "left")
         .select("run_id", "domain", "kind", F.coalesce("n_feeds", F.lit(0)).cast("long").alias("n_feeds"))
     )
+
+
+HISTORY_COLUMNS = ["domain", "run_id", "source_id"]
+
+
+def run_history_facts(merged: DataFrame, smap: DataFrame) -> DataFrame:
+    """(domain, run_id, source_id) facts of runs: one row per block feed that supplied a B name,
+    and a row with a null source_id for every B name, so runs without provenance still count."""
+    b = role_names(merged, "block").select("domain", "run_id", F.lit(None).cast("string").alias("source_id"))
+    return b.unionByName(smap.select(*HISTORY_COLUMNS)).distinct()
+
+
+def upsert_history(history: DataFrame | None, facts: DataFrame) -> DataFrame:
+    """Replace the facts of every run present in ``facts``; other runs keep their rows.
+
+    Applying the same run twice, or runs in any order, gives the same table.
+    """
+    if history is None:
+        return facts.select(*HISTORY_COLUMNS).distinct()
+    runs = facts.select("run_id").distinct()
+    kept = history.join(runs, "run_id", "left_anti").select(*HISTORY_COLUMNS)
+    return kept.unionByName(facts.select(*HISTORY_COLUMNS)).distinct()
+
+
+def ever_listed_from_history(history: DataFrame) -> DataFrame:
+    """(domain, first_run, last_run, n_runs, n_feeds) from the history facts."""
+    return history.groupBy("domain").agg(
+        F.min("run_id").alias("first_run"),
+        F.max("run_id").alias("last_run"),
+        F.countDistinct("run_id").cast("long").alias("n_runs"),
+        F.countDistinct("source_id").cast("long").alias("n_feeds"),
+    )

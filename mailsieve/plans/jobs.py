@@ -149,9 +149,24 @@ def domain_sources(spark, folder):
     return lists.domain_sources(b.source_map, b.catalog, b.normal)
 
 
-def ever_listed(spark, folder):
+def ever_listed(spark, folder, history_dir=None):
+    """The ever-listed history, upserted one run at a time in run_id order.
+
+    Each run's facts replace that run's rows in a new version of the history table (the previous
+    version is never overwritten); the result is read from the last version written.
+    """
     b = _b(spark, folder)
-    return lists.ever_listed(b.merged, b.source_map)
+    facts = materialize(lists.run_history_facts(b.merged, b.source_map))
+    root = history_dir or fresh_dir(spark, "ever_listed")
+    history = None
+    for version, row in enumerate(b.runs.orderBy("run_id").toLocalIterator()):
+        run_facts = facts.where(F.col("run_id") == row.run_id)
+        path = f"{root}/v{version:06d}"
+        lists.upsert_history(history, run_facts).write.mode("errorifexists").parquet(path)
+        history = spark.read.parquet(path)
+    if history is None:
+        history = facts.limit(0)
+    return lists.ever_listed_from_history(history)
 
 
 def feed_exclusive_contribution(spark, folder):

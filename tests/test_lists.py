@@ -65,3 +65,18 @@ def test_publish_json_round_trip(spark):
     groups = spark.createDataFrame([("r", "domains"), ("r", "mx")], "run_id string, list string")
     got = {r.list: (r.n_items, json.loads(r.json)) for r in publish_json(items, groups, block=2).collect()}
     assert got == {"domains": (3, ["A.com", "b.com", 'q"x.com']), "mx": (0, [])}
+
+
+def test_history_upsert_is_idempotent_and_order_free(spark):
+    m = _merged(spark, [("r1", "block", "a.com"), ("r2", "block", "a.com"), ("r2", "block", "b.com"),
+                        ("r1", "allow", "a.com")])
+    smap = spark.createDataFrame([("r1", "f1", "l1", "a.com"), ("r2", "f2", "l2", "a.com"), ("r2", "f2", "l2", "b.com")],
+                                 "run_id string, source_id string, location string, domain string")
+    facts = lists.run_history_facts(m, smap)
+    r1, r2 = facts.where("run_id = 'r1'"), facts.where("run_id = 'r2'")
+    forward = lists.upsert_history(lists.upsert_history(None, r1), r2)
+    backward = lists.upsert_history(lists.upsert_history(lists.upsert_history(None, r2), r1), r1)
+    want = {("a.com", "r1", "r2", 2, 2), ("b.com", "r2", "r2", 1, 1)}
+    for h in (forward, backward):
+        assert {tuple(r) for r in lists.ever_listed_from_history(h).collect()} == want
+    assert {tuple(r) for r in lists.ever_listed(m, smap).collect()} == want

@@ -130,11 +130,11 @@ class Build:
     # Lists ---------------------------------------------------------------------------------------
     @cached_property
     def merged(self) -> DataFrame:
-        return lists.merge_domains(self.counted_entries)
+        return self.keep(lists.merge_domains(self.counted_entries))
 
     @cached_property
     def hashes(self) -> DataFrame:
-        return lists.merge_hashes(self.merged, self.hash_entries)
+        return self.keep(lists.merge_hashes(self.merged, self.hash_entries))
 
     @cached_property
     def allowed(self) -> DataFrame:
@@ -142,7 +142,7 @@ class Build:
 
     @cached_property
     def normal(self) -> DataFrame:
-        return lists.apply_greylist(self.allowed, self.merged, strict=False)
+        return self.keep(lists.apply_greylist(self.allowed, self.merged, strict=False))
 
     @cached_property
     def strict(self) -> DataFrame:
@@ -157,7 +157,7 @@ class Build:
 
     @cached_property
     def source_map(self) -> DataFrame:
-        return lists.source_map(self.counted_entries, self.catalog)
+        return self.keep(lists.source_map(self.counted_entries, self.catalog))
 
     @cached_property
     def latest_run(self) -> DataFrame:

@@ -3,6 +3,8 @@ DataFrame. They are thin compositions of the operators over a ``Build``."""
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,36 @@ from mailsieve.operators.extract import (
 )
 from mailsieve.functions.suffix import public_suffix
 from mailsieve.plans.build import Build
-from mailsieve.session import configure, fresh_dir, materialize
+from mailsieve.session import configure, fresh_dir, input_fingerprint, materialize
 from mailsieve.sources.catalog import feed_catalog_check as _catalog_check
 from mailsieve.sources.fetches import FETCH_KEY, SCAN_COLUMNS
 from mailsieve.sources.tables import read_table, table_path
 from mailsieve.streaming import jobs as streams
 
 
+_BUILDS: dict = {}
+_BUILDS_LOCK = threading.Lock()
+
+
 def _b(spark: SparkSession, folder: str, **kw) -> Build:
-    return Build(spark, folder, **kw)
+    """The build of a folder, shared by the jobs of one session.
+
+    Its stage tables are written once and read by every job on the same inputs; the key includes a
+    fingerprint of the input files, so new or changed inputs give a new build.
+    """
+    configure(spark)
+    tables = ("feeds", "payloads", "suffix_list")
+    key = (
+        id(spark),
+        folder,
+        tuple(sorted((k, tuple(v) if isinstance(v, (list, tuple)) else v) for k, v in kw.items())),
+        input_fingerprint(spark, [table_path(folder, t) for t in tables]),
+    )
+    with _BUILDS_LOCK:
+        cached = _BUILDS.get(key)
+        if cached is None or cached.spark is not spark:
+            cached = _BUILDS[key] = Build(spark, folder, **kw)
+        return cached
 
 
 # Catalog and fetches ------------------------------------------------------------------------------

@@ -54,3 +54,22 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def input_fingerprint(spark: SparkSession, paths) -> tuple:
+    """(path, total bytes, latest modification time) of each input, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        size, mtime = 0, 0
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                st = files.next()
+                size += st.getLen()
+                mtime = max(mtime, st.getModificationTime())
+        out.append((path, size, mtime))
+    return tuple(out)

@@ -42,7 +42,7 @@ def _mentions(extracted: DataFrame) -> DataFrame:
 
 def _valid_only(mentions: DataFrame, rules: DataFrame) -> DataFrame:
     valid = (
-        public_suffix(mentions.select("domain"), rules)
+        public_suffix(mentions.select("domain").distinct(), rules)
         .where(F.col("registrable").isNotNull())
         .select("domain")
     )
@@ -65,15 +65,17 @@ def ingest(fetches: DataFrame, rules: DataFrame, keep=None) -> dict[str, DataFra
     """
     keep = keep or (lambda df: df)
     extracted = keep(extract_all(fetches))
-    primary = _valid_only(_mentions(extracted), rules)
+    # The primary entries decide which fetches need the fallback search, so they are written once
+    # and read by both the decision and the result.
+    primary = keep(_valid_only(_mentions(extracted), rules))
     need = fallback_fetches(extracted, primary)
     bodies = fetches.join(need, FETCH_KEY, "left_semi")
-    fallback = fallback_candidates(bodies.select(*FETCH_KEY, *CARRIED, "body"))
+    fallback = keep(fallback_candidates(bodies.select(*FETCH_KEY, *CARRIED, "body")))
     secondary = _valid_only(_mentions(fallback), rules)
     return {
         "extracted": extracted,
         "fallback": fallback,
-        "entries": keep(primary.unionByName(secondary)),
+        "entries": primary.unionByName(keep(secondary)),
     }
 
 

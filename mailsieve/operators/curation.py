@@ -126,6 +126,12 @@ def _string_elements(v, path):
     return F.coalesce(F.transform(strings, lambda x: F.variant_get(x, "$", "string")), F.array().cast("array<string>"))
 
 
+def _string_value(v, path):
+    """The value at path when it is a JSON string, else null."""
+    x = F.try_variant_get(v, path, "variant")
+    return F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))
+
+
 def _allowed_or_empty(col, allowed):
     return col.isNull() | (col == "") | col.isin(*allowed)
 
@@ -156,8 +162,8 @@ def upsert_services(services_raw: DataFrame, edits: DataFrame) -> DataFrame:
         "service",
         _string_elements(F.col("v"), "$.hosts").alias("hosts"),
         _string_elements(F.col("v"), "$.mx_hosts").alias("mx_hosts"),
-        F.try_variant_get(F.col("v"), "$.type", "string").alias("type"),
-        F.try_variant_get(F.col("v"), "$.signup_verification", "string").alias("signup_verification"),
+        _string_value(F.col("v"), "$.type").alias("type"),
+        _string_value(F.col("v"), "$.signup_verification").alias("signup_verification"),
     )
     ok = edits.join(rejected_edits(edits).select("edit_seq"), "edit_seq", "left_anti")
     host_rows = (

@@ -160,7 +160,7 @@ def dns_lookup_worklist(names: DataFrame, dns: DataFrame) -> DataFrame:
     mx_needed = judged.select("name", F.lit("MX").alias("rtype"))
     targets = with_lk.select(F.explode("targets").alias("name")).where(~_is_null_target(F.col("name")))
     own = with_lk.where(
-        (F.col("status") == "error") | ((F.col("status") == "ok") & (F.size(F.filter("targets", lambda t: ~_is_null_target(t) | _is_null_target(t))) == 0))
+        (F.col("status") == "error") | ((F.col("status") == "ok") & (F.size("targets") == 0))
     ).select("name")
     a_needed = targets.unionByName(own).select("name", F.lit("A").alias("rtype"))
     return mx_needed.unionByName(a_needed).distinct().join(have, ["name", "rtype"], "left_anti")

@@ -214,7 +214,6 @@ def approx_top_signup_domains(signups: DataFrame, threshold: float = 0.0075) ->
     """
     p = prepare_signups(signups).where(~F.col("malformed"))
     per = p.groupBy(F.to_date("ts").alias("day"), "domain").agg(F.count(F.lit(1)).alias("n"))
-    day_total = Window.partitionBy("day")
     totals = p.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("total"))
     return (
         per.join(totals, "day")

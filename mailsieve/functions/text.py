@@ -122,11 +122,8 @@ def unescape_entities(col: Column) -> Column:
 
 
 def unescape_array(arr: Column) -> Column:
-    """Decode entities in every element of an array of strings, keeping order."""
-    return F.when(
-        F.exists(arr, lambda x: F.instr(x, "&") > 0),
-        _unescape_html_array(arr),
-    ).otherwise(arr)
+    """Decode entities in every element of an array of strings, keeping order (Arrow UDF)."""
+    return _unescape_html_array(arr)
 
 
 @pandas_udf(ArrayType(StringType()))

@@ -111,11 +111,19 @@ def extract_json(fetches: DataFrame, carry: bool = False) -> DataFrame:
     return _out(_usable(fetches, "json"), parsed, cands, carry)
 
 
+def _decode_entities(df: DataFrame) -> DataFrame:
+    """Decode entities in ``candidates``; only rows holding an '&' are sent to the Python decoder."""
+    has_amp = F.exists("candidates", lambda c: F.instr(c, "&") > 0)
+    plain = df.where(~has_amp)
+    decoded = df.where(has_amp).withColumn("candidates", unescape_array(F.col("candidates")))
+    return plain.unionByName(decoded)
+
+
 def extract_html_options(fetches: DataFrame, carry: bool = False) -> DataFrame:
     """Option item texts of html feeds without a custom rule, entities decoded."""
     df = _usable(fetches, "html").where(F.col("patterns").isNull())
     raw = F.regexp_extract_all(_text(fetches), F.lit(OPTION_ITEM), 1)
-    return _out(df, F.lit(True), unescape_array(raw), carry)
+    return _decode_entities(_out(df, F.lit(True), raw, carry))
 
 
 def extract_html_rules(fetches: DataFrame, carry: bool = False) -> DataFrame:
@@ -132,9 +140,7 @@ def extract_html_rules(fetches: DataFrame, carry: bool = False) -> DataFrame:
     )
     raw = F.when(F.size("patterns") == 0, F.array().cast("array<string>")).otherwise(chained)
     plain = _out(df.where(~F.col("unescape")), F.lit(True), raw, carry)
-    decoded = _out(df.where(F.col("unescape")), F.lit(True), raw, carry).withColumn(
-        "candidates", unescape_array(F.col("candidates"))
-    )
+    decoded = _decode_entities(_out(df.where(F.col("unescape")), F.lit(True), raw, carry))
     return plain.unionByName(decoded)
 
 

@@ -71,3 +71,23 @@ def test_publish_run_writes_what_it_returns(spark, data_dir, tmp_path):
     docs = spark.read.text(f"{out}/json").where(F.col("file") == "domains.json").collect()
     normal = jobs.build_normal_list(spark, data_dir).where("kind = 'domain'")
     assert sum(len(json.loads(r.value)) for r in docs) == normal.count()
+
+
+def test_laws_hold_on_dirty_tables(spark):
+    """The copy of the tables with nulls, repeated rows and repeated keys, where it is present."""
+    import os
+
+    import pytest
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no dirty copy of the tables")
+    b = Build(spark, odd)
+    normal, strict, dedicated = (_set(x, "run_id", "kind", "value") for x in (b.normal, b.strict, b.dedicated))
+    assert normal <= strict <= dedicated
+    s = jobs.screening_summary(spark, odd).collect()
+    assert all(r.total == r.listed + r.real + r.malformed for r in s)
+    screened = jobs.screen_addresses(spark, odd)
+    assert screened.count() == screened.select("signup_id").distinct().count()
+    polls = jobs.poll_convergence(spark, odd)
+    assert polls.count() == polls.select("run_id", "source_id", "fetch_seq").distinct().count()

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsieve.functions.domains import address_parts, with_domain_sha1
+from mailsieve.functions.domains import address_parts, any_domain_sha1
 
 
 def prepare_signups(signups: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -33,7 +33,10 @@ def domain_verdicts(domains: DataFrame, names: DataFrame, hashes: DataFrame) ->
     d = domains.select("domain").where(F.col("domain").isNotNull()).distinct()
     by_name = names.select("domain", F.lit(True).alias("_name")).distinct()
     by_hash = hashes.select(F.col("sha1").alias("_sha1"), F.lit(True).alias("_hash")).distinct()
-    v = with_domain_sha1(d.join(by_name, "domain", "left"), "domain", "_sha1").join(by_hash, "_sha1", "left")
+    # d holds distinct domains, so the hash expression runs once per domain, not once per sign-up.
+    v = d.join(by_name, "domain", "left").withColumn("_sha1", any_domain_sha1(F.col("domain"))).join(
+        by_hash, "_sha1", "left"
+    )
     matched = F.when(F.col("_name"), F.lit("name")).when(F.col("_hash"), F.lit("hash"))
     return v.select("domain", matched.alias("matched_by")).where(F.col("matched_by").isNotNull())
 
@@ -171,7 +174,8 @@ def screen_signups_asof(signups: DataFrame, run_lists: DataFrame, fallback_lists
     names = lists.where(F.col("kind") == "domain").select("run_id", F.col("value").alias("domain"), F.lit(True).alias("_n"))
     hashes = lists.where(F.col("kind") == "sha1").select("run_id", F.col("value").alias("_sha1"), F.lit(True).alias("_h"))
     v = (
-        with_domain_sha1(pairs.join(names, ["run_id", "domain"], "left"), "domain", "_sha1")
+        pairs.join(names, ["run_id", "domain"], "left")
+        .withColumn("_sha1", any_domain_sha1(F.col("domain")))
         .join(hashes, ["run_id", "_sha1"], "left")
         .select(
             F.col("run_id").alias("list_run"),

@@ -58,12 +58,41 @@ def apply_verdicts(prepared: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+# A domain holding more than 1/HOT_SHARE of the rows is hot; there can be at most HOT_SHARE of them.
+HOT_SHARE = 1000
+
+
+def hot_keys(counts: DataFrame, key: str, n: str = "n") -> DataFrame:
+    """Keys holding more than 1/HOT_SHARE of all rows; at most HOT_SHARE rows, so safe to broadcast."""
+    total = counts.agg(F.sum(n).alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).where(F.col(n) * HOT_SHARE > F.col("_total")).select(key)
+
+
+def skew_split_left_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Left join of ``big`` to ``small`` on ``key`` with hot keys split off.
+
+    Rows of hot keys meet a broadcast of the matching ``small`` rows (bounded by the hot-key count)
+    without a shuffle, so no single task receives a hot key's rows; the rest use a shuffle join.
+    """
+    hot_b = F.broadcast(hot)
+    hot_rows = big.join(hot_b, key, "left_semi").join(F.broadcast(small.join(hot_b, key, "left_semi")), key, "left")
+    cold_rows = big.join(hot_b, key, "left_anti").join(small, key, "left")
+    return hot_rows.unionByName(cold_rows)
+
+
 def screen_addresses(signups: DataFrame, lst: DataFrame) -> DataFrame:
     """(signup_id, domain, is_listed, matched_by) against one list."""
     p = prepare_signups(signups)
     names, hashes = list_parts(lst)
-    v = domain_verdicts(p, names, hashes)
-    return apply_verdicts(p, v).select("signup_id", "domain", "is_listed", "matched_by")
+    counts = p.where(F.col("domain").isNotNull()).groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
+    v = domain_verdicts(counts, names, hashes)
+    j = skew_split_left_join(p, v, "domain", hot_keys(counts, "domain"))
+    return j.select(
+        "signup_id",
+        "domain",
+        F.when(~F.col("malformed"), F.col("matched_by").isNotNull()).alias("is_listed"),
+        F.when(~F.col("malformed"), F.col("matched_by")).alias("matched_by"),
+    )
 
 
 def _day_site_domain_counts(prepared: DataFrame) -> DataFrame:

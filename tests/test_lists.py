@@ -80,3 +80,20 @@ def test_history_upsert_is_idempotent_and_order_free(spark):
     for h in (forward, backward):
         assert {tuple(r) for r in lists.ever_listed_from_history(h).collect()} == want
     assert {tuple(r) for r in lists.ever_listed(m, smap).collect()} == want
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from mailsieve.operators.screen import hot_keys, skew_split_left_join
+
+    # Made-up rows: one key holds most of them.
+    big = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot.com")).otherwise(F.concat(F.lit("d"), (F.col("id") % 500).cast("string"), F.lit(".com"))).alias("domain"),
+        F.col("id"),
+    )
+    small = spark.createDataFrame([("hot.com", "name"), ("d7.com", "hash"), ("zz.com", "name")], "domain string, matched_by string")
+    counts = big.groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
+    hot = hot_keys(counts, "domain")
+    assert "hot.com" in {r.domain for r in hot.collect()}
+    got = skew_split_left_join(big, small, "domain", hot)
+    want = big.join(small, "domain", "left")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

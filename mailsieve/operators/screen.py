@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsieve.functions.domains import address_parts, any_domain_sha1
+from mailsieve.session import materialize
 
 
 def prepare_signups(signups: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -81,8 +82,12 @@ def skew_split_left_join(big: DataFrame, small: DataFrame, key: str, hot: DataFr
 
 
 def screen_addresses(signups: DataFrame, lst: DataFrame) -> DataFrame:
-    """(signup_id, domain, is_listed, matched_by) against one list."""
-    p = prepare_signups(signups)
+    """(signup_id, domain, is_listed, matched_by) against one list.
+
+    The deduplicated sign-ups feed the domain counts and both sides of the hot-key split, so they
+    are written once rather than deduplicated (one shuffle each) three times.
+    """
+    p = materialize(prepare_signups(signups))
     names, hashes = list_parts(lst)
     counts = p.where(F.col("domain").isNotNull()).groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
     v = domain_verdicts(counts, names, hashes)

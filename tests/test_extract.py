@@ -6,6 +6,7 @@ from helpers import feed, fetches
 from mailsieve.functions.suffix import public_suffix, suffix_rules
 from mailsieve.operators import extract as x
 from mailsieve.operators import ingest as ing
+from mailsieve.session import materialize
 
 OPTION = r"(?i)<option[^>]*>\s*@?([a-z0-9.&#;-]+)\s*(?:\(PW\))?\s*</option>"
 
@@ -114,7 +115,7 @@ def test_ingest_uses_fallback_only_without_valid_names(spark):
         ("q", 0, b'<li>Shown.COM</li><li>shown.com</li> "other.com" '),
     ]
     f = fetches(spark, feeds, bodies)
-    entries = ing.ingest(f, _rules(spark))["entries"]
+    entries = ing.ingest(f, _rules(spark), materialize)["entries"]
     got = {(r.source_id, r.domain, r.mentions) for r in entries.collect()}
     assert got == {("p", "hidden.com", 1), ("q", "shown.com", 2)}
 

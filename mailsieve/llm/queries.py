@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.llm import mixing, packing, sharding
+from mailsieve.llm import mixing, packing, sharding, simhash
 from mailsieve.llm.common import gapless
 from mailsieve.llm.tokens import read_tokenizer
 from mailsieve.session import materialize
@@ -53,3 +53,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return gapless(placed, "shard", ["doc_id", "size", "text_crc32"], "slot", placed.count()).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of every document."""
+    found = simhash.near_duplicates(read(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

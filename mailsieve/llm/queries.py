@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.llm import mixing, packing, sharding, simhash
+from mailsieve.llm import fingerprints, mixing, packing, secret_scan, sharding, simhash
 from mailsieve.llm.common import gapless
 from mailsieve.llm.tokens import read_tokenizer
 from mailsieve.session import materialize
@@ -59,3 +59,27 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document."""
     found = simhash.near_duplicates(read(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, with a checksum of the latter."""
+    found = fingerprints.fingerprint_documents(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def _of(*kinds: str) -> Column:
+    return F.filter("findings", lambda f: f["kind"].isin(*kinds))
+
+
+def _spans(*kinds: str) -> Column:
+    return F.array_join(F.transform(_of(*kinds), lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+
+def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document; ends are exclusive and in code points."""
+    base = secret_scan.KINDS[:3]
+    found = secret_scan.scan_secrets(read(spark, folder, "documents"))
+    counts = [F.size(_of(k)).cast("long").alias(f"n_{k}") for k in base]
+    return found.select("doc_id", *counts, F.sha2(_spans(*base).cast("binary"), 256).alias("base_sha256"),
+                        _spans(*secret_scan.KINDS).alias("spans"))

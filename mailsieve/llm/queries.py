@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.llm import fingerprints, mixing, packing, secret_scan, sharding, simhash
+from mailsieve.llm import fingerprints, mixing, packing, search, secret_scan, sharding, simhash, toxicity
 from mailsieve.llm.common import gapless
 from mailsieve.llm.tokens import read_tokenizer
 from mailsieve.session import materialize
@@ -83,3 +83,17 @@ def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(_of(k)).cast("long").alias(f"n_{k}") for k in base]
     return found.select("doc_id", *counts, F.sha2(_spans(*base).cast("binary"), 256).alias("base_sha256"),
                         _spans(*secret_scan.KINDS).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """(query_id, rank, vec_id, score): the 5 vectors with the highest inner product for every 50th vector."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", search.quantised(F.col("embedding")).alias("vector"))
+    found = search.exact_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, toxic_chance, severity, is_toxic) of every document, by a model fitted on the labelled ones."""
+    docs = read(spark, folder, "documents")
+    graded = toxicity.with_severity(docs.select("doc_id", "text"), toxicity.fit_severity(docs, read(spark, folder, "labels")))
+    return graded.select("doc_id", "toxic_chance", "severity", (F.col("toxic_chance") >= 0.5).alias("is_toxic"))

@@ -122,7 +122,9 @@ def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """(doc_id, text_key, fingerprint, component_id): the smallest doc_id each document is linked to.
+    """(doc_id, text_key, fingerprint, component, component_id) of every document.
+
+    component is the smallest fingerprint, component_id the smallest doc_id that the document is linked to.
 
     Fingerprints link at ``radius`` or fewer differing bits, and links chain. A null text counts as empty;
     texts without words link with each other. Rows without an id take part, and a component of such rows
@@ -135,5 +137,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     known = materialize(known)
     smallest = materialize(known.groupBy("component").agg(F.min("first").alias("component_id")))
-    named = materialize(known.join(smallest, "component").select("fingerprint", "component_id"))
-    return rows.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    named = materialize(known.join(smallest, "component").select("fingerprint", "component", "component_id"))
+    return rows.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """Keep one document of each group of near-duplicates: the one with the smallest id, whole and unchanged.
+
+    Rows without an id stay only if nothing in their group has one, and then one of them does.
+    """
+    found = materialize(near_duplicates(docs, shingle, radius))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("kept")
+    kept = materialize(found.groupBy("component").agg(first).select(
+        F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "doc_id",
+                       F.xxhash64("text").alias("text_key"))
+    same = (F.col("text_key") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    left = rows.join(kept, same, "left_semi")
+    if not found.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
+        left = left.dropDuplicates(["doc_id", "text_key"])
+    return left.select("doc.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType
@@ -31,74 +31,30 @@ def split_lines(text: Column) -> Column:
     return F.split(text, LINE_BREAK, -1)
 
 
-def strip_array(arr: Column) -> Column:
-    return F.transform(arr, strip_ws)
-
-
-# Charset names accepted in the feed catalog, keyed by the name lower-cased with '-', '_', '.' and
-# blanks removed, mapped to the Java charset used to decode the body.
-CHARSET_ALIASES = {
-    "utf8": "UTF-8",
-    "usascii": "US-ASCII",
-    "ascii": "US-ASCII",
-    "iso646us": "US-ASCII",
-    "iso88591": "ISO-8859-1",
-    "latin1": "ISO-8859-1",
-    "l1": "ISO-8859-1",
-    "cp819": "ISO-8859-1",
-    "iso88592": "ISO-8859-2",
-    "latin2": "ISO-8859-2",
-    "iso88593": "ISO-8859-3",
-    "iso88594": "ISO-8859-4",
-    "iso88595": "ISO-8859-5",
-    "iso88596": "ISO-8859-6",
-    "iso88597": "ISO-8859-7",
-    "iso88598": "ISO-8859-8",
-    "iso88599": "ISO-8859-9",
-    "latin5": "ISO-8859-9",
-    "iso885913": "ISO-8859-13",
-    "iso885915": "ISO-8859-15",
-    "latin9": "ISO-8859-15",
-    "windows1250": "windows-1250",
-    "cp1250": "windows-1250",
-    "windows1251": "windows-1251",
-    "cp1251": "windows-1251",
-    "windows1252": "windows-1252",
-    "cp1252": "windows-1252",
-    "windows1253": "windows-1253",
-    "cp1253": "windows-1253",
-    "windows1254": "windows-1254",
-    "cp1254": "windows-1254",
-    "windows1255": "windows-1255",
-    "cp1255": "windows-1255",
-    "windows1256": "windows-1256",
-    "cp1256": "windows-1256",
-    "windows1257": "windows-1257",
-    "cp1257": "windows-1257",
-    "windows1258": "windows-1258",
-    "cp1258": "windows-1258",
-    "koi8r": "KOI8-R",
-    "koi8u": "KOI8-U",
-    "utf16": "UTF-16",
-    "utf16le": "UTF-16LE",
-    "utf16be": "UTF-16BE",
-    "utf32": "UTF-32",
-    "utf32le": "UTF-32LE",
-    "utf32be": "UTF-32BE",
-}
-
-
 def java_charset(encoding: Column) -> Column:
-    """The Java charset for a catalog encoding name; UTF-8 when null, null when unknown."""
-    key = F.regexp_replace(F.lower(strip_ws(encoding)), r"[-_.\s]", "")
-    mapping = F.create_map(*[F.lit(x) for kv in CHARSET_ALIASES.items() for x in kv])
-    return F.when(encoding.isNull(), F.lit("UTF-8")).otherwise(F.try_element_at(mapping, key))
+    """The Java charset for an encoding name; UTF-8 when null, null when the JVM knows no such name.
+
+    Every charset of the running JVM counts, by its name or an alias of it, in any case.
+    """
+    known = SparkSession.active().sparkContext._jvm.java.nio.charset.Charset.availableCharsets()
+    names = {}
+    for name in known:
+        charset = known[name]
+        if charset.canEncode():
+            names |= {alias.lower(): name for alias in [*charset.aliases(), name]}
+    mapping = F.create_map(*[F.lit(x) for pair in sorted(names.items()) for x in pair])
+    return F.when(encoding.isNull(), F.lit("UTF-8")).otherwise(F.try_element_at(mapping, F.lower(strip_ws(encoding))))
 
 
 def decodable(body: Column, charset: Column) -> Column:
-    """True when the bytes are valid in the charset: UTF-8 is validated, others must round-trip."""
+    """True when the bytes are valid in the charset.
+
+    Decoding puts a replacement character in place of invalid bytes. Text that holds one of its own is
+    valid if encoding it gives the same bytes.
+    """
+    text = F.call_function("decode", body, charset)
     return F.when(charset == "UTF-8", F.call_function("is_valid_utf8", body.cast("string"))).otherwise(
-        F.call_function("encode", F.call_function("decode", body, charset), charset) == body
+        (F.instr(text, "\ufffd") == 0) | (F.call_function("encode", text, charset) == body)
     )
 
 

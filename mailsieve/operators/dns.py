@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsieve.functions.graph import connected_components
 from mailsieve.functions.domains import dns_name, ipv4_public, mx_target
-from mailsieve.session import materialize
 
 FAILED_STATUSES = ("nxdomain", "refused", "timeout", "no_answer")
 
@@ -232,34 +232,22 @@ def mx_sibling_candidates(dns: DataFrame, listed: DataFrame, policy_names: DataF
     return agg.where(F.col("listed_neighbors") >= 3).select("name", "shared_targets", "listed_neighbors")
 
 
-def mx_operator_clusters(dns: DataFrame, listed: DataFrame, max_rounds: int = 100) -> DataFrame:
+def mx_operator_clusters(dns: DataFrame, listed: DataFrame) -> DataFrame:
     """(domain, cluster, size): connected components of listed names linked by shared exchangers.
 
-    Labels propagate by minimum through the bipartite name-exchanger graph, one aggregation per side
-    per round, until no label changes; each round's labels are checkpointed so lineage stays short.
-    cluster is the smallest name of the component; size counts its listed names.
+    cluster is the smallest name of the component; size counts its listed names. Names are marked so that
+    they sort before exchangers, which makes the smallest node of a component a name.
     """
     l = listed.select(F.col("domain").alias("name")).distinct()
-    edges = materialize(mx_edges(dns).join(l, "name", "left_semi"))
-    labels = materialize(edges.select("name").distinct().withColumn("label", F.col("name")))
-    for _ in range(max_rounds):
-        by_target = edges.join(labels, "name").groupBy("target").agg(F.min("label").alias("tlabel"))
-        proposed = edges.join(by_target, "target").groupBy("name").agg(F.min("tlabel").alias("cand"))
-        nxt = materialize(
-            labels.join(proposed, "name", "left").select(
-                "name", F.least("label", F.coalesce("cand", "label")).alias("label")
-            )
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "name").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("name").alias("domain"), F.col("label").alias("cluster"), F.col("size").cast("long")
+    edges = mx_edges(dns).join(l, "name", "left_semi")
+    found = connected_components(
+        edges.select(F.concat(F.lit("0"), "name").alias("a"), F.concat(F.lit("1"), "target").alias("b"))
+    )
+    labels = found.where(F.col("node").startswith("0")).select(
+        F.substring("node", 2, 2147483647).alias("domain"), F.substring("component", 2, 2147483647).alias("cluster")
     )
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster").select("domain", "cluster", F.col("size").cast("long"))
 
 
 # Reference SQL (DuckDB) for classify_addresses, over a view named dns_records.

@@ -31,6 +31,10 @@ FALLBACK_TOKEN = r"""(?i)["'\s>]([a-z0-9.-]{1,63}\.[a-z-]{2,63})["'\s<]"""
 EMAIL_TAIL = r"(?s)^.+?([a-z0-9.-]{1,128})\z"
 
 
+#: The largest JSON text that fits into a variant value.
+MAX_JSON_BYTES = 128 * 1024 * 1024 - 1
+
+
 def _text(fetches: DataFrame) -> Column:
     return F.call_function("decode", F.col("body"), F.col("charset"))
 
@@ -84,10 +88,12 @@ def extract_json(fetches: DataFrame, carry: bool = False) -> DataFrame:
     """Bare arrays, arrays under 'domains', and the single-address form under 'email'.
 
     A leading byte-order mark is dropped; invalid JSON (a repeated key included), a non-array or an
-    empty array is unparsed. String elements that are not empty are the candidates.
+    empty array is unparsed. String elements that are not empty are the candidates. A body beyond the
+    limit of a variant value stops the job, since it can't be told from invalid JSON.
     """
     text = F.regexp_replace(_text(fetches), "^\\x{FEFF}", "")
-    v = F.try_parse_json(text)
+    too_long = F.raise_error(F.concat(F.lit("a JSON body is too long to parse; land it in shards: "), "source_id"))
+    v = F.when(F.length("body") > MAX_JSON_BYTES, too_long.cast("variant")).otherwise(F.try_parse_json(text))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     domains = F.try_variant_get(v, "$.domains", "variant")
     email = F.try_variant_get(v, "$.email", "variant")

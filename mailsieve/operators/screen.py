@@ -182,49 +182,51 @@ def signup_domain_status(signups: DataFrame, lst: DataFrame, merged_latest: Data
     return j.select("domain", status.alias("status"), F.col("signups").cast("long"), "first_ts", "last_ts")
 
 
-def screen_signups_asof(signups: DataFrame, run_lists: DataFrame, fallback_lists: DataFrame) -> DataFrame:
+def screen_signups_asof(
+    signups: DataFrame, runs: DataFrame, run_lists: DataFrame, fallback_lists: DataFrame
+) -> DataFrame:
     """(signup_id, list_run, is_listed, matched_by) against the list in force on each sign-up's day.
 
-    run_lists holds (run_id, kind, value) of every build; the list in force on a day is the greatest
-    run_id not after it; days before every build use fallback_lists (the latest published run). The
-    day-to-run mapping is computed on the distinct days, then joined back by day.
+    ``runs`` holds the run_id of every build, those with an empty list included, and run_lists
+    (run_id, kind, value) their lists. The list in force on a day is the greatest run_id not after it;
+    days before every build use fallback_lists, the latest published run. A published run can have the
+    id of a build, so the two kinds of list are told apart by ``_built``.
     """
     p = prepare_signups(signups).withColumn("day", F.to_date("ts"))
-    days = p.select("day").distinct()
-    runs = run_lists.select(F.to_date("run_id").alias("day"), F.col("run_id").alias("rid")).distinct()
-    pub = fallback_lists.agg(F.max("run_id").alias("pub_run"))
-    timeline = days.select("day", F.lit(None).cast("string").alias("rid")).unionByName(runs)
-    upto = Window.orderBy("day", F.col("rid").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    days = p.select("day").distinct().withColumn("rid", F.lit(None).cast("string"))
+    timeline = days.unionByName(runs.select(F.to_date("run_id").alias("day"), F.col("run_id").alias("rid")).distinct())
+    # Days and runs are few. A day comes after its own run, so that it sees it.
+    upto = Window.orderBy("day", F.col("rid").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     mapping = (
-        timeline.withColumn("in_force", F.last("rid", ignorenulls=True).over(upto))
+        timeline.withColumn("in_force", F.max("rid").over(upto))
         .where(F.col("rid").isNull())
-        .crossJoin(pub)
-        .select("day", F.coalesce("in_force", "pub_run").alias("list_run"))
-        .distinct()
+        .crossJoin(fallback_lists.agg(F.max("run_id").alias("pub_run")))
+        .select("day", F.coalesce("in_force", "pub_run").alias("list_run"), F.col("in_force").isNotNull().alias("_built"))
     )
-    lists = run_lists.unionByName(fallback_lists.select("run_id", "kind", "value"))
-    with_run = p.join(F.broadcast(mapping), "day")
-    pairs = with_run.where(~F.col("malformed")).select(F.col("list_run").alias("run_id"), "domain").distinct()
-    names = lists.where(F.col("kind") == "domain").select("run_id", F.col("value").alias("domain"), F.lit(True).alias("_n"))
-    hashes = lists.where(F.col("kind") == "sha1").select("run_id", F.col("value").alias("_sha1"), F.lit(True).alias("_h"))
+    lists = run_lists.select("run_id", "kind", "value", F.lit(True).alias("_built")).unionByName(
+        fallback_lists.select("run_id", "kind", "value", F.lit(False).alias("_built"))
+    ).withColumnRenamed("run_id", "list_run")
+    with_run = p.withColumn("_day", F.coalesce("day", F.lit("0001-01-01").cast("date"))).join(
+        F.broadcast(mapping.withColumn("_day", F.coalesce("day", F.lit("0001-01-01").cast("date"))).drop("day")), "_day"
+    )
+    key = ["list_run", "_built", "domain"]
+    pairs = with_run.where(~F.col("malformed")).select(*key).distinct()
+    names = lists.where(F.col("kind") == "domain").withColumnRenamed("value", "domain").select(*key, F.lit(True).alias("_n"))
+    hashes = lists.where(F.col("kind") == "sha1").select(
+        "list_run", "_built", F.col("value").alias("_sha1"), F.lit(True).alias("_h"))
     v = (
-        pairs.join(names, ["run_id", "domain"], "left")
+        pairs.join(names.distinct(), key, "left")
         .withColumn("_sha1", any_domain_sha1(F.col("domain")))
-        .join(hashes, ["run_id", "_sha1"], "left")
-        .select(
-            F.col("run_id").alias("list_run"),
-            "domain",
-            F.when(F.col("_n"), F.lit("name")).when(F.col("_h"), F.lit("hash")).alias("matched_by"),
-        )
+        .join(hashes.distinct(), ["list_run", "_built", "_sha1"], "left")
+        .select(*key, F.when(F.col("_n"), F.lit("name")).when(F.col("_h"), F.lit("hash")).alias("matched_by"))
         .where(F.col("matched_by").isNotNull())
     )
-    j = with_run.join(v, ["list_run", "domain"], "left")
-    return j.select(
-        "signup_id",
-        "list_run",
-        F.when(~F.col("malformed"), F.col("matched_by").isNotNull()).alias("is_listed"),
-        F.when(~F.col("malformed"), F.col("matched_by")).alias("matched_by"),
-    )
+    # Malformed rows have no domain to look up and would all meet in one task.
+    unknown = F.lit(None).cast("string").alias("matched_by")
+    j = with_run.where(~F.col("malformed")).join(v, key, "left").select(
+        "signup_id", "list_run", F.col("matched_by").isNotNull().alias("is_listed"), "matched_by")
+    return j.unionByName(with_run.where("malformed").select(
+        "signup_id", "list_run", F.lit(None).cast("boolean").alias("is_listed"), unknown))
 
 
 def approx_distinct_signup_domains(signups: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -264,11 +266,12 @@ def bloom_parameters(n: int, fp_rate: float = 0.002) -> tuple[int, int]:
 
 
 def _positions(col, m: int, k: int):
-    h1 = F.xxhash64(col)
-    h2 = F.hash(col).cast("long")
+    size = F.lit(m).cast("long")
+    h1 = F.pmod(F.xxhash64(col), size)
+    h2 = F.pmod(F.hash(col).cast("long"), size)
     return F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(m).cast("long")),
+        lambda i: F.pmod(h1 + i.cast("long") * h2, size),
     )
 
 

@@ -21,7 +21,7 @@ from mailsieve.operators.extract import (
 )
 from mailsieve.functions.suffix import public_suffix
 from mailsieve.plans.build import Build
-from mailsieve.session import configure, fresh_dir, input_fingerprint, materialize
+from mailsieve.session import configure, fresh_dir, input_fingerprint, materialize, path_exists
 from mailsieve.sources.catalog import feed_catalog_check as _catalog_check
 from mailsieve.sources.fetches import FETCH_KEY, SCAN_COLUMNS
 from mailsieve.sources.tables import read_table, table_path
@@ -39,6 +39,7 @@ def _b(spark: SparkSession, folder: str, **kw) -> Build:
     fingerprint of the input files, so new or changed inputs give a new build.
     """
     configure(spark)
+    kw = {k: v for k, v in kw.items() if v}  # options left at their defaults share the build without options
     tables = ("feeds", "payloads", "suffix_list")
     key = (
         id(spark),
@@ -175,21 +176,24 @@ def domain_sources(spark, folder):
 def ever_listed(spark, folder, history_dir=None):
     """The ever-listed history, upserted one run at a time in run_id order.
 
-    Each run's facts replace that run's rows in a new version of the history table (the previous
-    version is never overwritten); the result is read from the last version written.
+    An existing history in ``history_dir`` is continued: each run's facts replace that run's rows in a
+    new version of the table, and rows of other runs stay. No version is ever overwritten; a version
+    whose writing was cut short is skipped.
     """
     b = _b(spark, folder)
     facts = materialize(lists.run_history_facts(b.merged, b.source_map))
     root = history_dir or fresh_dir(spark, "ever_listed")
-    history = None
-    for version, row in enumerate(b.runs.orderBy("run_id").toLocalIterator()):
-        run_facts = facts.where(F.col("run_id") == row.run_id)
+    version, history = -1, None
+    while path_exists(spark, f"{root}/v{version + 1:06d}"):
+        version += 1
+        if path_exists(spark, f"{root}/v{version:06d}/_SUCCESS"):
+            history = spark.read.parquet(f"{root}/v{version:06d}")
+    for row in b.runs.orderBy("run_id").toLocalIterator():
+        version += 1
         path = f"{root}/v{version:06d}"
-        lists.upsert_history(history, run_facts).write.mode("errorifexists").parquet(path)
+        lists.upsert_history(history, facts.where(F.col("run_id") == row.run_id)).write.parquet(path)
         history = spark.read.parquet(path)
-    if history is None:
-        history = facts.limit(0)
-    return lists.ever_listed_from_history(history)
+    return lists.ever_listed_from_history(facts.limit(0) if history is None else history)
 
 
 def feed_exclusive_contribution(spark, folder):
@@ -458,7 +462,7 @@ def screen_signups_asof(spark, folder):
     snap = publish.load_snapshot(b.table("published")).where(F.col("kind").isin("domain", "sha1"))
     latest_pub = snap.agg(F.max("run_id").alias("run_id"))
     fallback = snap.join(latest_pub, "run_id", "left_semi").select("run_id", "kind", "value")
-    return screen.screen_signups_asof(_signups(b), b.normal, fallback)
+    return screen.screen_signups_asof(_signups(b), b.runs, b.normal, fallback)
 
 
 def approx_distinct_signup_domains(spark, folder):

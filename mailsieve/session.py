@@ -56,6 +56,12 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def input_fingerprint(spark: SparkSession, paths) -> tuple:
     """(path, total bytes, latest modification time) of each input, from file-system metadata only."""
     jvm = spark.sparkContext._jvm

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import html
+import json
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
@@ -31,19 +33,25 @@ def split_lines(text: Column) -> Column:
     return F.split(text, LINE_BREAK, -1)
 
 
-def java_charset(encoding: Column) -> Column:
-    """The Java charset for an encoding name; UTF-8 when null, null when the JVM knows no such name.
-
-    Every charset of the running JVM counts, by its name or an alias of it, in any case.
-    """
+@functools.cache
+def _charset_names() -> str:
+    """The JVM's charsets as a JSON object from every name and alias, in lower case, to the charset."""
     known = SparkSession.active().sparkContext._jvm.java.nio.charset.Charset.availableCharsets()
     names = {}
     for name in known:
         charset = known[name]
         if charset.canEncode():
             names |= {alias.lower(): name for alias in [*charset.aliases(), name]}
-    mapping = F.create_map(*[F.lit(x) for pair in sorted(names.items()) for x in pair])
-    return F.when(encoding.isNull(), F.lit("UTF-8")).otherwise(F.try_element_at(mapping, F.lower(strip_ws(encoding))))
+    return json.dumps(names)
+
+
+def java_charset(encoding: Column) -> Column:
+    """The Java charset for an encoding name; UTF-8 when null, null when the JVM knows no such name.
+
+    Every charset of the running JVM counts, by its name or an alias of it, in any case.
+    """
+    names = F.from_json(F.lit(_charset_names()), "map<string,string>")
+    return F.when(encoding.isNull(), F.lit("UTF-8")).otherwise(F.try_element_at(names, F.lower(strip_ws(encoding))))
 
 
 def decodable(body: Column, charset: Column) -> Column:

@@ -187,18 +187,6 @@ def source_map_lines(smap: DataFrame) -> DataFrame:
     return ordered.select("run_id", "line_no", F.concat_ws(":", "location", "domain").alias("line"))
 
 
-def write_text(lines: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ranked lines as text files, one folder per partition value, in line order."""
-    (
-        lines.repartitionByRange(*partition_cols, "line_no")
-        .sortWithinPartitions(*partition_cols, "line_no")
-        .select(*partition_cols, "line")
-        .write.mode("errorifexists")
-        .partitionBy(*partition_cols)
-        .text(path)
-    )
-
-
 # Reference SQL (DuckDB) for the snapshot rows of load_snapshot, over a view named published.
 SNAPSHOT_ROWS_SQL = r"""
 WITH lines AS (
@@ -258,9 +246,9 @@ def run_files(normal: DataFrame, dedicated: DataFrame, verified: DataFrame, smap
 
 
 def write_run_files(lines: DataFrame, path: str) -> None:
-    """Write the text files and their JSON twins, one folder per run; an existing folder fails."""
+    """Write the text files and their JSON twins, in new folders per run and file."""
     ordered = lines.repartitionByRange("run_id", "file", "line_no").sortWithinPartitions("run_id", "file", "line_no")
-    ordered.select("run_id", "file", "line").write.mode("errorifexists").partitionBy("run_id", "file").text(
+    ordered.select("run_id", "file", "line").write.mode("append").partitionBy("run_id", "file").text(
         f"{path}/text"
     )
     docs = (
@@ -284,4 +272,4 @@ def write_run_files(lines: DataFrame, path: str) -> None:
         )
         .withColumn("file", F.regexp_replace("file", r"\.txt$", ".json"))
     )
-    docs.write.mode("errorifexists").partitionBy("run_id", "file").text(f"{path}/json")
+    docs.write.mode("append").partitionBy("run_id", "file").text(f"{path}/json")

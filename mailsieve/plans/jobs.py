@@ -20,8 +20,10 @@ from mailsieve.operators.extract import (
     extract_lists as _x_lists,
 )
 from mailsieve.functions.suffix import public_suffix
+from mailsieve.plans import outputs
 from mailsieve.plans.build import Build
 from mailsieve.session import configure, fresh_dir, input_fingerprint, materialize, path_exists
+from mailsieve.sources.catalog import accepted_feeds
 from mailsieve.sources.catalog import feed_catalog_check as _catalog_check
 from mailsieve.sources.fetches import FETCH_KEY, SCAN_COLUMNS
 from mailsieve.sources.tables import read_table, table_path
@@ -55,9 +57,12 @@ def _b(spark: SparkSession, folder: str, **kw) -> Build:
 
 
 # Catalog and fetches ------------------------------------------------------------------------------
-def feed_catalog_check(spark, folder):
-    configure(spark)
-    return _catalog_check(read_table(spark, folder, "feeds"))
+def feed_catalog_check(spark, folder, out_dir=None):
+    """Write the accepted catalog and the rejected feeds, and return the latter with their reasons."""
+    feeds = read_table(configure(spark), folder, "feeds")
+    root = out_dir or fresh_dir(spark, "catalog")
+    outputs.written(accepted_feeds(feeds), f"{root}/accepted")
+    return outputs.written(_catalog_check(feeds), f"{root}/rejected")
 
 
 def scan_feeds(spark, folder):
@@ -118,8 +123,12 @@ def hash_domains(spark, folder):
     return ing.hash_domains(valid.unionByName(policy))
 
 
-def ingest_feeds(spark, folder):
-    return _b(spark, folder).entries.select(*ing.ENTRY_COLUMNS)
+def ingest_feeds(spark, folder, out_dir=None):
+    """Write the entries of every run, and beside them the fetches that gave none."""
+    b = _b(spark, folder)
+    root = out_dir or fresh_dir(spark, "ingest")
+    outputs.written(outputs.quarantine(b), f"{root}/quarantine")
+    return outputs.written(b.entries.select(*ing.ENTRY_COLUMNS), f"{root}/entries", b.runs)
 
 
 # Build -------------------------------------------------------------------------------------------
@@ -152,16 +161,19 @@ def apply_greylist(spark, folder, strict=False):
     return lists.apply_greylist(b.allowed, b.merged, strict=strict)
 
 
-def build_normal_list(spark, folder):
-    return _b(spark, folder).normal
+def build_normal_list(spark, folder, only=None, skip=(), first_only=False, out_dir=None):
+    b = _b(spark, folder, only=only, skip=skip, first_only=first_only)
+    return outputs.write_build(b, "normal", out_dir or fresh_dir(spark, "build_normal_list"))
 
 
-def build_strict_list(spark, folder):
-    return _b(spark, folder).strict
+def build_strict_list(spark, folder, only=None, skip=(), first_only=False, out_dir=None):
+    b = _b(spark, folder, only=only, skip=skip, first_only=first_only)
+    return outputs.write_build(b, "strict", out_dir or fresh_dir(spark, "build_strict_list"))
 
 
-def build_dedicated_strict_list(spark, folder):
-    return _b(spark, folder).dedicated
+def build_dedicated_strict_list(spark, folder, only=None, skip=(), first_only=False, out_dir=None):
+    b = _b(spark, folder, only=only, skip=skip, first_only=first_only)
+    return outputs.write_build(b, "dedicated_strict", out_dir or fresh_dir(spark, "build_dedicated_strict_list"))
 
 
 def source_map(spark, folder):
@@ -248,8 +260,14 @@ def _verified(b: Build) -> DataFrame:
     return dns.mx_verified(b.normal, dns.mx_verdicts(_normal_names(b), _dns(b)))
 
 
-def build_mx_verified_list(spark, folder):
-    return _verified(_b(spark, folder))
+def build_mx_verified_list(spark, folder, out_dir=None):
+    """Write the names whose mail routing passes and, beside them, those that fail."""
+    root = out_dir or fresh_dir(spark, "mx_verified")
+    b = _b(spark, folder)
+    found = outputs.written(_verified(b), f"{root}/verdicts", b.runs)
+    outputs.written(found.where("has_mx").select("run_id", "domain"), f"{root}/verified")
+    outputs.written(found.where(~F.col("has_mx")).select("run_id", "domain"), f"{root}/no_mx")
+    return found
 
 
 def audit_allowlist_dns(spark, folder, strict=False):
@@ -329,21 +347,25 @@ def publish_source_map(spark, folder):
 def publish_run(spark, folder, force=False, out_dir=None):
     """Publish the runs that changed (or all, when forced) and whose policy feeds were sound.
 
-    Writes the text files and JSON twins of each published run and the change summary of every run
-    under a new folder (never an existing one), and returns the text lines written.
+    Each published run gets new folders below ``out_dir`` with its text files, their JSON twins and its
+    change summary. Runs that have been published there before are left as they are. Returns the text
+    lines written.
     """
     b = _b(spark, folder)
+    out = out_dir or fresh_dir(spark, "published")
     summary = _summary(b)
     sound = publish.policy_sound(b.health, b.catalog)
     gate = summary.join(sound, "run_id", "left").where(
         (F.col("changed") | F.lit(bool(force))) & F.coalesce("sound", F.lit(True))
     ).select("run_id")
+    due = [r.run_id for r in gate.collect() if not path_exists(spark, f"{out}/text/run_id={r.run_id}")]
+    gate = spark.createDataFrame([(r,) for r in due], "run_id string")
     lines = materialize(
         publish.run_files(b.normal, b.dedicated, _verified(b), b.source_map).join(gate, "run_id", "left_semi")
     )
-    out = out_dir or fresh_dir(spark, "published")
     publish.write_run_files(lines, out)
-    summary.write.mode("errorifexists").parquet(f"{out}/change_summary")
+    new = summary.join(gate, "run_id", "left_semi")
+    new.write.mode("append").partitionBy("run_id").parquet(f"{out}/change_summary")
     return lines
 
 
@@ -409,10 +431,12 @@ def parse_reports(spark, folder):
     return curation.parse_reports(read_table(spark, folder, "fp_reports"))
 
 
-def triage_reports(spark, folder):
+def triage_reports(spark, folder, out_dir=None):
+    """Write the triage of every report and return it."""
     b = _b(spark, folder)
     parsed = curation.parse_reports(b.table("fp_reports"))
-    return curation.triage_reports(parsed, b.latest(b.normal), b.latest(b.source_map), b.catalog)
+    triaged = curation.triage_reports(parsed, b.latest(b.normal), b.latest(b.source_map), b.catalog)
+    return outputs.written(triaged, out_dir or fresh_dir(spark, "triage"))
 
 
 # Screening ---------------------------------------------------------------------------------------
@@ -424,9 +448,11 @@ def _latest_normal(b: Build) -> DataFrame:
     return b.latest(b.normal).select("kind", "value")
 
 
-def screen_addresses(spark, folder):
+def screen_addresses(spark, folder, out_dir=None):
+    """Write the screened sign-ups and return them."""
     b = _b(spark, folder)
-    return screen.screen_addresses(_signups(b), _latest_normal(b))
+    screened = screen.screen_addresses(_signups(b), _latest_normal(b))
+    return outputs.written(screened, out_dir or fresh_dir(spark, "screened"))
 
 
 def screening_summary(spark, folder):

@@ -26,15 +26,17 @@ ASSIGN = re.compile(
 NAMES = re.compile(r"pass(?:word|wd)|secret|token|api_?key", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Base64 with either alphabet, in lines of 64 or more characters or in one run; and three such parts with dots.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: Base64 with either alphabet, in one run or in whole lines, whose breaks may be written as in JSON strings. A line
+#: that begins with a hyphen is a key's footer. Below, three such parts with dots.
+ENCODED = re.compile(
+    r"(?<!\\)[A-Za-z0-9+/_-]{32,}(?:(?:\r?\n|(?:\\r)?\\n)(?!-)[A-Za-z0-9+/_-]+(?=[=\r\n\\]|\Z))*={0,2}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 SEQUENCE, DER_KINDS = 0x30, {0x02, 0x03, 0x04, 0x05, 0x06, 0x0C, 0x13, 0x30, 0x31, 0xA0, 0xA1}
 
 
 def decoded(run: str) -> bytes | None:
     """The bytes of a hexadecimal or base64 run, or None."""
-    run = re.sub(r"\s", "", run)
+    run = re.sub(r"\s|\\[rn]", "", run)
     try:
         if re.fullmatch(r"(?:[0-9a-fA-F]{2})+", run):
             return bytes.fromhex(run)

@@ -88,6 +88,19 @@ def test_only_runs_with_the_structure_of_a_secret_are_added(documents):
     assert found[2].redacted == "é [key] end" and found[0].redacted is None
 
 
+def test_keys_end_where_their_lines_end():
+    # a key made up for the test, of a length that needs no padding, as files and JSON strings hold it
+    body = b"\x02\x01\x00" + b"\x02\x50" + bytes(range(80)) + b"\x02\x01\x05"
+    key = base64.b64encode(b"\x30" + bytes([len(body)]) + body).decode()
+    assert "=" not in key
+    for line_break in ("\n", "\r\n", "\\n"):
+        lines = line_break.join(key[i : i + 64] for i in range(0, len(key), 64))
+        for after in ("-----END PRIVATE KEY-----", "Next words", ""):
+            text = "-----BEGIN PRIVATE KEY-----" + line_break + lines + line_break + after
+            (start, end, kind), = secret_scan.find_secrets(text)
+            assert kind == "key" and text[start:end] == lines
+
+
 def test_near_duplicates_match_brute_force(documents):
     rng = random.Random(4)
     base = [" ".join(rng.choices("the of and a in is it on by we".split(), k=rng.randrange(1, 12))) for _ in range(150)]

@@ -30,22 +30,28 @@ def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
 class Encoder:
     """Encodes texts to the ids that ``tokenizers`` gives, as an array of unsigned integers.
 
-    Strings of special tokens inside a text are ordinary text, so no text can pose as a document's end.
+    A special token's string inside a text becomes that token, as it does there. With ``special`` off it is
+    ordinary text, so that no text can pose as a document's end.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, special: bool = True):
         import tiktoken
 
         spec = json.loads(tokenizer)
-        kind = spec.get("pre_tokenizer") or {}
+        kind, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
         if spec["model"]["type"] != "BPE" or kind.get("type") != "ByteLevel" or spec.get("normalizer"):
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
-        special = {t["content"] for t in spec.get("added_tokens", [])}
-        ranks = _byte_ranks({k: v for k, v in spec["model"]["vocab"].items() if k not in special})
-        full, single = (tiktoken.Encoding("file", pat_str=p, mergeable_ranks=ranks, special_tokens={})
-                        for p in (SPLIT, SPLIT_SINGLE))
-        self._full, self._single = full.encode_ordinary, single.encode_ordinary
+        if any(t[rule] for t in added for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("special tokens that depend on their surroundings are not supported")
+        ids = {t["content"]: t["id"] for t in added}
+        ranks = _byte_ranks({k: v for k, v in spec["model"]["vocab"].items() if k not in ids})
+        self._full, self._single = (tiktoken.Encoding("file", pat_str=p, mergeable_ranks=ranks, special_tokens=ids)
+                                    for p in (SPLIT, SPLIT_SINGLE))
         self._neighbours = re.compile(r"\s\s").search
+        self._special = list(ids) if special else []
 
     def __call__(self, text: str, kind: str = "I") -> array:
-        return array(kind, (self._full if self._neighbours(text) else self._single)(text))
+        encoding = self._full if self._neighbours(text) else self._single
+        if any(s in text for s in self._special):
+            return array(kind, encoding.encode(text, allowed_special="all"))
+        return array(kind, encoding.encode_ordinary(text))

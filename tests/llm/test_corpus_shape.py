@@ -42,6 +42,9 @@ def test_encoder_gives_the_ids_of_the_tokenizers_library(tokenizer):
     for _ in range(3000):
         text = "".join(rng.choice("ab' ,\n\t\ré   'sll<9") for _ in range(rng.randrange(14)))
         assert list(ours(text)) == theirs.encode(text, add_special_tokens=False).ids
+        text += "<|endoftext|> a"
+        assert list(ours(text)) == theirs.encode(text, add_special_tokens=False).ids
+    assert 50256 not in Encoder(tokenizer, special=False)("<|endoftext|>")
 
 
 def test_closest_fill_is_the_best_subset():

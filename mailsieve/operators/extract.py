@@ -117,19 +117,30 @@ def extract_json(fetches: DataFrame, carry: bool = False) -> DataFrame:
     return _out(_usable(fetches, "json"), parsed, cands, carry)
 
 
-def _decode_entities(df: DataFrame) -> DataFrame:
-    """Decode entities in ``candidates``; only rows holding an '&' are sent to the Python decoder."""
-    has_amp = F.exists("candidates", lambda c: F.instr(c, "&") > 0)
-    plain = df.where(~has_amp)
-    decoded = df.where(has_amp).withColumn("candidates", unescape_array(F.col("candidates")))
-    return plain.unionByName(decoded)
+def _html(rows: DataFrame, carry: bool) -> DataFrame:
+    """Candidates of html fetches, by option items or by the feed's own regex chain, in one pass.
+
+    Only arrays that hold an '&' and are to be decoded are handed to the Python decoder.
+    """
+    chained = F.aggregate(
+        F.col("patterns"),
+        F.array(_text(rows)),
+        lambda acc, p: F.regexp_extract_all(F.array_join(acc, "\n"), p, F.lit(1)),
+    )
+    raw = (
+        F.when(F.col("patterns").isNull(), F.regexp_extract_all(_text(rows), F.lit(OPTION_ITEM), 1))
+        .when(F.size("patterns") == 0, F.array().cast("array<string>"))
+        .otherwise(chained)
+    )
+    found = rows.withColumn("_raw", raw)
+    encoded = (F.col("patterns").isNull() | F.col("unescape")) & F.exists("_raw", lambda c: F.instr(c, "&") > 0)
+    decoded = F.coalesce(unescape_array(F.when(encoded, F.col("_raw"))), F.col("_raw"))
+    return _out(found, F.lit(True), decoded, carry)
 
 
 def extract_html_options(fetches: DataFrame, carry: bool = False) -> DataFrame:
     """Option item texts of html feeds without a custom rule, entities decoded."""
-    df = _usable(fetches, "html").where(F.col("patterns").isNull())
-    raw = F.regexp_extract_all(_text(fetches), F.lit(OPTION_ITEM), 1)
-    return _decode_entities(_out(df, F.lit(True), raw, carry))
+    return _html(_usable(fetches, "html").where(F.col("patterns").isNull()), carry)
 
 
 def extract_html_rules(fetches: DataFrame, carry: bool = False) -> DataFrame:
@@ -138,16 +149,7 @@ def extract_html_rules(fetches: DataFrame, carry: bool = False) -> DataFrame:
     A stage yields the first capturing group of every non-overlapping match. With unescape set,
     entities of the last stage's results are decoded.
     """
-    df = _usable(fetches, "html").where(F.col("patterns").isNotNull())
-    chained = F.aggregate(
-        F.col("patterns"),
-        F.array(_text(fetches)),
-        lambda acc, p: F.regexp_extract_all(F.array_join(acc, "\n"), p, F.lit(1)),
-    )
-    raw = F.when(F.size("patterns") == 0, F.array().cast("array<string>")).otherwise(chained)
-    plain = _out(df.where(~F.col("unescape")), F.lit(True), raw, carry)
-    decoded = _decode_entities(_out(df.where(F.col("unescape")), F.lit(True), raw, carry))
-    return plain.unionByName(decoded)
+    return _html(_usable(fetches, "html").where(F.col("patterns").isNotNull()), carry)
 
 
 def extract_all(fetches: DataFrame) -> DataFrame:
@@ -155,8 +157,7 @@ def extract_all(fetches: DataFrame) -> DataFrame:
     parts = [
         extract_lists(fetches, True),
         extract_json(fetches, True),
-        extract_html_options(fetches, True),
-        extract_html_rules(fetches, True),
+        _html(_usable(fetches, "html"), True),
         extract_frames(fetches, True),
         extract_address_domains(fetches, True),
     ]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailsieve.functions.suffix import suffix_rules
 from mailsieve.operators import ingest as ing
 from mailsieve.operators import lists
-from mailsieve.session import configure, materialize
+from mailsieve.session import configure, materialize, stored
 from mailsieve.sources.catalog import accepted_feeds
 from mailsieve.sources.fetches import FETCH_KEY, SCAN_COLUMNS, fetch_states, select_sources
 from mailsieve.sources.tables import read_table
@@ -33,7 +33,6 @@ class Build:
         skip: Iterable[str] = (),
         first_only: bool = False,
         payloads: DataFrame | None = None,
-        keep=materialize,
     ):
         self.spark = configure(spark)
         self.folder = folder
@@ -41,8 +40,6 @@ class Build:
         self.skip = tuple(skip)
         self.first_only = first_only
         self._payloads = payloads
-        # Stage tables read by several later stages are written once (reliable checkpoints).
-        self.keep = keep or (lambda df: df)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -58,11 +55,11 @@ class Build:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return self.keep(accepted_feeds(self.feeds))
+        return materialize(accepted_feeds(self.feeds))
 
     @cached_property
     def rules(self) -> DataFrame:
-        return self.keep(suffix_rules(self.table("suffix_list")))
+        return materialize(suffix_rules(self.table("suffix_list")))
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -73,10 +70,11 @@ class Build:
     def fetches(self) -> DataFrame:
         """Distinct fetches of accepted, selected feeds with state, catalog facts and body.
 
-        Written once: extraction, the fallback search, hash entries and the scan report all read it,
-        so the payloads are deduplicated (one shuffle of the bodies) only once per build.
+        Written once, in a folder per format: each extractor reads the bodies of its own format, and the
+        scan report reads none.
         """
-        return self.keep(select_sources(fetch_states(self.payloads, self.catalog), self.only, self.skip))
+        feeds = select_sources(self.catalog, self.only, self.skip)
+        return stored(fetch_states(self.payloads, feeds), "format")
 
     @cached_property
     def scan(self) -> DataFrame:
@@ -85,7 +83,7 @@ class Build:
     # Extraction and validation -----------------------------------------------------------------
     @cached_property
     def _ingested(self) -> dict[str, DataFrame]:
-        return ing.ingest(self.fetches, self.rules, self.keep)
+        return ing.ingest(self.fetches, self.rules, materialize)
 
     @cached_property
     def extracted(self) -> DataFrame:
@@ -101,7 +99,7 @@ class Build:
 
     @cached_property
     def hash_entries(self) -> DataFrame:
-        return self.keep(ing.hash_entries(self.fetches))
+        return materialize(ing.hash_entries(self.fetches))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -130,11 +128,11 @@ class Build:
     # Lists ---------------------------------------------------------------------------------------
     @cached_property
     def merged(self) -> DataFrame:
-        return self.keep(lists.merge_domains(self.counted_entries))
+        return materialize(lists.merge_domains(self.counted_entries))
 
     @cached_property
     def hashes(self) -> DataFrame:
-        return self.keep(lists.merge_hashes(self.merged, self.hash_entries))
+        return materialize(lists.merge_hashes(self.merged, self.hash_entries))
 
     @cached_property
     def allowed(self) -> DataFrame:
@@ -142,7 +140,7 @@ class Build:
 
     @cached_property
     def normal(self) -> DataFrame:
-        return self.keep(lists.apply_greylist(self.allowed, self.merged, strict=False))
+        return materialize(lists.apply_greylist(self.allowed, self.merged, strict=False))
 
     @cached_property
     def strict(self) -> DataFrame:
@@ -157,7 +155,7 @@ class Build:
 
     @cached_property
     def source_map(self) -> DataFrame:
-        return self.keep(lists.source_map(self.counted_entries, self.catalog))
+        return materialize(lists.source_map(self.counted_entries, self.catalog))
 
     @cached_property
     def latest_run(self) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Feed bodies may be declared in any Java charset (windows-1252 included), and bodies that do not
 # decode cleanly must not fail the job: validity is tested explicitly, so decoding replaces bad bytes.
@@ -27,13 +28,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system; the setting is read from the session. Only when it
-    is unset (a local test session) a folder under the system temp directory is chosen and registered.
+    On a cluster this must be a shared file system, so there the setting is required. In a local session
+    without it, a folder under the system temp directory is chosen and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), "mailsieve-checkpoints")
     if sc.getCheckpointDir() is None:
@@ -56,6 +59,21 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, by: str):
+    """Write a wide stage table as Parquet, one folder per value of ``by``, and continue from the files.
+
+    Later stages then read only the columns and the folders that they need.
+    """
+    path = fresh_dir(df.sparkSession, "stage")
+    df.write.partitionBy(by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def broadcast_if_small(df, rows: int = 200_000):
+    """The table marked for broadcast if a count shows that it has no more than ``rows`` rows, else as it is."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any file system that Spark reads."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

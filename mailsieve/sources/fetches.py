@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.text import decodable
+from mailsieve.session import broadcast_if_small, materialize
 
 FETCH_KEY = ["run_id", "source_id", "fetch_seq"]
 
 
 def distinct_fetches(payloads: DataFrame) -> DataFrame:
-    """Collapse repeated landings: rows equal in (run_id, source_id, fetch_seq) are copies."""
-    return payloads.dropDuplicates(FETCH_KEY)
+    """Collapse repeated landings: rows equal in (run_id, source_id, fetch_seq) are copies.
+
+    Repeats are found from the key columns alone, so only their bodies are shuffled.
+    """
+    counts = payloads.groupBy(*FETCH_KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    repeated = materialize(counts.select(*[F.col(c).alias(f"_{c}") for c in FETCH_KEY]))
+    if repeated.isEmpty():
+        return payloads
+    keys = broadcast_if_small(repeated)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FETCH_KEY])
+    return payloads.join(keys, same, "left_anti").unionByName(
+        payloads.join(keys, same, "left_semi").dropDuplicates(FETCH_KEY))
 
 
 def fetch_states(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -24,8 +37,9 @@ def fetch_states(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     undecodable (not valid in the feed's charset), ok. The body is kept for the extractors and is
     nulled for unusable fetches so that nothing downstream decodes them.
     """
-    p = distinct_fetches(payloads.select(*FETCH_KEY, "http_status", "fetch_error", "body"))
-    joined = p.join(catalog, "source_id", "inner")
+    feeds = broadcast_if_small(catalog)
+    landed = payloads.select(*FETCH_KEY, "http_status", "fetch_error", "body").join(feeds, "source_id", "left_semi")
+    joined = distinct_fetches(landed).join(feeds, "source_id")
     body = F.col("body")
     state = (
         F.when(F.col("fetch_error") == "missing", F.lit("missing"))

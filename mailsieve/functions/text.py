@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import functools
 import html
 import json
 
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, StringType
+from pyspark.sql.types import ArrayType, StringType
 from mailsieve.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -33,25 +33,23 @@ def split_lines(text: Column) -> Column:
     return F.split(text, LINE_BREAK, -1)
 
 
-@functools.cache
-def _charset_names() -> str:
-    """The JVM's charsets as a JSON object from every name and alias, in lower case, to the charset."""
-    known = SparkSession.active().sparkContext._jvm.java.nio.charset.Charset.availableCharsets()
-    names = {}
-    for name in known:
-        charset = known[name]
-        if charset.canEncode():
-            names |= {alias.lower(): name for alias in [*charset.aliases(), name]}
-    return json.dumps(names)
-
-
-def java_charset(encoding: Column) -> Column:
-    """The Java charset for an encoding name; UTF-8 when null, null when the JVM knows no such name.
+def java_charset(encodings: DataFrame, column: str) -> Column:
+    """The Java charset for the encoding name in ``column``; UTF-8 when null, null when the JVM knows no such name.
 
-    Every charset of the running JVM counts, by its name or an alias of it, in any case.
+    Every charset of the running JVM counts, by its name or an alias of it, in any case. The distinct names of
+    ``encodings``, a small table, are looked up one by one.
     """
-    names = F.from_json(F.lit(_charset_names()), "map<string,string>")
-    return F.when(encoding.isNull(), F.lit("UTF-8")).otherwise(F.try_element_at(names, F.lower(strip_ws(encoding))))
+    known = encodings.sparkSession.sparkContext._jvm.java.nio.charset.Charset
+    found = {}
+    for (name,) in encodings.select(strip_ws(F.col(column))).where(F.col(column).isNotNull()).distinct().collect():
+        try:
+            charset = known.forName(name)
+        except IllegalArgumentException:  # unknown, or no charset name at all
+            continue
+        if charset.canEncode():
+            found[name] = charset.name()
+    names = F.from_json(F.lit(json.dumps(found)), "map<string,string>")
+    return F.when(F.col(column).isNull(), F.lit("UTF-8")).otherwise(F.try_element_at(names, strip_ws(F.col(column))))
 
 
 def decodable(body: Column, charset: Column) -> Column:
@@ -71,22 +69,11 @@ def decode_text(body: Column, charset: Column) -> Column:
     return F.call_function("decode", body, charset)
 
 
-@pandas_udf(StringType())
-def _unescape_html(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: v if v is None else html.unescape(v))
-
-
-def unescape_entities(col: Column) -> Column:
-    """Decode HTML character references (named, decimal, hex) the way browsers do.
+def unescape_array(arr: Column) -> Column:
+    """Decode HTML character references (named, decimal, hex) in every string of an array, as browsers do.
 
-    Spark has no built-in for the HTML5 entity table, so only strings that contain '&' take the
-    Arrow-batched Python path; everything else stays in the JVM.
+    Spark has no built-in for the HTML5 entity table, so this takes an Arrow-batched Python function.
     """
-    return F.when(F.instr(col, "&") > 0, _unescape_html(col)).otherwise(col)
-
-
-def unescape_array(arr: Column) -> Column:
-    """Decode entities in every element of an array of strings, keeping order (Arrow UDF)."""
     return _unescape_html_array(arr)
 
 

@@ -57,7 +57,7 @@ def test_every_charset_of_the_jvm_is_read(spark):
             ("UTF-16", b"\xff\xfe" + "a.example".encode("utf-16-le"), True), ("utf-16", "a.example".encode("utf-16-be"), True),
             ("gbk", b"\xff\xff\xff", False), (None, b"\xff", False), ("u.t.f.8", b"a", None)]
     df = spark.createDataFrame([(e, bytearray(b), ok) for e, b, ok in rows], "encoding string, body binary, ok boolean")
-    found = df.select("ok", decodable(F.col("body"), java_charset(F.col("encoding"))).alias("found")).collect()
+    found = df.select("ok", decodable(F.col("body"), java_charset(df, "encoding")).alias("found")).collect()
     assert [r.found for r in found] == [r.ok for r in found]
 
 
@@ -77,3 +77,51 @@ def test_history_can_be_continued(spark, data_dir, tmp_path):
     first = jobs.ever_listed(spark, data_dir, str(tmp_path / "history")).collect()
     again = jobs.ever_listed(spark, data_dir, str(tmp_path / "history")).collect()
     assert first and sorted(first) == sorted(again)
+
+
+def test_patterns_mean_the_same_in_both_dialects(spark):
+    """Patterns and pages are made up for the test."""
+    import re
+
+    from helpers import FEED_SCHEMA, feed
+    from mailsieve.sources.catalog import accepted_feeds, feed_catalog_check
+
+    page = '{"a":"x[1]&&y\\u00a0z"}\rone.example\ntwo.example\n'
+    patterns = [r"(?P<my_name>o)ne", r"(?P<c>[[&&x]+)", r'{"a":"([^]"]+)"}', r"(.+)\.example", r"(\w{,3})\.", r"(t\S+)\s\Z", r"(x)(?!y)|(?P<l_l>e)(?P=l_l)"]
+    bad = ["(", "nothing", r"(a)?(?(1)b|c)", None]
+    feeds = spark.createDataFrame([feed(f"p{i}", "html", patterns=[p]) for i, p in enumerate(patterns + bad)], FEED_SCHEMA)
+    assert {r.source_id for r in feed_catalog_check(feeds).collect()} == {f"p{i + len(patterns)}" for i in range(len(bad))}
+    found = accepted_feeds(feeds).select("source_id", F.regexp_extract_all(F.lit(page), F.col("patterns")[0], F.lit(1)).alias("x"))
+    assert {r.source_id: r.x for r in found.collect()} == {
+        f"p{i}": [m[1] or "" for m in re.finditer(p, page)] for i, p in enumerate(patterns)}
+
+
+def test_siblings_with_many_exchangers(spark):
+    from mailsieve.operators.dns import mx_sibling_candidates
+
+    hosts = {"many": range(40), "few": [0, 1], "near": [3], "l1": [0, 50], "l2": [1, 0], "l3": range(20), "l4": [3], "policy": [0]}
+    dns = spark.createDataFrame([(n, "MX", "ok", f"m{h}") for n, own in hosts.items() for h in own],
+                                "name string, rtype string, status string, value string")
+    listed, policy = (spark.createDataFrame([(n,) for n in names], "domain string") for names in (["l1", "l2", "l3", "l4"], ["policy"]))
+    found = {tuple(r) for r in mx_sibling_candidates(dns, listed, policy).collect()}
+    assert found == {("many", 20, 4), ("few", 2, 3)}
+
+
+def test_repeated_fetches_collapse_and_others_stay(spark):
+    from mailsieve.sources.fetches import distinct_fetches
+
+    rows = [("r", "a", 0, b"x"), ("r", "a", 0, b"x"), (None, "a", 0, b"y"), (None, "a", 0, b"y"), ("r", "a", 1, None), ("r", "b", 0, b"z")]
+    table = spark.createDataFrame(rows, "run_id string, source_id string, fetch_seq int, body binary")
+    assert sorted(map(tuple, distinct_fetches(table).collect()), key=str) == sorted(set(rows), key=str)
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from mailsieve.session import checkpoint_root
+
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))

@@ -71,23 +71,11 @@ def _idna_ascii(names: pd.Series) -> pd.Series:
     return names.map(_idna_one)
 
 
-def with_domain_sha1(df, domain: str, out: str):
-    """Add the hex SHA-1 of each name's IDNA ASCII form as column ``out``.
-
-    ASCII names are hashed in the JVM; only rows with a non-ASCII name take the Python IDNA codec, so
-    the Arrow path carries those rows alone (a Python UDF inside a conditional would see every row).
-    """
-    col = F.col(domain)
-    non_ascii = F.coalesce(col.rlike(r"[^\x{00}-\x{7F}]"), F.lit(False))
-    ascii_rows = df.where(~non_ascii).withColumn(out, domain_sha1(col))
-    other_rows = df.where(non_ascii).withColumn(out, F.sha1(_idna_ascii(col).cast("binary")))
-    return ascii_rows.unionByName(other_rows)
-
-
 def any_domain_sha1(domain: Column) -> Column:
-    """Hex SHA-1 of any name's IDNA ASCII form; non-ASCII names take the Python IDNA codec."""
+    """Hex SHA-1 of any name's IDNA ASCII form. Only non-ASCII names are handed to the Python IDNA codec."""
     is_ascii = ~domain.rlike(r"[^\x{00}-\x{7F}]")
-    encoded = F.when(is_ascii, F.when(idna_encodable_ascii(domain), domain)).otherwise(_idna_ascii(domain))
+    encoded = F.when(is_ascii, F.when(idna_encodable_ascii(domain), domain)).otherwise(
+        _idna_ascii(F.when(~is_ascii, domain)))
     return F.when(encoded.isNotNull(), F.sha1(encoded.cast("binary")))
 
 

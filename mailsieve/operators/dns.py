@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.graph import connected_components
 from mailsieve.functions.domains import dns_name, ipv4_public, mx_target
+from mailsieve.operators.screen import hot_keys, skew_split_left_join
+from mailsieve.session import materialize
 
 FAILED_STATUSES = ("nxdomain", "refused", "timeout", "no_answer")
 
@@ -85,7 +87,8 @@ def mx_verdicts(names: DataFrame, dns: DataFrame) -> DataFrame:
     )
     usable_targets = pairs.where(F.col("target").isNotNull() & ~_is_null_target(F.col("target")))
     via_targets = (
-        usable_targets.join(addr.withColumnRenamed("name", "target"), "target", "left")
+        skew_split_left_join(usable_targets, addr.withColumnRenamed("name", "target"), "target",
+                             hot_keys(usable_targets.groupBy("target").agg(F.count(F.lit(1)).alias("n")), "target"))
         .groupBy("domain")
         .agg(
             F.bool_or(F.coalesce("all_public", F.lit(False))).alias("t_ok"),
@@ -191,45 +194,33 @@ def mx_host_concentration(dns: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _subsets(arr):
-    """All non-empty subsets of a short sorted array, each as a sorted array (2^n - 1 of them)."""
-    n = F.size(arr)
-    return F.transform(
-        F.sequence(F.lit(1), F.pow(F.lit(2), n).cast("int") - 1),
-        lambda mask: F.filter(arr, lambda x, i: F.call_function("shiftright", mask, i).bitwiseAND(1) == 1),
-    )
-
-
 def mx_sibling_candidates(dns: DataFrame, listed: DataFrame, policy_names: DataFrame) -> DataFrame:
     """Unlisted, non-policy names sharing exchangers with three or more listed names.
 
-    listed_neighbors is the size of the union of the listed names behind each of the name's
-    exchangers. It is computed without forming (name, neighbour) pairs, which a hot exchanger would
-    make quadratic: by inclusion-exclusion over subsets of the name's exchangers, where the number
-    of listed names using every exchanger of a subset is counted once per subset by aggregation.
-    Names have few exchangers, so the subsets stay few.
+    listed_neighbors counts the listed names that use any of the name's exchangers. Exchangers that only
+    listed or only unlisted names use link nothing and are left out. Names with the same remaining
+    exchangers are then counted as one set, and sets meet instead of names, so a hot exchanger with many
+    names behind it adds few pairs.
     """
-    edges = mx_edges(dns)
-    l = listed.select(F.col("domain").alias("name")).distinct()
-    sets = edges.groupBy("name").agg(F.array_sort(F.collect_set("target")).alias("targets"))
-    listed_sets = sets.join(l, "name", "left_semi")
-    subset_counts = (
-        listed_sets.select(F.explode(_subsets(F.col("targets"))).alias("subset"))
-        .groupBy("subset")
-        .agg(F.count(F.lit(1)).alias("n_listed"))
-    )
-    excluded = l.unionByName(policy_names.select(F.col("domain").alias("name"))).distinct()
-    cands = sets.join(excluded, "name", "left_anti")
-    terms = (
-        cands.select("name", F.explode(_subsets(F.col("targets"))).alias("subset"))
-        .join(subset_counts, "subset")
-        .withColumn("sign", F.when(F.size("subset") % 2 == 1, F.lit(1)).otherwise(F.lit(-1)))
-    )
-    agg = terms.groupBy("name").agg(
-        F.sum(F.col("sign") * F.col("n_listed")).cast("long").alias("listed_neighbors"),
-        F.count_if(F.size("subset") == 1).alias("shared_targets"),
+    l = listed.select(F.col("domain").alias("name")).distinct().withColumn("is_listed", F.lit(True))
+    policy = policy_names.select(F.col("domain").alias("name")).distinct().withColumn("is_policy", F.lit(True))
+    edges = mx_edges(dns).join(l, "name", "left").join(policy, "name", "left").where(
+        F.col("is_listed").isNotNull() | F.col("is_policy").isNull())
+    edges = materialize(edges.select("name", "target", F.coalesce("is_listed", F.lit(False)).alias("is_listed")))
+    linking = edges.groupBy("target").agg(F.count_if("is_listed").alias("l"), F.count_if(~F.col("is_listed")).alias("u"))
+    sets = materialize(
+        edges.join(linking.where("l > 0 and u > 0").select("target"), "target", "left_semi")
+        .groupBy("name", "is_listed").agg(F.array_sort(F.collect_set("target")).alias("targets")))
+    behind = sets.where("is_listed").groupBy("targets").agg(F.count(F.lit(1)).alias("n"))
+    asked = sets.where(~F.col("is_listed"))
+    pairs = (
+        asked.select("targets").distinct().select("targets", F.explode("targets").alias("target"))
+        .join(behind.select(F.col("targets").alias("other"), "n", F.explode("targets").alias("target")), "target")
+        .select("targets", "other", "n").distinct()
     )
-    return agg.where(F.col("listed_neighbors") >= 3).select("name", "shared_targets", "listed_neighbors")
+    near = pairs.groupBy("targets").agg(F.sum("n").alias("listed_neighbors")).where("listed_neighbors >= 3")
+    return asked.join(near, "targets").select(
+        "name", F.size("targets").cast("long").alias("shared_targets"), "listed_neighbors")
 
 
 def mx_operator_clusters(dns: DataFrame, listed: DataFrame) -> DataFrame:

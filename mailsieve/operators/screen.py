@@ -9,6 +9,8 @@ screen joins rows back to verdicts; that join is on a domain key and AQE splits
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,36 +51,39 @@ def list_parts(lst: DataFrame) -> tuple[DataFrame, DataFrame]:
     return names, hashes
 
 
-def apply_verdicts(prepared: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Attach is_listed and matched_by; malformed rows get nulls."""
-    j = prepared.join(verdicts, "domain", "left")
-    return j.select(
-        *prepared.columns,
-        F.when(~F.col("malformed"), F.col("matched_by").isNotNull()).alias("is_listed"),
-        F.when(~F.col("malformed"), F.col("matched_by")).alias("matched_by"),
-    )
-
-
 # A domain holding more than 1/HOT_SHARE of the rows is hot; there can be at most HOT_SHARE of them.
 HOT_SHARE = 1000
 
 
-def hot_keys(counts: DataFrame, key: str, n: str = "n") -> DataFrame:
+def hot_keys(counts: DataFrame, *key: str, n: str = "n") -> DataFrame:
     """Keys holding more than 1/HOT_SHARE of all rows; at most HOT_SHARE rows, so safe to broadcast."""
     total = counts.agg(F.sum(n).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col(n) * HOT_SHARE > F.col("_total")).select(key)
+    return counts.crossJoin(F.broadcast(total)).where(F.col(n) * HOT_SHARE > F.col("_total")).select(*key)
 
 
-def skew_split_left_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def skew_split_left_join(big: DataFrame, small: DataFrame, key: str | list[str], hot: DataFrame) -> DataFrame:
     """Left join of ``big`` to ``small`` on ``key`` with hot keys split off.
 
     Rows of hot keys meet a broadcast of the matching ``small`` rows (bounded by the hot-key count)
-    without a shuffle, so no single task receives a hot key's rows; the rest use a shuffle join.
+    without a shuffle, so no single task receives a hot key's rows; the rest use a shuffle join. Rows
+    without a key match nothing and take no part in it.
     """
     hot_b = F.broadcast(hot)
+    known = reduce(and_, [F.col(k).isNotNull() for k in ([key] if isinstance(key, str) else key)])
     hot_rows = big.join(hot_b, key, "left_semi").join(F.broadcast(small.join(hot_b, key, "left_semi")), key, "left")
-    cold_rows = big.join(hot_b, key, "left_anti").join(small, key, "left")
-    return hot_rows.unionByName(cold_rows)
+    cold_rows = big.where(known).join(hot_b, key, "left_anti").join(small, key, "left")
+    return hot_rows.unionByName(cold_rows).unionByName(big.where(~known), allowMissingColumns=True)
+
+
+def with_verdicts(prepared: DataFrame, names: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Add is_listed and matched_by to prepared sign-ups, both null for malformed addresses.
+
+    The sign-ups are read several times, so they should come from a written table.
+    """
+    counts = prepared.where(F.col("domain").isNotNull()).groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
+    v = domain_verdicts(counts, names, hashes)
+    j = skew_split_left_join(prepared, v, "domain", hot_keys(counts, "domain"))
+    return j.withColumn("is_listed", F.when(~F.col("malformed"), F.col("matched_by").isNotNull()))
 
 
 def screen_addresses(signups: DataFrame, lst: DataFrame) -> DataFrame:
@@ -88,16 +93,7 @@ def screen_addresses(signups: DataFrame, lst: DataFrame) -> DataFrame:
     are written once rather than deduplicated (one shuffle each) three times.
     """
     p = materialize(prepare_signups(signups))
-    names, hashes = list_parts(lst)
-    counts = p.where(F.col("domain").isNotNull()).groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
-    v = domain_verdicts(counts, names, hashes)
-    j = skew_split_left_join(p, v, "domain", hot_keys(counts, "domain"))
-    return j.select(
-        "signup_id",
-        "domain",
-        F.when(~F.col("malformed"), F.col("matched_by").isNotNull()).alias("is_listed"),
-        F.when(~F.col("malformed"), F.col("matched_by")).alias("matched_by"),
-    )
+    return with_verdicts(p, *list_parts(lst)).select("signup_id", "domain", "is_listed", "matched_by")
 
 
 def _day_site_domain_counts(prepared: DataFrame) -> DataFrame:
@@ -192,7 +188,7 @@ def screen_signups_asof(
     days before every build use fallback_lists, the latest published run. A published run can have the
     id of a build, so the two kinds of list are told apart by ``_built``.
     """
-    p = prepare_signups(signups).withColumn("day", F.to_date("ts"))
+    p = materialize(prepare_signups(signups).withColumn("day", F.to_date("ts")))
     days = p.select("day").distinct().withColumn("rid", F.lit(None).cast("string"))
     timeline = days.unionByName(runs.select(F.to_date("run_id").alias("day"), F.col("run_id").alias("rid")).distinct())
     # Days and runs are few. A day comes after its own run, so that it sees it.
@@ -210,7 +206,7 @@ def screen_signups_asof(
         F.broadcast(mapping.withColumn("_day", F.coalesce("day", F.lit("0001-01-01").cast("date"))).drop("day")), "_day"
     )
     key = ["list_run", "_built", "domain"]
-    pairs = with_run.where(~F.col("malformed")).select(*key).distinct()
+    pairs = with_run.where(~F.col("malformed")).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     names = lists.where(F.col("kind") == "domain").withColumnRenamed("value", "domain").select(*key, F.lit(True).alias("_n"))
     hashes = lists.where(F.col("kind") == "sha1").select(
         "list_run", "_built", F.col("value").alias("_sha1"), F.lit(True).alias("_h"))
@@ -221,12 +217,9 @@ def screen_signups_asof(
         .select(*key, F.when(F.col("_n"), F.lit("name")).when(F.col("_h"), F.lit("hash")).alias("matched_by"))
         .where(F.col("matched_by").isNotNull())
     )
-    # Malformed rows have no domain to look up and would all meet in one task.
-    unknown = F.lit(None).cast("string").alias("matched_by")
-    j = with_run.where(~F.col("malformed")).join(v, key, "left").select(
-        "signup_id", "list_run", F.col("matched_by").isNotNull().alias("is_listed"), "matched_by")
-    return j.unionByName(with_run.where("malformed").select(
-        "signup_id", "list_run", F.lit(None).cast("boolean").alias("is_listed"), unknown))
+    j = skew_split_left_join(with_run, v, key, hot_keys(pairs, *key))
+    is_listed = F.when(~F.col("malformed"), F.col("matched_by").isNotNull())
+    return j.select("signup_id", "list_run", is_listed.alias("is_listed"), "matched_by")
 
 
 def approx_distinct_signup_domains(signups: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -288,8 +281,8 @@ def bloom_screen(signups: DataFrame, names: DataFrame, fp_rate: float = 0.002) -
     n = names.count()
     m, k = bloom_parameters(n, fp_rate)
     bf = bloom_filter(names, m, k)
-    p = prepare_signups(signups)
-    d = p.where(~F.col("malformed")).select("domain").distinct()
+    p = materialize(prepare_signups(signups))
+    d = p.where(~F.col("malformed")).groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
     probes = d.select("domain", F.explode(_positions(F.col("domain"), m, k)).alias("pos")).withColumn(
         "word", F.floor(F.col("pos") / 64)
     )
@@ -304,6 +297,6 @@ def bloom_screen(signups: DataFrame, names: DataFrame, fp_rate: float = 0.002) -
         .groupBy("domain")
         .agg(F.bool_and("_set").alias("maybe"))
     )
-    return p.join(hit, "domain", "left").select(
+    return skew_split_left_join(p, hit, "domain", hot_keys(d, "domain")).select(
         "signup_id", F.when(~F.col("malformed"), F.coalesce("maybe", F.lit(False))).alias("maybe_listed")
     )

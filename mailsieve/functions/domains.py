@@ -71,11 +71,16 @@ def _idna_ascii(names: pd.Series) -> pd.Series:
     return names.map(_idna_one)
 
 
-def any_domain_sha1(domain: Column) -> Column:
-    """Hex SHA-1 of any name's IDNA ASCII form. Only non-ASCII names are handed to the Python IDNA codec."""
+def idna_ascii(domain: Column) -> Column:
+    """A name's IDNA ASCII form, null if it has none. Only non-ASCII names are handed to the Python codec."""
     is_ascii = ~domain.rlike(r"[^\x{00}-\x{7F}]")
-    encoded = F.when(is_ascii, F.when(idna_encodable_ascii(domain), domain)).otherwise(
+    return F.when(is_ascii, F.when(idna_encodable_ascii(domain), domain)).otherwise(
         _idna_ascii(F.when(~is_ascii, domain)))
+
+
+def any_domain_sha1(domain: Column) -> Column:
+    """Hex SHA-1 of any name's IDNA ASCII form."""
+    encoded = idna_ascii(domain)
     return F.when(encoded.isNotNull(), F.sha1(encoded.cast("binary")))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsieve.functions.text import strip_ws
@@ -209,17 +209,8 @@ WHERE kind IS NOT NULL AND length(line) > 0 AND (kind <> 'source_map' OR strpos(
 """
 
 
-def policy_sound(health: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(run_id, sound): true when every accepted allow or grey feed has an ok fetch in the run."""
-    policy = catalog.where(F.col("role").isin("allow", "grey")).select("source_id")
-    per_feed = (
-        health.join(policy, "source_id", "left_semi")
-        .groupBy("run_id", "source_id")
-        .agg(F.bool_or(F.col("status") == "ok").alias("ok"))
-    )
-    return per_feed.groupBy("run_id").agg(F.bool_and("ok").alias("sound"))
-
-
+SOURCE_MAP_FILE = "domains_source_map.txt"
+LIST_NAMES = ("domains", "domains_sha1", "domains_mx", "domains_strict", "domains_strict_sha1")
 LIST_FILES = {
     "domains.txt": ("normal", "domain"),
     "domains_sha1.txt": ("normal", "sha1"),
@@ -273,3 +264,42 @@ def write_run_files(lines: DataFrame, path: str) -> None:
         .withColumn("file", F.regexp_replace("file", r"\.txt$", ".json"))
     )
     docs.write.mode("append").partitionBy("run_id", "file").text(f"{path}/json")
+
+
+def read_run_files(spark: SparkSession, path: str) -> DataFrame:
+    """(run_id, file, line_no, line) of all files that ``write_run_files`` wrote below ``path``.
+
+    A text file may be read in several splits; its lines are numbered by split and place there.
+    """
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    text = spark.read.option("lineSep", "\n").text(f"{path}/text").select(
+        F.col("run_id").cast("string"), "file", F.col("value").alias("line"), place.alias("_at"))
+    numbered = ranked(text, ["run_id", "file"], "_at").select("run_id", "file", "line_no", "line")
+    docs = spark.read.option("lineSep", "\n").text(f"{path}/json")
+    items = docs.select(F.col("run_id").cast("string"), "file",
+                        F.posexplode(F.from_json("value", "array<string>")).alias("line_no", "line"))
+    return numbered.unionByName(items.withColumn("line_no", (F.col("line_no") + 1).cast("long")))
+
+
+def check_run_files(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """(run_id, file, items, first_item, last_item, mismatches) of every file of the runs in ``expected``.
+
+    ``expected`` holds the lines of the text files; each list's JSON twin has to hold the same items.
+    """
+    twins = expected.where(F.col("file") != SOURCE_MAP_FILE).withColumn("file", F.regexp_replace("file", r"txt\z", "json"))
+    wanted = expected.unionByName(twins).withColumnRenamed("line", "wanted")
+    both = found.withColumn("_found", F.lit(True)).join(wanted, ["run_id", "file", "line_no"], "full_outer")
+    checked = both.groupBy("run_id", "file").agg(
+        F.count("_found").alias("items"), F.min_by("line", F.when(F.col("_found"), F.col("line_no"))).alias("first_item"),
+        F.max_by("line", F.when(F.col("_found"), F.col("line_no"))).alias("last_item"),
+        F.count_if(~F.col("line").eqNullSafe(F.col("wanted"))).alias("mismatches"))
+    names = [SOURCE_MAP_FILE, *(f"{n}.{end}" for n in LIST_NAMES for end in ("txt", "json"))]
+    files = expected.select("run_id").distinct().select("run_id", F.explode(F.array(*map(F.lit, names))).alias("file"))
+    return files.join(checked, ["run_id", "file"], "left").fillna(0, ["items", "mismatches"])
+
+
+def read_lists(spark: SparkSession, path: str) -> DataFrame:
+    """(run_id, kind, value) of the normal lists whose text files lie below ``path``."""
+    lines = spark.read.option("lineSep", "\n").text(f"{path}/text").where(F.col("file").isin("domains.txt", "domains_sha1.txt"))
+    kind = F.when(F.col("file") == "domains.txt", F.lit("domain")).otherwise(F.lit("sha1"))
+    return lines.select(F.col("run_id").cast("string"), kind.alias("kind"), "value")

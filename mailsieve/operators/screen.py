@@ -181,7 +181,7 @@ def signup_domain_status(signups: DataFrame, lst: DataFrame, merged_latest: Data
 def screen_signups_asof(
     signups: DataFrame, runs: DataFrame, run_lists: DataFrame, fallback_lists: DataFrame
 ) -> DataFrame:
-    """(signup_id, list_run, is_listed, matched_by) against the list in force on each sign-up's day.
+    """(signup_id, day, domain, list_run, is_listed, matched_by) against the list in force on each sign-up's day.
 
     ``runs`` holds the run_id of every build, those with an empty list included, and run_lists
     (run_id, kind, value) their lists. The list in force on a day is the greatest run_id not after it;
@@ -219,7 +219,35 @@ def screen_signups_asof(
     )
     j = skew_split_left_join(with_run, v, key, hot_keys(pairs, *key))
     is_listed = F.when(~F.col("malformed"), F.col("matched_by").isNotNull())
-    return j.select("signup_id", "list_run", is_listed.alias("is_listed"), "matched_by")
+    return j.select("signup_id", "day", "domain", "list_run", is_listed.alias("is_listed"), "matched_by")
+
+
+def recheck_signups(screened: DataFrame, run_lists: DataFrame, runs: DataFrame) -> DataFrame:
+    """Sign-ups that passed on their day although a later run lists their domain.
+
+    ``screened`` comes from ``screen_signups_asof``; ``runs`` and ``run_lists`` are the runs to check against.
+    found_run is the first later run with the domain, still_listed tells whether the last run has it too.
+    A domain's matches are one array with at most an entry per run.
+    """
+    passed = materialize(screened.where(~F.col("is_listed")).select("signup_id", "day", "domain", "list_run"))
+    counts = materialize(passed.groupBy("domain").agg(F.count(F.lit(1)).alias("n")))
+    names = run_lists.where(F.col("kind") == "domain").select("run_id", F.col("value").alias("domain"))
+    hashes = run_lists.where(F.col("kind") == "sha1").select("run_id", F.col("value").alias("sha1"))
+    hashed = counts.select("domain", any_domain_sha1(F.col("domain")).alias("sha1"))
+    matches = (
+        names.join(counts, "domain", "left_semi").select("domain", "run_id", F.lit(0).alias("by_hash"))
+        .unionByName(hashed.join(hashes, "sha1").select("domain", "run_id", F.lit(1).alias("by_hash")))
+        .groupBy("domain", "run_id").agg(F.min("by_hash").alias("by_hash"))
+    )
+    hits = matches.groupBy("domain").agg(F.sort_array(F.collect_list(F.struct("run_id", "by_hash"))).alias("hits"))
+    joined = skew_split_left_join(passed, hits, "domain", hot_keys(counts, "domain"))
+    later = joined.withColumn("later", F.filter("hits", lambda h: F.to_date(h["run_id"]) > F.col("day")))
+    found = F.get("later", F.lit(0))
+    last = F.broadcast(runs.agg(F.max("run_id").alias("_last")))
+    return later.where(F.size("later") > 0).crossJoin(last).select(
+        "signup_id", "domain", "list_run", found["run_id"].alias("found_run"),
+        F.when(found["by_hash"] == 1, F.lit("hash")).otherwise(F.lit("name")).alias("matched_by"),
+        (F.element_at("later", -1)["run_id"] == F.col("_last")).alias("still_listed"))
 
 
 def approx_distinct_signup_domains(signups: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -7,6 +7,7 @@ is collected: every stage is a DataFrame over the previous ones.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.suffix import suffix_rules
 from mailsieve.operators import ingest as ing
-from mailsieve.operators import lists
-from mailsieve.session import configure, materialize, stored
+from mailsieve.operators import lists, reviews
+from mailsieve.session import configure, input_fingerprint, materialize, stored
 from mailsieve.sources.catalog import accepted_feeds
 from mailsieve.sources.fetches import FETCH_KEY, SCAN_COLUMNS, fetch_states, select_sources
-from mailsieve.sources.tables import read_table
+from mailsieve.sources.tables import read_table, table_path
 
 
 class Build:
@@ -33,6 +34,7 @@ class Build:
         skip: Iterable[str] = (),
         first_only: bool = False,
         payloads: DataFrame | None = None,
+        continued: bool = False,
     ):
         self.spark = configure(spark)
         self.folder = folder
@@ -40,6 +42,7 @@ class Build:
         self.skip = tuple(skip)
         self.first_only = first_only
         self._payloads = payloads
+        self.continued = continued
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -51,7 +54,12 @@ class Build:
 
     @cached_property
     def payloads(self) -> DataFrame:
-        return self._payloads if self._payloads is not None else self.table("payloads")
+        """All fetches; a continued build adds the runs that only ``payloads_next`` has."""
+        landed = self._payloads if self._payloads is not None else self.table("payloads")
+        if not self.continued:
+            return landed
+        known = landed.select("run_id").distinct()  # one row per day
+        return landed.unionByName(self.table("payloads_next").join(F.broadcast(known), "run_id", "left_anti"))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -65,6 +73,10 @@ class Build:
     def runs(self) -> DataFrame:
         return self.payloads.select("run_id").distinct()
 
+    @cached_property
+    def run_ids(self) -> list[str]:
+        return [r.run_id for r in self.runs.orderBy("run_id").collect()]
+
     # Fetches ------------------------------------------------------------------------------------
     @cached_property
     def fetches(self) -> DataFrame:
@@ -172,6 +184,36 @@ class Build:
             self.scan, self.catalog, self.runs, self.extracted, self.entries, self.hash_entries
         )
 
+    @cached_property
+    def health_by_run(self) -> DataFrame:
+        return materialize(reviews.health_by_run(self.health, self.catalog, self.runs))
+
     @cached_property
     def source_yield(self) -> DataFrame:
         return ing.source_yield(self.counted_entries, self.scan)
+
+
+_BUILDS: dict = {}
+_BUILDS_LOCK = threading.Lock()
+
+
+def shared_build(spark: SparkSession, folder: str, **options) -> Build:
+    """The build of a folder, shared by the jobs of one session.
+
+    Its stage tables are written once and read by every job on the same inputs; the key includes a
+    fingerprint of the input files, so new or changed inputs give a new build.
+    """
+    configure(spark)
+    options = {k: v for k, v in options.items() if v}  # defaults share the build without options
+    tables = ["feeds", "payloads", "suffix_list"] + ["payloads_next"] * ("continued" in options)
+    key = (
+        id(spark),
+        folder,
+        tuple(sorted((k, tuple(v) if isinstance(v, (list, tuple)) else v) for k, v in options.items())),
+        input_fingerprint(spark, [table_path(folder, t) for t in tables]),
+    )
+    with _BUILDS_LOCK:
+        cached = _BUILDS.get(key)
+        if cached is None or cached.spark is not spark:
+            cached = _BUILDS[key] = Build(spark, folder, **options)
+        return cached

@@ -3,8 +3,6 @@ DataFrame. They are thin compositions of the operators over a ``Build``."""
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,8 @@ from mailsieve.operators.extract import (
 from mailsieve.functions.suffix import public_suffix
 from mailsieve.plans import outputs
 from mailsieve.plans.build import Build
-from mailsieve.session import configure, fresh_dir, input_fingerprint, materialize, path_exists
+from mailsieve.plans.build import shared_build as _b
+from mailsieve.session import configure, fresh_dir, materialize, path_exists
 from mailsieve.sources.catalog import accepted_feeds
 from mailsieve.sources.catalog import feed_catalog_check as _catalog_check
 from mailsieve.sources.fetches import FETCH_KEY, SCAN_COLUMNS
@@ -30,32 +29,6 @@ from mailsieve.sources.tables import read_table, table_path
 from mailsieve.streaming import jobs as streams
 
 
-_BUILDS: dict = {}
-_BUILDS_LOCK = threading.Lock()
-
-
-def _b(spark: SparkSession, folder: str, **kw) -> Build:
-    """The build of a folder, shared by the jobs of one session.
-
-    Its stage tables are written once and read by every job on the same inputs; the key includes a
-    fingerprint of the input files, so new or changed inputs give a new build.
-    """
-    configure(spark)
-    kw = {k: v for k, v in kw.items() if v}  # options left at their defaults share the build without options
-    tables = ("feeds", "payloads", "suffix_list")
-    key = (
-        id(spark),
-        folder,
-        tuple(sorted((k, tuple(v) if isinstance(v, (list, tuple)) else v) for k, v in kw.items())),
-        input_fingerprint(spark, [table_path(folder, t) for t in tables]),
-    )
-    with _BUILDS_LOCK:
-        cached = _BUILDS.get(key)
-        if cached is None or cached.spark is not spark:
-            cached = _BUILDS[key] = Build(spark, folder, **kw)
-        return cached
-
-
 # Catalog and fetches ------------------------------------------------------------------------------
 def feed_catalog_check(spark, folder, out_dir=None):
     """Write the accepted catalog and the rejected feeds, and return the latter with their reasons."""
@@ -176,6 +149,13 @@ def build_dedicated_strict_list(spark, folder, only=None, skip=(), first_only=Fa
     return outputs.write_build(b, "dedicated_strict", out_dir or fresh_dir(spark, "build_dedicated_strict_list"))
 
 
+def build_selected_list(spark, folder, only=None, skip=("agg_main",), first_only=True, out_dir=None):
+    """Try out a selection of feeds: the normal list of these feeds alone, by default without the main aggregator
+    and with one poll of each rotating feed."""
+    b = _b(spark, folder, only=only, skip=skip, first_only=first_only)
+    return outputs.write_build(b, "normal", out_dir or fresh_dir(spark, "build_selected_list"))
+
+
 def source_map(spark, folder):
     return _b(spark, folder).source_map
 
@@ -185,27 +165,43 @@ def domain_sources(spark, folder):
     return lists.domain_sources(b.source_map, b.catalog, b.normal)
 
 
-def ever_listed(spark, folder, history_dir=None):
-    """The ever-listed history, upserted one run at a time in run_id order.
+def _merge_runs(b: Build, order: list[str], root: str) -> DataFrame:
+    """Merge runs into the stored history one after another and return its last version.
 
-    An existing history in ``history_dir`` is continued: each run's facts replace that run's rows in a
-    new version of the table, and rows of other runs stay. No version is ever overwritten; a version
-    whose writing was cut short is skipped.
+    An existing history is continued: each run's facts replace that run's rows in a new version of the
+    table, and rows of other runs stay. No version is ever overwritten; a version whose writing was cut
+    short is skipped.
     """
-    b = _b(spark, folder)
-    facts = materialize(lists.run_history_facts(b.merged, b.source_map))
-    root = history_dir or fresh_dir(spark, "ever_listed")
+    spark, facts = b.spark, materialize(lists.run_history_facts(b.merged, b.source_map))
     version, history = -1, None
     while path_exists(spark, f"{root}/v{version + 1:06d}"):
         version += 1
         if path_exists(spark, f"{root}/v{version:06d}/_SUCCESS"):
             history = spark.read.parquet(f"{root}/v{version:06d}")
-    for row in b.runs.orderBy("run_id").toLocalIterator():
+    for run_id in order:
         version += 1
         path = f"{root}/v{version:06d}"
-        lists.upsert_history(history, facts.where(F.col("run_id") == row.run_id)).write.parquet(path)
+        lists.upsert_history(history, facts.where(F.col("run_id") == run_id)).write.parquet(path)
         history = spark.read.parquet(path)
-    return lists.ever_listed_from_history(facts.limit(0) if history is None else history)
+    return facts.limit(0) if history is None else history
+
+
+def ever_listed(spark, folder, history_dir=None):
+    """The history of every name that a block feed has supplied, with the folder's runs merged in order."""
+    b = _b(spark, folder)
+    history = _merge_runs(b, b.run_ids, history_dir or fresh_dir(spark, "ever_listed"))
+    return lists.ever_listed_from_history(history)
+
+
+def ever_listed_upsert(spark, folder, order=None, history_dir=None):
+    """The same history with its runs merged in any ``order``, repeats included.
+
+    By default the runs arrive latest first and then once more in order, as after a backfill.
+    """
+    b = _b(spark, folder)
+    order = [*reversed(b.run_ids), *b.run_ids] if order is None else order
+    history = _merge_runs(b, order, history_dir or fresh_dir(spark, "ever_listed"))
+    return lists.ever_listed_from_history(history)
 
 
 def feed_exclusive_contribution(spark, folder):
@@ -354,9 +350,8 @@ def publish_run(spark, folder, force=False, out_dir=None):
     b = _b(spark, folder)
     out = out_dir or fresh_dir(spark, "published")
     summary = _summary(b)
-    sound = publish.policy_sound(b.health, b.catalog)
-    gate = summary.join(sound, "run_id", "left").where(
-        (F.col("changed") | F.lit(bool(force))) & F.coalesce("sound", F.lit(True))
+    gate = summary.join(b.health_by_run, "run_id").where(
+        (F.col("changed") | F.lit(bool(force))) & F.col("policy_ok")
     ).select("run_id")
     due = [r.run_id for r in gate.collect() if not path_exists(spark, f"{out}/text/run_id={r.run_id}")]
     gate = spark.createDataFrame([(r,) for r in due], "run_id string")
@@ -488,7 +483,8 @@ def screen_signups_asof(spark, folder):
     snap = publish.load_snapshot(b.table("published")).where(F.col("kind").isin("domain", "sha1"))
     latest_pub = snap.agg(F.max("run_id").alias("run_id"))
     fallback = snap.join(latest_pub, "run_id", "left_semi").select("run_id", "kind", "value")
-    return screen.screen_signups_asof(_signups(b), b.runs, b.normal, fallback)
+    screened = screen.screen_signups_asof(_signups(b), b.runs, b.normal, fallback)
+    return screened.select("signup_id", "list_run", "is_listed", "matched_by")
 
 
 def approx_distinct_signup_domains(spark, folder):

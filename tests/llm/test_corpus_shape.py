@@ -101,3 +101,14 @@ def test_documents_are_counted_across_blocks(spark, tmp_path):
         want |= {(name, i): n for i, n in enumerate(lengths)}
     found = count_tokens(spark, str(tmp_path), end_id=1, block_bytes=8).collect()
     assert {(r.file.rsplit("/", 1)[-1], r.document): r.n_tokens for r in found} == want
+
+
+def test_token_files_may_exceed_one_binary_value(spark, tmp_path):
+    size = (1 << 31) + 64
+    with open(tmp_path / "large file.bin", "wb") as f:  # zeros that take no disk space, and two end ids
+        f.truncate(size)
+        for at in (10, size - 8):
+            f.seek(at)
+            f.write(b"\1\0")
+    found = count_tokens(spark, str(tmp_path), end_id=1).orderBy("document").collect()
+    assert [r.n_tokens for r in found] == [5, (size - 8) // 2 - 6, 3]

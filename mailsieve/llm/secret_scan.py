@@ -11,7 +11,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -26,21 +28,22 @@ ASSIGN = re.compile(
 NAMES = re.compile(r"pass(?:word|wd)|secret|token|api_?key", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Base64 with either alphabet, in one run or in whole lines, whose breaks may be written as in JSON strings. A line
-#: that begins with a hyphen is a key's footer. Below, three such parts with dots.
+#: Base64 with either alphabet, in one run or in lines. Their breaks may be written as in JSON strings, and around them
+#: may stand blanks, quote marks, and what joins strings or marks comments and quoted mail. A line that begins with a
+#: hyphen is a key's footer. LINE finds the lines of such a run in its group. Below, three such parts with dots.
 ENCODED = re.compile(
-    r"(?<!\\)[A-Za-z0-9+/_-]{32,}(?:(?:\r?\n|(?:\\r)?\\n)(?!-)[A-Za-z0-9+/_-]+(?=[=\r\n\\]|\Z))*={0,2}")
+    r"""(?<!\\)[A-Za-z0-9+/_-]{32,}+(?:(?:[ \t"'`,;.+)]|\\+["'t]|\\(?=\r?\n))*+(?:\r?\n|(?:\\+r)?\\+n)"""
+    r"""(?:[\s"'`,;.>|#*(]|\\+["'nrt]|[+/]+(?=[\s"'`\\]))*+(?!-)[A-Za-z0-9+/_-]++)*+={0,2}""")
+LINE = re.compile(r"""\\+["'nrt]|[+/]+(?=[\s"'`\\])|([A-Za-z0-9+/_-]+)""")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+SSH_KINDS = (b"ssh-", b"ecds", b"sk-s")
 SEQUENCE, DER_KINDS = 0x30, {0x02, 0x03, 0x04, 0x05, 0x06, 0x0C, 0x13, 0x30, 0x31, 0xA0, 0xA1}
 
 
 def decoded(run: str) -> bytes | None:
-    """The bytes of a hexadecimal or base64 run, or None."""
-    run = re.sub(r"\s|\\[rn]", "", run)
+    """The bytes of a base64 run, or None."""
+    run = run.rstrip("=").translate({45: 43, 95: 47})
     try:
-        if re.fullmatch(r"(?:[0-9a-fA-F]{2})+", run):
-            return bytes.fromhex(run)
-        run = run.rstrip("=").translate({45: 43, 95: 47})
         return base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
     except (ValueError, binascii.Error):
         return None
@@ -61,21 +64,79 @@ def _der(data: bytes, start: int, end: int) -> bool:
     return start == end
 
 
-def _wire_strings(data: bytes) -> int:
-    """How many length-prefixed strings the bytes consist of; 0 if the lengths don't add up."""
-    at = n = 0
-    while at < len(data):
-        at, n = at + 4 + int.from_bytes(data[at : at + 4], "big"), n + 1
-    return n if at == len(data) else 0
+class _Code:
+    """What the lines of a run encode from one of them on. Only the bytes asked for are decoded."""
 
+    def __init__(self, code: str, start: int, line_ends: list[int]):
+        self.code, self.start, self.line_ends = code, start, line_ends
+        first_line = code[start : line_ends[bisect_right(line_ends, start)]]
+        self.is_hex = re.fullmatch(r"[0-9a-fA-F]+", first_line) is not None
+        self.size = (len(code) - start) // 2 if self.is_hex else (len(code) - start) * 3 // 4
 
-def is_key(data: bytes) -> bool:
-    """Whether bytes are an encoded key: a DER sequence with an integer or sequence first, or an SSH key."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    if len(data) > 16 and data[0] == SEQUENCE and data[1] >= 0x10:
-        return _der(data, 0, len(data))
-    return data[4:8] in (b"ssh-", b"ecds", b"sk-s") and _wire_strings(data) > 1
+    def end(self, size: int) -> int:
+        """Where in the code the first ``size`` bytes end."""
+        return self.start + (2 * size if self.is_hex else (4 * size + 2) // 3)
+
+    def bytes(self, start: int, end: int) -> bytes:
+        end = min(end, self.size)
+        if self.is_hex:
+            part = self.code[self.end(start) : self.end(end)]
+            return bytes.fromhex(part) if re.fullmatch(r"[0-9a-fA-F]*", part) else b""
+        return (decoded(self.code[self.start + start // 3 * 4 : self.end(end)]) or b"")[start % 3 :]
+
+    def after_string(self, at: int) -> int:
+        """Where the length-prefixed string at a place ends; beyond the code if it is cut off."""
+        size = self.bytes(at, at + 4)
+        return at + 4 + int.from_bytes(size, "big") if len(size) == 4 else self.size + 1
+
+    def ends_line(self, size: int) -> bool:
+        at = bisect_left(self.line_ends, self.end(size))
+        return at < len(self.line_ends) and self.line_ends[at] == self.end(size)
+
+
+def key_size(code: _Code) -> int:
+    """The size of the key that the code begins with, or 0: a DER sequence with an integer or sequence first, or an SSH key.
+
+    Its nested lengths must add up and end with a line. A private SSH key is known by its header, even if it is cut off.
+    """
+    head = code.bytes(0, 16)
+    if head.startswith(b"openssh-key-v1\0"):
+        at = 15
+        for _ in range(3):
+            at = code.after_string(at)
+        keys, at = int.from_bytes(code.bytes(at, at + 4), "big"), at + 4
+        while keys >= 0 and at < code.size:  # the public keys, and one string with all private ones
+            keys, at = keys - 1, code.after_string(at)
+        return min(at, code.size)
+    if len(head) == 16 and head[0] == SEQUENCE and head[1] >= 0x10:
+        more = max(head[1] - 0x80, 0)
+        size = 2 + more + (int.from_bytes(head[2 : 2 + more], "big") if more else head[1])
+        fits = 16 < size <= code.size and code.ends_line(size)
+        return size if fits and _der(code.bytes(0, size), 0, size) else 0
+    found = at = n = 0
+    if head[4:8] in SSH_KINDS:
+        while at < code.size and (not n or code.bytes(at + 4, at + 8) not in SSH_KINDS):
+            at, n = code.after_string(at), n + 1
+            if n > 1 and at <= code.size and code.ends_line(at):
+                found = at
+    return found
+
+
+def find_keys(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of every encoded key. It may begin and end with any line of a run."""
+    for run in ENCODED.finditer(text):
+        lines = [m.span(1) for m in LINE.finditer(text, run.start(), run.end()) if m[1]]
+        code = "".join(text[start:end] for start, end in lines)
+        line_ends = list(accumulate(end - start for start, end in lines))
+        at = 0
+        while at < len(lines):
+            start, end = lines[at]
+            found = _Code(code, line_ends[at] - (end - start), line_ends) if end - start >= 32 else None
+            size = key_size(found) if found else 0
+            if size:
+                at = bisect_left(line_ends, found.end(size))
+                yield start, run.end() if at == len(lines) - 1 else lines[at][1]
+            at += 1
 
 
 def is_signed_token(run: str) -> bool:
@@ -97,7 +158,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     if NAMES.search(text):
         found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
-    found += [(m.start(), m.end(), "key") for m in ENCODED.finditer(text) if (b := decoded(m[0])) and is_key(b)]
+    found += [(start, end, "key") for start, end in find_keys(text)]
     found += [(m.start(), m.end(), "token") for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[2])))
 

@@ -101,6 +101,25 @@ def test_keys_end_where_their_lines_end():
             assert kind == "key" and text[start:end] == lines
 
 
+def test_keys_are_found_whole_in_indented_and_quoted_lines():
+    # keys made up for the test: a DER sequence and a private SSH key, both without padding
+    def string(b): return len(b).to_bytes(4, "big") + b
+    body = b"\x02\x01\x00" + b"\x02\x50" + bytes(range(80)) + b"\x02\x01\x05"
+    ssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\1" + string(bytes(51)) + string(bytes(range(130)))
+    for data in (b"\x30" + bytes([len(body)]) + body, ssh):
+        key = base64.b64encode(data).decode()
+        assert "=" not in key
+        lines = [key[i : i + 64] for i in range(0, len(key), 64)]
+        for before, after in (("    ", ""), ("\t", "  "), ("  ", " \r"), ('    "', '\\n"'), ("  '", "' +"), ('"', '",'), ("> ", ""),
+                              ("# ", ""), ("// ", ""), ('  + "', '\\n"'), ("", " \\")):
+            inside = (after + "\n" + before).join(lines)
+            for footer in ("-----END PRIVATE KEY-----", "Next words", "Word"):
+                text = f"key: |\n{before}-----BEGIN PRIVATE KEY-----{after}\n{before}{inside}{after}\n{before}{footer}{after}\n"
+                assert [text[s:e] for s, e, kind in secret_scan.find_secrets(text) if kind == "key"] == [inside]
+        listed = f'["{key}",\n "{"x" * 40}",\n "{key}"]'
+        assert [listed[s:e] for s, e, _ in secret_scan.find_secrets(listed)] == [key, key]
+
+
 def test_near_duplicates_match_brute_force(documents):
     rng = random.Random(4)
     base = [" ".join(rng.choices("the of and a in is it on by we".split(), k=rng.randrange(1, 12))) for _ in range(150)]

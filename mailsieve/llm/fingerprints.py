@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
+from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -19,31 +20,60 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SAMPLES = 64
-#: Words are hashed to so many rows of random parameters.
-WORD_BITS = 17
+#: The draws of so many words are kept. When there are more, they are made anew, always the same for a word.
+KEPT_WORDS = 1 << 17
+DRAW_WORDS = 1 << 10
 
 
-class Sampler:
-    """Signatures of word counts: one 16-bit code per sample."""
+def mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers whose bits all depend on every bit of the given ones, which are overwritten."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x ^= x >> np.uint64(shift)
+        x *= np.uint64(factor)
+    x ^= x >> np.uint64(31)
+    return x
+
 
-    def __init__(self, samples: int = SAMPLES, seed: int = 7):
-        rng, size = np.random.default_rng(seed), (1 << WORD_BITS, samples)
+class Sampler:
+    """Signatures of word counts: one 16-bit code per sample.
 
-        def gamma():  # of shape 2 and scale 1: the sum of two exponentials
-            return -np.log1p(-rng.random(size, np.float32)) - np.log1p(-rng.random(size, np.float32)) + np.float32(1e-9)
+    A word's random parameters follow from its 64-bit hash and the sample's number, so that no two words share them.
+    """
 
-        self.r, self.beta = gamma(), rng.random(size, np.float32)
-        self.log_c = np.log(gamma())
-        self.once = self.log_c + self.r * (self.beta - 1)  # what a word that occurs once draws
+    def __init__(self, samples: int = SAMPLES, seed: int = 7, kept_words: int = KEPT_WORDS):
+        self.kept_words, self.rows = kept_words, {}
+        self.hash = np.empty(kept_words, np.uint64)
+        self.r, self.beta, self.log_c, self.once = (np.empty((kept_words, samples), np.float32) for _ in range(4))
+        self.salts = mixed(np.arange((5 * samples + 1) // 2, dtype=np.uint64) + np.uint64((seed << 32) + 1))
         self.empty = np.full(samples, 0xFFFF, np.uint16)
 
-    def __call__(self, text: str) -> np.ndarray:
-        counts = Counter(text.encode(errors="replace").lower().split())
-        if not counts:
-            return self.empty
-        n = len(counts)
-        word = np.fromiter(map(crc32, counts), np.int64, n) & ((1 << WORD_BITS) - 1)
-        weight = np.fromiter(counts.values(), np.float32, n)
+    def _draw(self, words: list[bytes], first: int) -> None:
+        """Fill the rows from ``first`` on with the words' parameters."""
+        hashes = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), "<u8")
+        at, samples = slice(first, first + len(words)), self.r.shape[1]
+        bits = mixed(hashes[:, None] ^ self.salts).view(np.uint32)[:, : 5 * samples] >> np.uint32(8)
+        a, b, c, d, e = np.split((bits + np.uint32(1)).astype(np.float32) * np.float32(2**-24), 5, axis=1)  # above 0, up to 1
+        # r and c have a gamma distribution of shape 2 and scale 1: the sum of two exponentials
+        self.hash[at], self.r[at], self.beta[at] = hashes, np.float32(1e-9) - np.log(a * b), 1 - e
+        self.log_c[at] = np.log(np.float32(1e-9) - np.log(c * d))
+        self.once[at] = self.log_c[at] + self.r[at] * (self.beta[at] - 1)  # what a word that occurs once draws
+
+    def _rows_of(self, words: list[bytes]) -> np.ndarray:
+        """The rows that hold the parameters of at most ``kept_words`` words."""
+        new = [w for w in words if w not in self.rows]
+        if len(self.rows) + len(new) > self.kept_words:
+            self.rows.clear()
+            new = words
+        for i in range(0, len(new), DRAW_WORDS):
+            some, first = new[i : i + DRAW_WORDS], len(self.rows)
+            self._draw(some, first)
+            self.rows.update(zip(some, range(first, first + len(some))))
+        return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+
+    def _least(self, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+        """The smallest draw of each sample, and the code of the word and step that drew it."""
+        word = self._rows_of(list(counts))
+        weight = np.fromiter(counts.values(), np.float32, len(counts))
         order = np.argsort(weight == 1, kind="stable")
         word, weight = word[order], weight[order]
         many = int(np.count_nonzero(weight != 1))
@@ -54,9 +84,21 @@ class Sampler:
             steps = np.floor(np.log(weight[:many, None]) / r + beta)
             drawn[:many] = self.log_c[word[:many]] - r * (steps - beta) - r
             step[:many] = steps
-        best = drawn.argmin(0)
-        won = step[np.minimum(best, many), np.arange(len(best))]
-        return ((word[best] * 40503 + won * 9973) & 0xFFFF).astype(np.uint16)
+        best, samples = drawn.argmin(0), np.arange(drawn.shape[1])
+        won = step[np.minimum(best, many), samples].astype(np.uint64)
+        return drawn[best, samples], (self.hash[word[best]] + won * np.uint64(9973) & np.uint64(0xFFFF)).astype(np.uint16)
+
+    def __call__(self, text: str) -> np.ndarray:
+        counts = Counter(text.encode(errors="replace").lower().split())
+        if not counts:
+            return self.empty
+        if len(counts) <= self.kept_words:
+            return self._least(counts)[1]
+        items, least, code = iter(counts.items()), np.float32(np.inf), self.empty
+        while some := dict(islice(items, self.kept_words)):
+            drawn, own = self._least(some)
+            code, least = np.where(drawn < least, own, code), np.minimum(drawn, least)
+        return code
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

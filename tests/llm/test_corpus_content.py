@@ -74,6 +74,15 @@ def test_fingerprints_estimate_weighted_jaccard(documents):
     assert fingerprints.fingerprint_documents(documents("x").limit(0)).count() == 0
 
 
+def test_long_texts_without_a_common_word_are_not_alike():
+    sign = fingerprints.Sampler()
+    a, b = (" ".join(f"{c}{i}" for i in range(100_000)) for c in "ab")
+    assert fingerprints.likeness(sign(a), sign(b)) < 0.05
+    half = a[: len(a) // 2] + b[len(b) // 2 :]
+    assert abs(fingerprints.likeness(sign(a), sign(half)) - 1 / 3) < 0.2
+    assert (fingerprints.Sampler(kept_words=5000)(half) == sign(half)).all()
+
+
 def test_only_runs_with_the_structure_of_a_secret_are_added(documents):
     # all credentials here are made up for the test
     body = b"\x02\x01\x00" + b"\x02\x20" + bytes(range(32)) + b"\x30\x03\x02\x01\x05"

@@ -81,13 +81,15 @@ def severity_grades(marked: Column) -> Column:
 def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
     """Fit the model on at most ``sample_rows`` documents with a label (doc_id, toxic).
 
+    Of rows with the same id, one counts, chosen by a hash of its text.
     Words enter by how much more often, or less, toxic texts hold them. The labels know no grades, so a toxic text's
     grade follows from the number of words in it that clean texts hardly ever use. Null labels and texts are left out,
     and without both kinds of label the model calls nothing toxic.
     """
     chosen = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    texts = docs.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    texts = docs.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(
+        F.min(F.struct(F.xxhash64("text"), "text"))["text"].alias("text"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     held = materialize(texts.select("doc_id", "toxic", words.alias("words")))
     n_toxic, n_clean = held.agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).first()

@@ -1,7 +1,8 @@
 """Preparation of text corpora for language-model training.
 
 Each module holds one operator on DataFrames: mixing, packing, search, toxicity, chat, sharding,
-fingerprints, secret_scan, token_files and simhash. ``queries`` applies them to a folder of tables.
+fingerprints, secret_scan, token_files, simhash, whitening, alignment and url_filter. ``queries`` applies them
+to a folder of tables.
 Python helpers travel to the executors with their tasks, so executors need no copy of this package.
 """
 

@@ -1,6 +1,6 @@
 """The operators applied to whole tables: each query takes (spark, folder) and returns a digest per row.
 
-The folder holds ``documents``, ``embeddings``, ``conversations`` and ``labels`` as ``<table>.parquet``.
+The folder holds ``documents``, ``embeddings``, ``pages``, ``conversations`` and ``labels`` as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,12 +10,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.llm import fingerprints, mixing, packing, search, secret_scan, sharding, simhash, toxicity
+from mailsieve.llm import (
+    alignment,
+    fingerprints,
+    mixing,
+    packing,
+    search,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+    url_filter,
+    whitening,
+)
 from mailsieve.llm.common import gapless
 from mailsieve.llm.tokens import read_tokenizer
 from mailsieve.session import materialize
 
 SHARDS = 24
+#: Which sites and sections are let through or kept out; other URLs are judged by the models fitted on these.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+             ("block", "net/fr/"))
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -97,3 +112,31 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     graded = toxicity.with_severity(docs.select("doc_id", "text"), toxicity.fit_severity(docs, read(spark, folder, "labels")))
     return graded.select("doc_id", "toxic_chance", "severity", (F.col("toxic_chance") >= 0.5).alias("is_toxic"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per usable vector and component, for the 16 strongest components of the embeddings.
+
+    Entries become whole numbers, floor(64 x) + 1,000,000, so that sums are exact. Those of 2^46 or more count as not
+    finite, as they have no such number.
+    """
+    whole = read(spark, folder, "embeddings").select("vec_id", search.quantised(F.col("embedding"), 64).alias("vector"))
+    whole = whole.where(F.forall("vector", lambda x: F.abs(x) < 1 << 52))
+    found = whitening.whiten(whole.select("vec_id", F.transform("vector", lambda x: x + 1_000_000).alias("vector")))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("nth", "value")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("nth") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of a byte-level and a sentencepiece tokenizer meet in every document."""
+    tokenizer = default_tokenizer()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    docs = read(spark, folder, "documents")
+    return alignment.align_documents(docs, lambda: (alignment.byte_level(tokenizer), alignment.sentence_pieces(model)))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """(page_id, host, path, rule, verdict) of every page's URL."""
+    return url_filter.judge_urls(read(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")

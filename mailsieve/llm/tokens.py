@@ -44,7 +44,7 @@ class Encoder:
         if any(t[rule] for t in added for rule in ("single_word", "lstrip", "rstrip")):
             raise ValueError("special tokens that depend on their surroundings are not supported")
         ids = {t["content"]: t["id"] for t in added}
-        ranks = _byte_ranks({k: v for k, v in spec["model"]["vocab"].items() if k not in ids})
+        ranks = self.vocabulary = _byte_ranks({k: v for k, v in spec["model"]["vocab"].items() if k not in ids})
         self._full, self._single = (tiktoken.Encoding("file", pat_str=p, mergeable_ranks=ranks, special_tokens=ids)
                                     for p in (SPLIT, SPLIT_SINGLE))
         self._neighbours = re.compile(r"\s\s").search

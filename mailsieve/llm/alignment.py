@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,13 +27,16 @@ from mailsieve.session import fresh_dir
 #: Characters that are aligned at once, and ids that are written out at once.
 CHUNK = 1_000_000
 
-Encode = Callable[[list[str]], list[np.ndarray]]
+#: Characters of words whose pieces an executor keeps, so that a frequent word is cut up once.
+KEPT = 20_000_000
+
+Encode = Callable[[list[str]], list[np.ndarray | None]]
 
 
 class Side:
-    """One tokenizer: the ids of texts, and the bytes of each id.
+    """One tokenizer: the ids of texts, and the number of bytes of each id.
 
-    ``encode`` takes texts that start with a space.
+    ``encode`` takes texts that start with a space, and gives None for a text that its ids don't give back.
     """
 
     def __init__(self, encode: Encode, tokens: list[bytes]):
@@ -43,21 +47,46 @@ class Side:
 def byte_level(tokenizer: str) -> Side:
     """A byte-level BPE tokenizer, from the text of its file. Special tokens inside texts are plain text."""
     encoder = Encoder(tokenizer, special=False)
-    ranks = encoder.vocabulary
-    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-    for token, i in ranks.items():
+    tokens = [b""] * (max(encoder.vocabulary.values(), default=-1) + 1)
+    for token, i in encoder.vocabulary.items():
         tokens[i] = token
-    return Side(lambda texts: [np.frombuffer(encoder(t), np.uint32) for t in texts], tokens)
+
+    def encode(texts: list[str]) -> list[np.ndarray | None]:
+        ids = [np.frombuffer(encoder(t), np.uint32) for t in texts]
+        # the ids are pieces of the text's own bytes, so they give it back unless some are left out
+        return [i if side.lengths[i].sum() == len(t.encode()) else None for i, t in zip(ids, texts)]
+
+    side = Side(encode, tokens)
+    return side
 
 
 def sentence_pieces(model: bytes) -> Side:
-    """A sentencepiece model with byte fallback, from the bytes of its file. It adds the first space itself."""
+    """A sentencepiece model with byte fallback, from the bytes of its file. It adds the first space itself.
+
+    Unless a piece goes on after a space, words are cut up independently of each other, each with the spaces before it.
+    """
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_proto=model)
     names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
     tokens = [bytes([int(n[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", n) else n.replace("▁", " ").encode() for n in names]
-    return Side(lambda texts: [np.array(i, np.uint32) for i in pieces.encode([t[1:] for t in texts], num_threads=1)], tokens)
+    apart = "▁" in names and not any(re.search("[^▁]▁", n) for n in names)
+    words_of = re.compile(" +[^ ]*").findall if apart else lambda text: [text]
+    known, changed = {}, set()
+
+    def encode(texts: list[str]) -> list[np.ndarray | None]:
+        if sum(map(len, known)) > KEPT:
+            known.clear(), changed.clear()
+        words = [words_of(t) for t in texts]
+        new = list({w for own in words for w in own if w not in known})
+        for word, ids in zip(new, pieces.encode([w[1:] for w in new], num_threads=1)):
+            ids = ids or [pieces.piece_to_id("▁")]  # of a space alone, which the model doesn't add to an empty text
+            known[word] = array("I", ids).tobytes()
+            if b"".join([tokens[i] for i in ids]) != word.encode():
+                changed.add(word)
+        return [np.frombuffer(b"".join(map(known.__getitem__, own)), np.uint32) if changed.isdisjoint(own) else None for own in words]
+
+    return Side(encode, tokens)
 
 
 @dataclass
@@ -82,20 +111,20 @@ def align(texts: list[str | None], left: Side, right: Side) -> Aligned:
 
     A text that is null or empty, or that one side doesn't give back byte for byte, has no ids.
     """
-    spaced = [" " + t for t in texts if t]
-    found = []
-    for text, a, b in zip(spaced, left.encode(spaced), right.encode(spaced)):
-        wanted = text.encode()
-        whole = all(b"".join(map(s.tokens.__getitem__, ids.tolist())) == wanted for s, ids in ((left, a), (right, b)))
-        found.append((a, b) if whole else (a[:0], b[:0]))
     none = np.empty(0, np.uint32)
-    rows = iter(found)
-    pairs = [next(rows) if t else (none, none) for t in texts]
-    a, b = (np.concatenate([p[side] for p in pairs] or [none]) for side in (0, 1))
+    pairs = [(none, none)] * len(texts)
+    rows = [i for i, t in enumerate(texts) if t]
+    if rows:
+        spaced = [" " + texts[i] for i in rows]
+        for i, a, b in zip(rows, left.encode(spaced), right.encode(spaced)):
+            if a is not None and b is not None:
+                pairs[i] = a, b
+    a, b = (np.concatenate([none, *(p[side] for p in pairs)]) for side in (0, 1))
     ends_a, ends_b = left.lengths[a].cumsum(), right.lengths[b].cumsum()
-    at_b = np.searchsorted(ends_b, ends_a)
-    at_a = np.flatnonzero(ends_b[at_b] == ends_a) if len(a) else np.empty(0, np.int64)
-    return Aligned(*(np.array([len(p[side]) for p in pairs], np.int64) for side in (0, 1)), a, b, at_a, at_b[at_a])
+    ending_a, ending_b = (np.zeros(ends_a[-1] + 1 if len(a) else 1, bool) for _ in "ab")
+    ending_a[ends_a], ending_b[ends_b] = True, True
+    return Aligned(*(np.array([len(p[side]) for p in pairs], np.int64) for side in (0, 1)), a, b,
+                   np.flatnonzero(ending_b[ends_a]), np.flatnonzero(ending_a[ends_b]))
 
 
 class PairHash:
@@ -152,24 +181,32 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
         yield keys, texts
 
 
-def _written_groups(found: Aligned, a: slice, b: slice, links: slice) -> str:
-    """The SHA-256 of a text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
-    ids_a, ids_b = found.a[a].astype(np.int64), found.b[b].astype(np.int64)
-    last_a, last_b = found.at_a[links] - a.start, found.at_b[links] - b.start
-    # each id's place in the text: its own side's ids before it and the other side's in finished groups
-    group_a = np.searchsorted(last_a, np.arange(len(ids_a)))
-    group_b = np.searchsorted(last_b, np.arange(len(ids_b)))
-    order = np.concatenate((np.arange(len(ids_a)) + np.append(0, last_b + 1)[group_a], np.arange(len(ids_b)) + last_a[group_b] + 1))
-    ends = np.zeros(len(order), np.int64)
-    ends[last_a], ends[len(ids_a) + last_b] = 1, 2
-    written = np.empty((2, len(order)), np.int64)
-    written[:, order] = np.concatenate((ids_a, ids_b)), ends
-    digest = hashlib.sha256()
-    for start in range(0, len(order), CHUNK):
-        ids, after = written[:, start : start + CHUNK].tolist()
-        text = "".join([f"{i}{',|;'[e]}" for i, e in zip(ids, after)])
-        digest.update((text[:-1] if start + CHUNK >= len(order) else text).encode())
-    return digest.hexdigest()
+class Digests:
+    """The SHA-256 of texts' groups, written as ``a1,a2|b1;a3|b2,b3``."""
+
+    def __init__(self, n_ids: int):
+        self.written = [f"{i}{mark}".encode() for i in range(n_ids) for mark in ",|;"]
+
+    def __call__(self, found: Aligned) -> list[str]:
+        """A digest per text, empty for one without ids."""
+        sides = []
+        for ids, last, mark in ((found.a, found.at_a, 1), (found.b, found.at_b, 2)):
+            marks = np.zeros(len(ids), np.int64)
+            marks[last] = mark
+            sides.append((ids * np.int64(3) + marks, np.cumsum(marks > 0) - (marks > 0)))
+        (ids_a, group_a), (ids_b, group_b) = sides
+        # an id's place: those of its own side before it, and the other side's in earlier groups (for b, its own too)
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        order[np.arange(len(ids_a)) + np.append(0, found.at_b + 1)[group_a]] = ids_a
+        order[np.arange(len(ids_b)) + (found.at_a + 1)[group_b]] = ids_b
+        ends, out = np.append(0, np.cumsum(found.n_a + found.n_b)), []
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            digest = hashlib.sha256()
+            for s in range(start, end, CHUNK):
+                text = b"".join(map(self.written.__getitem__, order[s : min(s + CHUNK, end)].tolist()))
+                digest.update(text[:-1] if s + CHUNK >= end else text)
+            out.append(digest.hexdigest() if end > start else "")
+        return out
 
 
 def pair_counts(docs: DataFrame, sides: Callable[[], tuple[Side, Side]]) -> tuple[PairHash, np.ndarray]:
@@ -219,18 +256,15 @@ def align_documents(docs: DataFrame, sides: Callable[[], tuple[Side, Side]]) ->
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = sides()
+        digests = Digests(max(len(left.lengths), len(right.lengths)))
         for ids, texts in _chunks(batches):
             found = align(texts, left, right)
-            ends_a, ends_b = found.n_a.cumsum(), found.n_b.cumsum()
-            ends = np.searchsorted(found.at_a, ends_a)
+            ends = np.searchsorted(found.at_a, found.n_a.cumsum())
             starts = np.append(0, ends)[:-1]
             pair = places(found.keys)
-            sums = np.append(0, counts[pair].cumsum())
-            tops = np.append(0, best[pair].cumsum())
-            digests = [_written_groups(found, slice(a - n, a), slice(b - m, b), slice(s, e)) if n else ""
-                       for n, m, a, b, s, e in zip(found.n_a, found.n_b, ends_a, ends_b, starts, ends)]
+            sums, tops = (np.append(0, values[pair].cumsum()) for values in (counts, best))
             columns = [found.n_a, found.n_b, ends - starts, ends - starts, tops[ends] - tops[starts], sums[ends] - sums[starts]]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, schema.field(0).type), *map(pa.array, columns), pa.array(digests)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, schema.field(0).type), *map(pa.array, columns), pa.array(digests(found))], names)
 
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from mailsieve.llm import alignment
 
@@ -22,12 +23,13 @@ def test_documents_are_aligned_byte_by_byte(spark, documents, sides):
     docs = documents(*texts)
     found = {r.doc_id: r for r in alignment.align_documents(docs.repartition(3), sides).collect()}
     left, right = sides()
+    pieces = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     links, groups, ids = {}, {}, {}
     for i, text in enumerate(texts):
         links[i], groups[i], ids[i] = [], [], ([], [])
         if not text:
             continue
-        a, b = (s.encode([" " + text])[0].tolist() for s in (left, right))
+        a, b = left.encode([" " + text])[0].tolist(), pieces.encode(text)
         if any(b"".join(s.tokens[t] for t in own) != (" " + text).encode() for s, own in ((left, a), (right, b))):
             continue
         ids[i], own_a, own_b, at_a, at_b, rest_b = (a, b), [], [], 0, 0, iter(b)

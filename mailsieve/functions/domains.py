@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, StringType
+from pyspark.sql.types import StringType
 
 from mailsieve.functions.text import strip_ws
 from mailsieve.functions.shipping import ship_by_value
@@ -23,11 +23,14 @@ DOMAIN_SYNTAX = r"^[a-zA-Z0-9-]{1,63}(?:\.[a-zA-Z.-]{2,63})+\z"
 # of its own alphabet with no over-long dot-free run.
 _DOMAIN_ALPHABET = r"^[a-zA-Z0-9-]{1,63}\.[a-zA-Z.-]+\z"
 _LONG_RUN = r"[^.]{64}"
+#: Up to this length the rule runs as a regular expression, which takes a stack frame per group.
+_SHORT = 1000
 
 # The curated hostname rule of the policy files and the mail-service catalog: a first label of
 # 1-255 letters, digits or hyphens not starting or ending with a hyphen, then groups of a dot and
 # 2-64 letters, digits or hyphens.
-HOSTNAME_RULE = r"^[A-Za-z0-9](?:[A-Za-z0-9-]{0,253}[A-Za-z0-9])?(?:\.[A-Za-z0-9-]{2,64})+\z"
+FIRST_LABEL = r"^[A-Za-z0-9](?:[A-Za-z0-9-]{0,253}[A-Za-z0-9])?\z"
+LATER_LABEL = r"^[A-Za-z0-9-]{2,64}\z"
 
 
 def normalize_domain(raw: Column) -> Column:
@@ -35,16 +38,38 @@ def normalize_domain(raw: Column) -> Column:
     return F.btrim(F.lower(raw), F.lit(DOMAIN_EDGE_CHARS))
 
 
+def _groups_fit(domain: Column) -> Column:
+    """Whether what follows the first label can be cut at dots into groups of 2 to 63 characters.
+
+    One pass over the labels: bit n tells that the group still open may have n characters. A label opens a group, if
+    the one before has at least 2, or prolongs it by itself and its dot.
+    """
+    def after(lengths: Column, label: Column) -> Column:
+        n = F.length(label)
+        longer = F.when(n < 63, F.call_function("shiftleft", lengths, n + 1)).otherwise(0)
+        opened = F.when(lengths.bitwiseAND(~3) != 0, F.call_function("shiftleft", F.lit(1).cast("long"), n)).otherwise(0)
+        return longer.bitwiseOR(opened)
+
+    labels = F.split(domain, r"\.", -1)
+    # before the first group, as if one of 63 characters had just ended
+    return F.aggregate(F.slice(labels, F.lit(2), F.size(labels)), F.lit(-(1 << 63)).cast("long"), after).bitwiseAND(~3) != 0
+
+
 def domain_syntax_ok(domain: Column) -> Column:
     return (
         F.when(domain.isNull(), F.lit(False))
         .when(~domain.rlike(_DOMAIN_ALPHABET) | domain.rlike(_LONG_RUN), F.lit(False))
+        .when(F.length(domain) > _SHORT, _groups_fit(domain))
         .otherwise(domain.rlike(DOMAIN_SYNTAX))
     )
 
 
 def hostname_ok(host: Column) -> Column:
-    return F.coalesce(host.rlike(HOSTNAME_RULE), F.lit(False))
+    """Whether a name meets the curated hostname rule; its labels are tested one by one."""
+    labels = F.split(host, r"\.", -1)
+    later = F.slice(labels, F.lit(2), F.size(labels))
+    return F.coalesce(
+        (F.size(labels) > 1) & F.get(labels, F.lit(0)).rlike(FIRST_LABEL) & F.forall(later, lambda x: x.rlike(LATER_LABEL)), F.lit(False))
 
 
 def idna_encodable_ascii(domain: Column) -> Column:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, StringType
+from pyspark.sql.types import StringType
 
 from mailsieve.functions.text import strip_ws
 from mailsieve.functions.shipping import ship_by_value
@@ -69,62 +69,40 @@ def suffix_rules(suffix_list: DataFrame) -> DataFrame:
     )
 
 
-def public_suffix(names: DataFrame, rules: DataFrame, col: str = "domain") -> DataFrame:
-    """One row per distinct name in ``col`` with its ``suffix`` and ``registrable`` part.
+def with_public_suffix(names: DataFrame, rules: DataFrame, col: str = "domain") -> DataFrame:
+    """Add the ``suffix`` and the ``registrable`` part of the name in ``col`` to every row.
 
-    Every label-aligned tail of a name is probed against the rules: an exact rule matches the tail,
-    a wildcard matches the tail's parent, an exception matches the tail. A matching exception wins
-    and yields its rule without the leftmost label; otherwise the longest match wins; no match gives
-    a null suffix. registrable is the suffix with the one label before it, null when that label is
-    missing or empty. The rules table has a fixed size, so it is broadcast and the probe is a
-    map-side hash join; the only shuffle is the grouping by name, with partial aggregation.
+    An exact rule matches a label-aligned tail of the name, a wildcard a tail with any one label before its own, an
+    exception its own tail. The longest matching exception wins and gives its rule without the first label; else the
+    longest match wins; no match gives a null suffix. registrable is the suffix with the one label before it, null
+    when that label is missing or empty.
+
+    Tails are looked up from the right and only as deep as the deepest rule, so a name's length doesn't matter. The rule
+    file has a fixed size: each depth is a map-side join with its broadcast rules, and no row is shuffled.
     """
-    labels = F.split(F.col(col), r"\.", -1)
-    n = F.size(labels)
-    probes = F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.struct(
-            F.array_join(F.slice(labels, i, n - i + 1), ".").alias("tail"),
-            F.when(i < n, F.array_join(F.slice(labels, i + 1, n - i), ".")).alias("parent"),
-        ),
-    )
-    exploded = (
-        names.select(F.col(col).alias("_name"), F.explode(probes).alias("t"))
-        .select(
-            "_name",
-            F.explode(
-                F.array(
-                    F.struct(F.col("t.tail").alias("probe"), F.lit(False).alias("via_parent"), F.col("t.tail").alias("tail")),
-                    F.struct(F.col("t.parent").alias("probe"), F.lit(True).alias("via_parent"), F.col("t.tail").alias("tail")),
-                )
-            ).alias("p"),
-        )
-        .select("_name", "p.*")
-    )
-    r = F.broadcast(rules.select(F.col("suffix").alias("probe"), "kind", "depth"))
-    probed = exploded.join(r, "probe", "left")
-    kind = F.col("kind")
-    hit = F.coalesce(
-        (F.col("via_parent") & (kind == "wildcard")) | (~F.col("via_parent") & (kind != "wildcard")),
-        F.lit(False),
-    )
-    candidate = F.when(
-        hit,
-        F.struct(
-            (kind == "exception").alias("is_exception"),
-            F.when(kind == "exception", F.col("depth") - 1)
-            .when(kind == "wildcard", F.col("depth") + 1)
-            .otherwise(F.col("depth"))
-            .alias("depth"),
-            F.when(kind == "exception", F.regexp_replace("tail", r"^[^.]*\.", ""))
-            .otherwise(F.col("tail"))
-            .alias("suffix"),
-        ),
-    )
-    best = probed.groupBy("_name").agg(F.max(candidate).alias("best"))
-    labels2 = F.split(F.col("_name"), r"\.", -1)
-    suffix = F.col("best.suffix")
-    k = F.col("best.depth")
-    before = F.when(F.size(labels2) > k, F.get(labels2, F.size(labels2) - k - 1))
-    registrable = F.when(suffix.isNotNull() & (F.length(before) > 0), F.concat_ws(".", before, suffix))
-    return best.select(F.col("_name").alias(col), suffix.alias("suffix"), registrable.alias("registrable"))
+    by_kind = [F.bool_or(F.col("kind") == k).alias(f"_{k}") for k in ("exact", "wildcard", "exception")]
+    flags = rules.groupBy(F.col("suffix").alias("_tail")).agg(F.struct(*by_kind).alias("_rule"))
+    deepest = rules.agg(F.max("depth")).first()[0] or 0
+    name, out = F.col(col), names.withColumn("_t0", F.lit(""))
+    for i in range(1, deepest + 3):
+        more = F.col("_t1") != name if i == 2 else F.coalesce(F.col(f"_t{i - 1}") != name, F.lit(False))
+        tail = F.substring_index(name, ".", -i)
+        out = out.withColumn(f"_t{i}", tail if i == 1 else F.when(more, tail))
+        if i <= deepest:
+            own = flags.withColumnsRenamed({"_tail": f"_t{i}", "_rule": f"_r{i}"})
+            out = out.join(F.broadcast(own), f"_t{i}", "left")
+
+    def found(i: int, kind: str) -> Column:
+        return F.col(f"_r{i}._{kind}") if 0 < i <= deepest else F.lit(False)
+
+    def result(i: int) -> Column:
+        """The suffix of i labels with its registrable part."""
+        before = F.col(f"_t{i + 1}")
+        return F.struct(F.col(f"_t{i}").alias("suffix"), F.when(~before.startswith("."), before).alias("registrable"))
+
+    depths = range(deepest + 1, 0, -1)
+    best = F.coalesce(
+        *[F.when(found(i, "exception"), result(i - 1)) for i in depths if i > 1],
+        *[F.when(F.col(f"_t{i}").isNotNull() & (found(i, "exact") | F.coalesce(found(i - 1, "wildcard"), F.lit(False))), result(i))
+          for i in depths], F.lit(None).cast("struct<suffix:string,registrable:string>"))
+    return out.withColumn("_best", best).select(*[F.col(f"`{c}`") for c in names.columns], "_best.suffix", "_best.registrable")

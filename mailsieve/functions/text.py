@@ -15,17 +15,26 @@ from mailsieve.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-# Characters Python's str.strip() treats as white space; the published tools trim with it.
-WS_CLASS = (
-    r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
+#: White space at the ends of a line, Unicode's own included.
+WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+JSON_END = "-- end of the text --"
 LINE_BREAK = r"\r\n|\r|\n"
 
 
 def strip_ws(col: Column) -> Column:
     """Trim white space (tabs, carriage returns and Unicode spaces included) from both ends."""
-    return F.regexp_replace(col, rf"^{WS_CLASS}+|{WS_CLASS}+\z", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
+
+
+def whole_json(text: Column) -> Column:
+    """A JSON text as a variant, null unless all of it is one value.
+
+    The parser stops at the end of the first value. So the text is read as the first item of an array, and has to lead
+    to that array's second item.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{JSON_END}"]')))
+    reached = F.try_variant_get(items, "$[1]", "string") == JSON_END
+    return F.when(reached, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def split_lines(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsieve.functions.domains import hostname_ok
-from mailsieve.functions.text import split_lines, strip_ws, decode_text
+from mailsieve.functions.text import decode_text, split_lines, strip_ws, whole_json
 from mailsieve.sources.fetches import FETCH_KEY
 
 SERVICE_TYPES = ("free", "paid", "forwarding")
@@ -60,7 +60,7 @@ def _element_errors(specs: DataFrame, field: str, arr_col: str) -> DataFrame:
 
 def audit_services(services_raw: DataFrame) -> DataFrame:
     """(service, field, pos, value, error) for shape, hostname, duplicate and enum violations."""
-    v = F.try_parse_json(F.col("spec"))
+    v = whole_json(F.col("spec"))
     s = services_raw.select("service_pos", "service", "spec", v.alias("v"))
     s = s.withColumn("kind", F.schema_of_variant("v"))
     hosts = F.try_variant_get(F.col("v"), "$.hosts", "variant")
@@ -154,7 +154,7 @@ def upsert_services(services_raw: DataFrame, edits: DataFrame) -> DataFrame:
     the last accepted edit that sets them. Hosts are pre-aggregated per (service, host) before the
     per-service sets are formed, so a service edited many times costs one row per distinct host.
     """
-    v = F.try_parse_json(F.col("spec"))
+    v = whole_json(F.col("spec"))
     base = services_raw.select("service", v.alias("v")).where(
         F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
     )

@@ -2,8 +2,8 @@
 
 Each returns one row per usable fetch of its format:
 ``run_id, source_id, fetch_seq, parsed, candidates`` (plus catalog facts in ``extract_all``).
-Everything runs as JVM expressions over the body; only HTML entity decoding takes an Arrow UDF, and
-only for the html feeds that ask for it.
+Everything runs as JVM expressions over the body, but for two Arrow UDFs: one decodes HTML entities for
+the html feeds that ask for it, one reads JSON bodies that are too long for the JVM's parser.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsieve.functions.long_json import long_json_names
 from mailsieve.functions.text import (
     byte_literal_text,
     split_lines,
     strip_ws,
     unescape_array,
+    whole_json,
 )
 from mailsieve.sources.fetches import FETCH_KEY
 
@@ -31,8 +33,8 @@ FALLBACK_TOKEN = r"""(?i)["'\s>]([a-z0-9.-]{1,63}\.[a-z-]{2,63})["'\s<]"""
 EMAIL_TAIL = r"(?s)^.+?([a-z0-9.-]{1,128})\z"
 
 
-#: The largest JSON text that fits into a variant value.
-MAX_JSON_BYTES = 128 * 1024 * 1024 - 1
+#: A variant holds at most 128 MB and can take several times the bytes of its JSON text. Shorter bodies fit for sure.
+MAX_JSON_BYTES = 16 * 1024 * 1024
 
 
 def _text(fetches: DataFrame) -> Column:
@@ -89,18 +91,20 @@ def extract_json(fetches: DataFrame, carry: bool = False) -> DataFrame:
 
     A leading byte-order mark is dropped; invalid JSON (a repeated key included), a non-array or an
     empty array is unparsed. String elements that are not empty are the candidates. A body beyond the
-    limit of a variant value stops the job, since it can't be told from invalid JSON.
+    limit of a variant value is read element by element in Python.
     """
-    text = F.regexp_replace(_text(fetches), "^\\x{FEFF}", "")
-    too_long = F.raise_error(F.concat(F.lit("a JSON body is too long to parse; land it in shards: "), "source_id"))
-    v = F.when(F.length("body") > MAX_JSON_BYTES, too_long.cast("variant")).otherwise(F.try_parse_json(text))
+    rows = _usable(fetches, "json").withColumn("_text", F.regexp_replace(_text(fetches), "^\\x{FEFF}", ""))
+    is_long = F.length("body") > MAX_JSON_BYTES
+    rows = rows.withColumn("_long", long_json_names(F.when(is_long, F.col("_text"))))
+    v = whole_json(F.when(~is_long, F.col("_text")))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     domains = F.try_variant_get(v, "$.domains", "variant")
     email = F.try_variant_get(v, "$.email", "variant")
     email_is_string = F.coalesce(F.schema_of_variant(email) == "STRING", F.lit(False))
-    tail = F.regexp_extract(F.try_variant_get(v, "$.email", "string"), EMAIL_TAIL, 1)
     use_domains = is_object & domains.isNotNull()
-    use_email = is_object & ~use_domains & email_is_string & (F.length(tail) > 0)
+    address = F.when(is_object & ~use_domains & email_is_string, F.try_variant_get(v, "$.email", "string"))
+    tail = F.regexp_extract(F.coalesce(address, "_long.email"), EMAIL_TAIL, 1)
+    use_email = F.coalesce(F.length(tail) > 0, F.lit(False))
     value = F.when(use_domains, domains).otherwise(v)
     arr = F.try_variant_get(value, "$", "array<variant>")
     strings = F.transform(
@@ -108,13 +112,13 @@ def extract_json(fetches: DataFrame, carry: bool = False) -> DataFrame:
         lambda x: F.variant_get(x, "$", "string"),
     )
     from_array = F.filter(strings, lambda x: F.length(x) > 0)
-    parsed = use_email | (arr.isNotNull() & (F.size(arr) > 0))
+    parsed = use_email | (arr.isNotNull() & (F.size(arr) > 0)) | F.col("_long.names").isNotNull()
     cands = (
         F.when(use_email, F.array(tail))
-        .when(parsed, from_array)
+        .when(parsed, F.coalesce("_long.names", from_array))
         .otherwise(F.array().cast("array<string>"))
     )
-    return _out(_usable(fetches, "json"), parsed, cands, carry)
+    return _out(rows, parsed, cands, carry)
 
 
 def _html(rows: DataFrame, carry: bool) -> DataFrame:

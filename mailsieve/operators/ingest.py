@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsieve.functions.domains import domain_sha1, domain_syntax_ok, normalize_domain
-from mailsieve.functions.suffix import public_suffix
+from mailsieve.functions.suffix import with_public_suffix
 from mailsieve.operators.extract import CARRIED, extract_all, extract_hashes, fallback_candidates
 from mailsieve.sources.fetches import FETCH_KEY
 
@@ -16,17 +16,11 @@ ENTRY_COLUMNS = [*FETCH_KEY, "role", "domain", "mentions"]
 def validate_candidates(raws: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per distinct raw candidate: raw, domain, syntax_ok, suffix, registrable, is_valid."""
     distinct_raw = raws.select("raw").where(F.col("raw").isNotNull()).distinct()
-    normalized = distinct_raw.select(
-        "raw", normalize_domain(F.col("raw")).alias("domain")
-    ).withColumn("syntax_ok", domain_syntax_ok(F.col("domain")))
-    suffixes = public_suffix(normalized.where("syntax_ok").select("domain"), rules)
-    return (
-        normalized.join(suffixes, "domain", "left")
-        .withColumn("suffix", F.when(F.col("syntax_ok"), F.col("suffix")))
-        .withColumn("registrable", F.when(F.col("syntax_ok"), F.col("registrable")))
-        .withColumn("is_valid", F.col("syntax_ok") & F.col("registrable").isNotNull())
-        .select("raw", "domain", "syntax_ok", "suffix", "registrable", "is_valid")
-    )
+    normalized = distinct_raw.withColumn("domain", normalize_domain(F.col("raw"))).withColumn(
+        "syntax_ok", domain_syntax_ok(F.col("domain")))
+    known = with_public_suffix(normalized.withColumn("_name", F.when(F.col("syntax_ok"), F.col("domain"))), rules, "_name")
+    return known.drop("_name").withColumn("is_valid", F.col("registrable").isNotNull()).select(
+        "raw", "domain", "syntax_ok", "suffix", "registrable", "is_valid")
 
 
 def _mentions(extracted: DataFrame) -> DataFrame:
@@ -41,12 +35,7 @@ def _mentions(extracted: DataFrame) -> DataFrame:
 
 
 def _valid_only(mentions: DataFrame, rules: DataFrame) -> DataFrame:
-    valid = (
-        public_suffix(mentions.select("domain").distinct(), rules)
-        .where(F.col("registrable").isNotNull())
-        .select("domain")
-    )
-    return mentions.join(valid, "domain", "left_semi").select(*ENTRY_COLUMNS)
+    return with_public_suffix(mentions, rules).where(F.col("registrable").isNotNull()).select(*ENTRY_COLUMNS)
 
 
 def fallback_fetches(extracted: DataFrame, primary_entries: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from mailsieve.functions.domains import domain_sha1
 
 LIST_COLUMNS = ["run_id", "kind", "value"]
-MODES = ("normal", "strict", "dedicated_strict")
 
 
 def merge_domains(counted_entries: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from mailsieve.operators.extract import (
     extract_json as _x_json,
     extract_lists as _x_lists,
 )
-from mailsieve.functions.suffix import public_suffix
 from mailsieve.plans import outputs
 from mailsieve.plans.build import Build
 from mailsieve.plans.build import shared_build as _b
@@ -84,9 +83,7 @@ def validate_candidates(spark, folder):
 
 
 def match_public_suffix(spark, folder):
-    b = _b(spark, folder)
-    v = b.validated().where("syntax_ok").select("domain").distinct()
-    return public_suffix(v, b.rules)
+    return _b(spark, folder).validated().where("syntax_ok").select("domain", "suffix", "registrable").distinct()
 
 
 def hash_domains(spark, folder):

@@ -4,19 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "feeds",
-    "payloads",
-    "suffix_list",
-    "dns_records",
-    "services_raw",
-    "service_edits",
-    "fp_reports",
-    "signups",
-    "published",
-)
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

@@ -1,90 +1,96 @@
 """Extractors, the fallback search and validation, on small literal payloads."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import feed, fetches
-from mailsieve.functions.suffix import public_suffix, suffix_rules
+from mailsieve.functions.suffix import suffix_rules, with_public_suffix
 from mailsieve.operators import extract as x
 from mailsieve.operators import ingest as ing
 from mailsieve.session import materialize
 
-OPTION = r"(?i)<option[^>]*>\s*@?([a-z0-9.&#;-]+)\s*(?:\(PW\))?\s*</option>"
-
-
 def _cands(df):
     return {(r.source_id, r.fetch_seq): (r.parsed, list(r.candidates)) for r in df.collect()}
 
 
 def test_list_lines(spark):
-    f = fetches(spark, [feed("l")], [("l", 0, b"# Comment\r\nexample.com\n\n  test.org # x \r#c\n")])
-    assert _cands(x.extract_lists(f)) == {("l", 0): (True, ["example.com", "test.org # x"])}
-
-
-def test_json_forms(spark):
-    bodies = [
-        ("j", 0, b'["example.com", "test.org"]'),
-        ("j", 1, b'{"domains": ["example.com", "test.org"]}'),
-        ("j", 2, b'\xef\xbb\xbf["example.com", "test.org"]'),
-        ("j", 3, b'{"email": "user@example.com"}'),
-        ("j", 4, b'{"email": "invalid_email"}'),
-        ("j", 5, b"{}"),
-        ("j", 6, b"not valid json"),
-        ("j", 7, b'{"key": "value"}'),
-        ("j", 8, b'["example.com", 123, null, "test.org", ""]'),
-        ("j", 9, b'{"a": 1, "a": 2}'),
-        ("j", 10, b'[{"name": "a.com"}]'),
-        ("j", 11, b'{"email": "u@Example.com"}'),
-    ]
-    got = _cands(x.extract_json(fetches(spark, [feed("j", "json")], bodies)))
-    both = (True, ["example.com", "test.org"])
-    assert got[("j", 0)] == got[("j", 1)] == got[("j", 2)] == got[("j", 8)] == both
-    assert got[("j", 3)] == (True, ["example.com"])
-    assert got[("j", 4)] == (True, ["email"])
-    assert got[("j", 11)] == (True, ["xample.com"])
-    for seq in (5, 6, 7, 9):
-        assert got[("j", seq)][0] is False
-    assert got[("j", 10)] == (True, [])
+    body = b"#top\n\tquick-inbox.com \r\r\n   \n#one.com\ntwo.org  # old\x0b\n@three.net;"
+    f = fetches(spark, [feed("l")], [("l", 7, body), ("l", 8, b"\n")])
+    assert _cands(x.extract_lists(f)) == {("l", 7): (True, ["quick-inbox.com", "two.org  # old", "@three.net;"]), ("l", 8): (True, [])}
+
+
+JSON_BODIES = {
+    # made-up bodies and what they give; None is unparsed
+    b'["a1.com","a1.com",["b.com"],{"domains":["c.com"]},true,"d.com"]': ["a1.com", "a1.com", "d.com"],
+    b' {"next": null, "domains": ["in.org", 5, ""], "total": 2} ': ["in.org"],
+    b'{"domains": {"x.com": 1}}': None,
+    b'{"domains": "x.com"}': None,
+    b'{"domains": []}': None,
+    b'{"email": "box.7@mailbag.net", "expires": 60}': ["mailbag.net"],
+    b'{"email": "a@Upper.Case"}': ["ase"],
+    b'{"email": "z"}': None,
+    b'{"email": 12}': None,
+    '\ufeff["\u00fc.com", "tab\\t.com", "\\ud83d\\ude00.com"]'.encode(): ["\u00fc.com", "tab\t.com", "\U0001f600.com"],
+    b'[1.5e3, -2]': [],
+    b'[]': None,
+    b'"just-text.com"': None,
+    b'["cut.com", "of': None,
+    b'["a.com"] ["b.com"]': None,
+    b'["a.com"],["b.com"]': None,
+    b'["a.com"]]': None,
+    b'["a.com",]': None,
+    b'[{"k": 1, "k": 2}, "a.com"]': None,
+    b'{"domains": ["a.com"], "domains": ["b.com"]}': None,
+}
+
+
+@pytest.mark.parametrize("most", [x.MAX_JSON_BYTES, 0])
+def test_json_forms(spark, monkeypatch, most):
+    """Bodies of any size give the same, whether the JVM parses them whole or a task reads them piece by piece."""
+    monkeypatch.setattr(x, "MAX_JSON_BYTES", most)
+    got = _cands(x.extract_json(fetches(spark, [feed("j", "json")], [("j", i, b) for i, b in enumerate(JSON_BODIES)])))
+    for i, (body, names) in enumerate(JSON_BODIES.items()):
+        assert got[("j", i)] == (names is not None, names or []), body
 
 
 def test_html_options_and_rules(spark):
     feeds = [
         feed("o", "html"),
-        feed("r", "html", patterns=[r'<div class="d">(.*?)</div>', r"([a-z0-9.-]+\.[a-z]{2,})"]),
-        feed("e", "html", patterns=[OPTION], unescape=True),
+        feed("r", "html", patterns=[r"(?s)<ul>(.*?)</ul>", r"<li>([^<]+)"]),
+        feed("e", "html", patterns=[r"data-host='([^']*)'"], unescape=True),
+        feed("k", "html", patterns=[r"data-host='([^']*)'"]),
     ]
     bodies = [
-        ("o", 0, b"<option>@example.com (PW)</option><option>test&#46;com</option><option> x.com</option>"),
-        ("r", 0, b'<div class="d">example.com</div><div class="d">b.org c.net</div>'),
-        ("e", 0, b"<option value=1>a&#46;com</option>"),
+        ("o", 0, b"<OPTION selected>@fast-post.com\n(PW)</option><option>drop&#x2e;org</option><option> pad.com</option><option>a b</option>"),
+        ("r", 0, b"<li>menu<ul>\n<li>one.com<li>two.com</ul><li>foot<ul><li>three.com</ul>"),
+        ("e", 0, b"<i data-host='r&amp;d.com'>"), ("k", 0, b"<i data-host='r&amp;d.com'>"),
     ]
     f = fetches(spark, feeds, bodies)
-    assert _cands(x.extract_html_options(f)) == {("o", 0): (True, ["example.com", "test.com"])}
-    rules = _cands(x.extract_html_rules(f))
-    assert rules[("r", 0)] == (True, ["example.com", "b.org", "c.net"])
-    assert rules[("e", 0)] == (True, ["a.com"])
+    assert _cands(x.extract_html_options(f)) == {("o", 0): (True, ["fast-post.com", "drop.org"])}
+    assert _cands(x.extract_html_rules(f)) == {
+        ("r", 0): (True, ["one.com", "two.com\n", "three.com"]), ("e", 0): (True, ["r&d.com"]), ("k", 0): (True, ["r&amp;d.com"])}
 
 
 def test_hashes_frames_addresses(spark):
-    feeds = [feed("h", "sha1"), feed("f", "frames"), feed("g", "frames"), feed("a", "addresses")]
+    feeds = [feed("h", "sha1"), feed("f", "frames"), feed("a", "addresses")]
     bodies = [
-        ("h", 0, b"A" * 40 + b"\n" + b"g" * 40 + b"\n\n" + b"b" * 40 + b" tail"),
-        ("f", 0, b"Header info\nDdomain1.com,domain2.com\nFooter info\nDother.com"),
-        ("g", 0, b"XDexample.com"),
+        ("h", 0, b"0123456789ABCDEF" * 2 + b"01234567 seen\n " + b"c" * 40 + b"\r" + b"d" * 39 + b"\n" + b"e" * 41),
+        ("f", 0, b"O1\r\nDleft.com,,right.com \nDlater.com"), ("f", 1, b" Dnot.com\nd.com"), ("f", 2, b"D"),
         # Made-up addresses for the test.
-        ("a", 0, b"user1@domain1.com\r\nuser2@domain2.com\nnobody\nu@v@w.com"),
+        ("a", 0, b"x y@first.com z\nplain.com\r@second.com\nq@@third.com"),
     ]
     f = fetches(spark, feeds, bodies)
-    assert _cands(x.extract_hashes(f)) == {("h", 0): (True, ["a" * 40, "b" * 40 + " tail"])}
-    assert _cands(x.extract_frames(f)) == {("f", 0): (True, ["domain1.com", "domain2.com"]), ("g", 0): (True, [])}
-    assert _cands(x.extract_address_domains(f)) == {("a", 0): (True, ["domain1.com", "domain2.com", "v@w.com"])}
+    assert _cands(x.extract_hashes(f)) == {("h", 0): (True, ["0123456789abcdef" * 2 + "01234567 seen", "e" * 41])}
+    assert _cands(x.extract_frames(f)) == {("f", 0): (True, ["left.com", "", "right.com "]), ("f", 1): (True, []), ("f", 2): (True, [""])}
+    assert _cands(x.extract_address_domains(f)) == {("a", 0): (True, ["first.com z", "second.com", "@third.com"])}
 
 
 def test_fallback_search(spark):
     feeds = [feed("p", "html", patterns=[r"<li>(x)</li>"]), feed("l")]
-    bodies = [("p", 0, b'<p>"example.com" or "test.org"</p>'), ("l", 0, b"x a.com b.com y\n")]
+    bodies = [("p", 0, b"<b>'mail-1.com'</b>\n>odd.net<'x.c'"), ("l", 0, b"x a.com b.com y\n")]
     f = fetches(spark, feeds, bodies).withColumn("polled", F.lit(False))
     got = {r.source_id: list(r.candidates) for r in x.fallback_candidates(f).collect()}
-    assert got == {"p": ["example.com", "test.org"], "l": ["a.com"]}
+    assert got == {"p": ["mail-1.com", "odd.net"], "l": ["a.com"]}
 
 
 def _rules(spark):
@@ -95,9 +101,9 @@ def _rules(spark):
 
 
 def test_public_suffix(spark):
-    names = ["a.co.uk", "a.b.ck", "www.ck", "co.uk", "b.ck", "a.invalid", "x.pages.example", "a..com"]
+    names = ["a.co.uk", "a.b.ck", "www.ck", "co.uk", "b.ck", "a.invalid", "x.pages.example", "a..com", ".com", "x.y.www.ck", "ck", "", None, "a." * 200_000 + "co.uk"]
     df = spark.createDataFrame([(n,) for n in names], "domain string")
-    got = {r.domain: (r.suffix, r.registrable) for r in public_suffix(df, _rules(spark)).collect()}
+    got = {r.domain: (r.suffix, r.registrable) for r in with_public_suffix(df, _rules(spark)).collect()}
     assert got["a.co.uk"] == ("co.uk", "a.co.uk")
     assert got["a.b.ck"] == ("b.ck", "a.b.ck")
     assert got["www.ck"] == ("ck", "www.ck")
@@ -105,7 +111,9 @@ def test_public_suffix(spark):
     assert got["b.ck"] == ("b.ck", None)
     assert got["a.invalid"] == (None, None)
     assert got["x.pages.example"] == (None, None)
-    assert got["a..com"] == ("com", None)
+    assert got["a..com"] == got[".com"] == ("com", None)
+    assert got["x.y.www.ck"] == ("ck", "www.ck") and got["ck"] == got[""] == got[None] == (None, None)
+    assert got["a." * 200_000 + "co.uk"] == ("co.uk", "a.co.uk")
 
 
 def test_ingest_uses_fallback_only_without_valid_names(spark):

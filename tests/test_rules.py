@@ -1,7 +1,11 @@
 """Domain, address and IPv4 rules as column expressions."""
 
+import random
+import time
+
 from pyspark.sql import functions as F
 
+from mailsieve.functions import domains
 from mailsieve.functions.domains import (
     address_parts,
     domain_sha1,
@@ -10,6 +14,7 @@ from mailsieve.functions.domains import (
     ipv4_public,
     normalize_domain,
 )
+from mailsieve.functions.text import strip_ws
 
 
 def _col(spark, values, fn):
@@ -37,6 +42,24 @@ def test_hostname_rule(spark):
     assert _col(spark, ["mail.htl22.at", "-a.com", "a.b.com", "A1.Example.COM"], hostname_ok) == [True, False, False, True]
 
 
+def test_long_names_are_judged_like_short_ones(spark, monkeypatch):
+    rng = random.Random(6)
+    names = ["a" + "".join("." + rng.choice(["", "b", "cd", "e" * rng.randint(55, 64)]) for _ in range(rng.randint(1, 6))) for _ in range(2000)]
+    by_pattern = _col(spark, names, domain_syntax_ok)
+    monkeypatch.setattr(domains, "_SHORT", 0)
+    assert _col(spark, names, domain_syntax_ok) == by_pattern and 0 < sum(by_pattern) < 2000
+
+
+def test_no_line_is_too_long(spark):
+    # lines made up to be as bad as possible: very many labels and blanks
+    many, blanks = "a" + ".bcd" * 300_000, "x" + " " * 1_000_000 + "y"
+    began = time.monotonic()
+    assert _col(spark, [many, many + "1", blanks], hostname_ok) == [True, True, False]
+    assert _col(spark, [many, many + ".", blanks], domain_syntax_ok) == [True, True, False]
+    assert _col(spark, [f"\t{blanks}\u3000", None], lambda c: F.length(strip_ws(c))) == [1_000_002, None]
+    assert time.monotonic() - began < 30
+
+
 def test_sha1_of_names(spark):
     assert _col(spark, ["example.com", "a..b.com", "a" * 64 + ".com"], domain_sha1) == [
         "0caaf24ab1a0c33440c06afe99df986365b0781f",

@@ -93,18 +93,22 @@ def _unescape_html_array(values: pd.Series) -> pd.Series:
     )
 
 
-def byte_literal_text(body: Column) -> Column:
-    """The body written as a quoted byte literal, as far as token matching can tell.
+def escaped_bytes(body: Column, in_double: Column) -> Column:
+    """Bytes as they are written inside a quoted byte literal, as far as token matching can tell.
 
-    Printable ASCII stays; every other byte becomes an escape starting with a backslash, and the
-    text is wrapped in single quotes, or double quotes when it holds a single quote and no double
-    quote. Inside single quotes a single quote is escaped. Escapes are reduced to their backslash:
-    neither the backslash nor the escape's letters can border a match, so the matches are the same.
+    Printable ASCII stays; every other byte becomes an escape starting with a backslash. A single quote is escaped
+    unless the literal is in double quotes. Escapes are reduced to their backslash: neither the backslash nor the
+    escape's letters can border a match, so the matches are the same.
     """
-    raw = F.decode(body, "ISO-8859-1")
-    doubled = F.regexp_replace(raw, r"\\", r"\\\\")
+    doubled = F.regexp_replace(F.decode(body, "ISO-8859-1"), r"\\", r"\\\\")
     printable = F.regexp_replace(doubled, r"[^\x{20}-\x{7E}]", r"\\")
-    use_double = (F.instr(raw, "'") > 0) & (F.instr(raw, '"') == 0)
-    return F.when(use_double, F.concat(F.lit('"'), printable, F.lit('"'))).otherwise(
-        F.concat(F.lit("'"), F.regexp_replace(printable, "'", r"\\'"), F.lit("'"))
-    )
+    return F.when(in_double, printable).otherwise(F.regexp_replace(printable, "'", r"\\'"))
+
+
+def byte_literal_text(body: Column) -> Column:
+    """The body written as a quoted byte literal: in double quotes when it holds a single quote and no double quote,
+    else in single quotes."""
+    raw = F.decode(body, "ISO-8859-1")
+    in_double = (F.instr(raw, "'") > 0) & (F.instr(raw, '"') == 0)
+    quote = F.when(in_double, F.lit('"')).otherwise(F.lit("'"))
+    return F.concat(quote, escaped_bytes(body, in_double), quote)

@@ -56,11 +56,14 @@ def _out(df: DataFrame, parsed: Column, candidates: Column, carry: bool) -> Data
     return df.select(*cols)
 
 
+def line_candidates(text: Column) -> Column:
+    """The trimmed lines of a list, without blank ones and '#' comments; text after a name stays."""
+    return F.filter(F.transform(split_lines(text), strip_ws), lambda x: (F.length(x) > 0) & ~x.startswith("#"))
+
+
 def extract_lists(fetches: DataFrame, carry: bool = False) -> DataFrame:
-    """Trimmed lines in body order, without blanks and '#' comment lines; text after a name stays."""
-    lines = F.transform(_lines(), strip_ws)
-    cands = F.filter(lines, lambda x: (F.length(x) > 0) & ~x.startswith("#"))
-    return _out(_usable(fetches, "list"), F.lit(True), cands, carry)
+    """The names of list bodies, in body order."""
+    return _out(_usable(fetches, "list"), F.lit(True), line_candidates(_text(fetches)), carry)
 
 
 def extract_hashes(fetches: DataFrame, carry: bool = False) -> DataFrame:

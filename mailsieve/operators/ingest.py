@@ -34,8 +34,12 @@ def _mentions(extracted: DataFrame) -> DataFrame:
     )
 
 
-def _valid_only(mentions: DataFrame, rules: DataFrame) -> DataFrame:
-    return with_public_suffix(mentions, rules).where(F.col("registrable").isNotNull()).select(*ENTRY_COLUMNS)
+def valid_entries(extracted: DataFrame, rules: DataFrame) -> DataFrame:
+    """The valid names among the candidates of each fetch, with their mention counts.
+
+    A fetch may be spread over several rows.
+    """
+    return with_public_suffix(_mentions(extracted), rules).where(F.col("registrable").isNotNull()).select(*ENTRY_COLUMNS)
 
 
 def fallback_fetches(extracted: DataFrame, primary_entries: DataFrame) -> DataFrame:
@@ -56,11 +60,11 @@ def ingest(fetches: DataFrame, rules: DataFrame, keep=None) -> dict[str, DataFra
     extracted = keep(extract_all(fetches))
     # The primary entries decide which fetches need the fallback search, so they are written once
     # and read by both the decision and the result.
-    primary = keep(_valid_only(_mentions(extracted), rules))
+    primary = keep(valid_entries(extracted, rules))
     need = fallback_fetches(extracted, primary)
     bodies = fetches.join(need, FETCH_KEY, "left_semi")
     fallback = keep(fallback_candidates(bodies.select(*FETCH_KEY, *CARRIED, "body")))
-    secondary = _valid_only(_mentions(fallback), rules)
+    secondary = valid_entries(fallback, rules)
     return {
         "extracted": extracted,
         "fallback": fallback,

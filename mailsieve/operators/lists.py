@@ -167,18 +167,6 @@ def run_history_facts(merged: DataFrame, smap: DataFrame) -> DataFrame:
     return b.unionByName(smap.select(*HISTORY_COLUMNS)).distinct()
 
 
-def upsert_history(history: DataFrame | None, facts: DataFrame) -> DataFrame:
-    """Replace the facts of every run present in ``facts``; other runs keep their rows.
-
-    Applying the same run twice, or runs in any order, gives the same table.
-    """
-    if history is None:
-        return facts.select(*HISTORY_COLUMNS).distinct()
-    runs = facts.select("run_id").distinct()
-    kept = history.join(runs, "run_id", "left_anti").select(*HISTORY_COLUMNS)
-    return kept.unionByName(facts.select(*HISTORY_COLUMNS)).distinct()
-
-
 def ever_listed_from_history(history: DataFrame) -> DataFrame:
     """(domain, first_run, last_run, n_runs, n_feeds) from the history facts."""
     return history.groupBy("domain").agg(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.text import strip_ws
 from mailsieve.operators.lists import LIST_COLUMNS
+from mailsieve.session import materialize
+from mailsieve.sources.plain_files import json_chunks, text_chunks, with_empty_files, write_files
 
 SNAPSHOT_FILES = {
     "domains.txt": "domain",
@@ -105,8 +107,6 @@ def ranked(items: DataFrame, groups: list[str], order: str) -> DataFrame:
     per group: the items are range-partitioned and sorted, each partition numbers its rows, and the
     per-partition counts (a table of partitions x groups) give every partition its offset.
     """
-    from mailsieve.session import materialize
-
     keys = [*groups, order]
     sorted_items = materialize(
         items.repartitionByRange(*keys)
@@ -236,49 +236,42 @@ def run_files(normal: DataFrame, dedicated: DataFrame, verified: DataFrame, smap
     return text.unionByName(smap_lines)
 
 
-def write_run_files(lines: DataFrame, path: str) -> None:
-    """Write the text files and their JSON twins, in new folders per run and file."""
-    ordered = lines.repartitionByRange("run_id", "file", "line_no").sortWithinPartitions("run_id", "file", "line_no")
-    ordered.select("run_id", "file", "line").write.mode("append").partitionBy("run_id", "file").text(
-        f"{path}/text"
-    )
-    docs = (
-        lines.where(F.col("file") != "domains_source_map.txt")
-        .withColumn("_blk", F.floor((F.col("line_no") - 1) / 10000))
-        .groupBy("run_id", "file", "_blk")
-        .agg(
-            F.regexp_replace(
-                F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"])),
-                r"^\[|\]$",
-                "",
-            ).alias("_frag")
-        )
-        .groupBy("run_id", "file")
-        .agg(
-            F.concat(
-                F.lit("["),
-                F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_blk", "_frag"))), lambda s: s["_frag"]), ","),
-                F.lit("]"),
-            ).alias("json")
-        )
-        .withColumn("file", F.regexp_replace("file", r"\.txt$", ".json"))
-    )
-    docs.write.mode("append").partitionBy("run_id", "file").text(f"{path}/json")
-
-
-def read_run_files(spark: SparkSession, path: str) -> DataFrame:
-    """(run_id, file, line_no, line) of all files that ``write_run_files`` wrote below ``path``.
+def write_run_files(lines: DataFrame, summary: DataFrame, folder: str) -> None:
+    """Write one run's text files, the JSON twins of its lists and its change summary to the new ``folder``.
 
-    A text file may be read in several splits; its lines are numbered by split and place there.
+    The folder appears with all files complete. A list without items has an empty text file and the array [].
+    """
+    spark = lines.sparkSession
+    def named(end: str) -> DataFrame: return spark.createDataFrame([(f"{n}.{end}",) for n in LIST_NAMES], "name string")
+    twins = lines.where(F.col("file") != SOURCE_MAP_FILE)
+    facts = summary.select(F.lit("change_summary.json").alias("name"), F.lit(0).cast("long").alias("nth"),
+                           F.concat(F.to_json(F.struct(*summary.columns)), F.lit("\n")).cast("binary").alias("content"))
+    empty = named("txt").unionByName(spark.createDataFrame([(SOURCE_MAP_FILE,)], "name string"))
+    chunks = with_empty_files(text_chunks(lines, F.col("file")), empty).unionByName(facts).unionByName(
+        json_chunks(twins, F.regexp_replace("file", r"txt\z", "json"), named("json")))
+    write_files(chunks, folder)
+
+
+def read_run_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """(run_id, file, line_no, line) of the files that ``write_run_files`` wrote to each run's folder.
+
+    A text file may be read in several splits; its lines are numbered by split and place there. JSON files hold an item
+    list over several lines, so they are read whole.
     """
-    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
-    text = spark.read.option("lineSep", "\n").text(f"{path}/text").select(
-        F.col("run_id").cast("string"), "file", F.col("value").alias("line"), place.alias("_at"))
-    numbered = ranked(text, ["run_id", "file"], "_at").select("run_id", "file", "line_no", "line")
-    docs = spark.read.option("lineSep", "\n").text(f"{path}/json")
-    items = docs.select(F.col("run_id").cast("string"), "file",
-                        F.posexplode(F.from_json("value", "array<string>")).alias("line_no", "line"))
-    return numbered.unionByName(items.withColumn("line_no", (F.col("line_no") + 1).cast("long")))
+    found = None
+    for run_id, folder in folders.items():
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+        text = spark.read.option("lineSep", "\n").text(f"{folder}/*.txt").select(
+            F.lit(run_id).alias("run_id"), F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"), place.alias("_at"))
+        docs = spark.read.text(f"{folder}/domains*.json", wholetext=True).select(
+            F.lit(run_id).alias("run_id"), F.col("_metadata.file_name").alias("file"),
+            F.posexplode(F.from_json("value", "array<string>")).alias("line_no", "line"))
+        both = text.unionByName(docs, allowMissingColumns=True)
+        found = both if found is None else found.unionByName(both)
+    found = materialize(found)
+    numbered = ranked(found.where("_at IS NOT NULL").drop("line_no"), ["run_id", "file"], "_at").select("run_id", "file", "line_no", "line")
+    items = found.where("_at IS NULL").select("run_id", "file", (F.col("line_no") + 1).cast("long").alias("line_no"), "line")
+    return numbered.unionByName(items)
 
 
 def check_run_files(expected: DataFrame, found: DataFrame) -> DataFrame:
@@ -298,8 +291,8 @@ def check_run_files(expected: DataFrame, found: DataFrame) -> DataFrame:
     return files.join(checked, ["run_id", "file"], "left").fillna(0, ["items", "mismatches"])
 
 
-def read_lists(spark: SparkSession, path: str) -> DataFrame:
-    """(run_id, kind, value) of the normal lists whose text files lie below ``path``."""
-    lines = spark.read.option("lineSep", "\n").text(f"{path}/text").where(F.col("file").isin("domains.txt", "domains_sha1.txt"))
-    kind = F.when(F.col("file") == "domains.txt", F.lit("domain")).otherwise(F.lit("sha1"))
-    return lines.select(F.col("run_id").cast("string"), kind.alias("kind"), "value")
+def read_lists(spark: SparkSession, run_id: str, folder: str) -> DataFrame:
+    """(run_id, kind, value) of the normal lists whose files ``write_run_files`` wrote to the run's ``folder``."""
+    lines = spark.read.option("lineSep", "\n").text([f"{folder}/domains.txt", f"{folder}/domains_sha1.txt"])
+    kind = F.when(F.col("_metadata.file_name") == "domains.txt", F.lit("domain")).otherwise(F.lit("sha1"))
+    return lines.select(F.lit(run_id).alias("run_id"), kind.alias("kind"), "value")

@@ -87,9 +87,10 @@ def publish_run_files(spark: SparkSession, folder: str, out_dir: str | None = No
     """Publish the runs that are due, read their files back and compare them with the lists item by item."""
     out = out_dir or fresh_dir(spark, "published")
     lines = publish_run(spark, folder, out_dir=out)
-    if lines.isEmpty():
+    runs = sorted(r.run_id for r in lines.select("run_id").distinct().collect())
+    if not runs:
         return publish.check_run_files(lines, lines)
-    found = publish.read_run_files(spark, out).join(lines.select("run_id").distinct(), "run_id", "left_semi")
+    found = publish.read_run_files(spark, {r: f"{out}/{r}" for r in runs})
     return publish.check_run_files(lines, found)
 
 
@@ -122,10 +123,11 @@ def daily_release(spark: SparkSession, folder: str, out_dir: str | None = None)
             files = None
             if action == "published":
                 files = f"{root}/files/{run_id}-{uuid.uuid4().hex}"
-                publish.write_run_files(lines.where(F.col("run_id") == run_id), files)
+                counted = spark.createDataFrame([(run_id, *counts)], ", ".join(RELEASE.split(", ")[i] for i in (0, 3, 4, 5, 6)))
+                publish.write_run_files(lines.where(F.col("run_id") == run_id), counted, files)
             row = spark.createDataFrame([(run_id, action, base_run, *counts, files)], RELEASE)
             row.coalesce(1).write.mode("append").parquet(record)
         done = spark.read.schema(RELEASE).parquet(record).first()
         if done.action == "published":
-            base_run, base = run_id, publish.read_lists(spark, done.files)
+            base_run, base = run_id, publish.read_lists(spark, run_id, done.files)
     return spark.read.schema(RELEASE).option("recursiveFileLookup", "true").parquet(f"{root}/records").drop("files")

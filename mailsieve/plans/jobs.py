@@ -24,6 +24,7 @@ from mailsieve.session import configure, fresh_dir, materialize, path_exists
 from mailsieve.sources.catalog import accepted_feeds
 from mailsieve.sources.catalog import feed_catalog_check as _catalog_check
 from mailsieve.sources.fetches import FETCH_KEY, SCAN_COLUMNS
+from mailsieve.sources.plain_files import json_chunks, text_chunks, with_empty_files, write_files
 from mailsieve.sources.tables import read_table, table_path
 from mailsieve.streaming import jobs as streams
 
@@ -97,7 +98,7 @@ def ingest_feeds(spark, folder, out_dir=None):
     """Write the entries of every run, and beside them the fetches that gave none."""
     b = _b(spark, folder)
     root = out_dir or fresh_dir(spark, "ingest")
-    outputs.written(outputs.quarantine(b), f"{root}/quarantine")
+    outputs.written(outputs.quarantine(b), f"{root}/quarantine", b.runs)
     return outputs.written(b.entries.select(*ing.ENTRY_COLUMNS), f"{root}/entries", b.runs)
 
 
@@ -162,32 +163,15 @@ def domain_sources(spark, folder):
     return lists.domain_sources(b.source_map, b.catalog, b.normal)
 
 
-def _merge_runs(b: Build, order: list[str], root: str) -> DataFrame:
-    """Merge runs into the stored history one after another and return its last version.
-
-    An existing history is continued: each run's facts replace that run's rows in a new version of the
-    table, and rows of other runs stay. No version is ever overwritten; a version whose writing was cut
-    short is skipped.
-    """
-    spark, facts = b.spark, materialize(lists.run_history_facts(b.merged, b.source_map))
-    version, history = -1, None
-    while path_exists(spark, f"{root}/v{version + 1:06d}"):
-        version += 1
-        if path_exists(spark, f"{root}/v{version:06d}/_SUCCESS"):
-            history = spark.read.parquet(f"{root}/v{version:06d}")
-    for run_id in order:
-        version += 1
-        path = f"{root}/v{version:06d}"
-        lists.upsert_history(history, facts.where(F.col("run_id") == run_id)).write.parquet(path)
-        history = spark.read.parquet(path)
-    return facts.limit(0) if history is None else history
+def _history(b: Build, order: list[str], root: str) -> DataFrame:
+    facts = materialize(lists.run_history_facts(b.merged, b.source_map))
+    return lists.ever_listed_from_history(outputs.merge_runs(facts, order, root))
 
 
 def ever_listed(spark, folder, history_dir=None):
     """The history of every name that a block feed has supplied, with the folder's runs merged in order."""
     b = _b(spark, folder)
-    history = _merge_runs(b, b.run_ids, history_dir or fresh_dir(spark, "ever_listed"))
-    return lists.ever_listed_from_history(history)
+    return _history(b, b.run_ids, history_dir or fresh_dir(spark, "ever_listed"))
 
 
 def ever_listed_upsert(spark, folder, order=None, history_dir=None):
@@ -197,8 +181,7 @@ def ever_listed_upsert(spark, folder, order=None, history_dir=None):
     """
     b = _b(spark, folder)
     order = [*reversed(b.run_ids), *b.run_ids] if order is None else order
-    history = _merge_runs(b, order, history_dir or fresh_dir(spark, "ever_listed"))
-    return lists.ever_listed_from_history(history)
+    return _history(b, order, history_dir or fresh_dir(spark, "ever_listed"))
 
 
 def feed_exclusive_contribution(spark, folder):
@@ -258,8 +241,8 @@ def build_mx_verified_list(spark, folder, out_dir=None):
     root = out_dir or fresh_dir(spark, "mx_verified")
     b = _b(spark, folder)
     found = outputs.written(_verified(b), f"{root}/verdicts", b.runs)
-    outputs.written(found.where("has_mx").select("run_id", "domain"), f"{root}/verified")
-    outputs.written(found.where(~F.col("has_mx")).select("run_id", "domain"), f"{root}/no_mx")
+    outputs.written(found.where("has_mx").select("run_id", "domain"), f"{root}/verified", b.runs)
+    outputs.written(found.where(~F.col("has_mx")).select("run_id", "domain"), f"{root}/no_mx", b.runs)
     return found
 
 
@@ -323,41 +306,56 @@ def _list_groups(b: Build) -> DataFrame:
     return b.runs.crossJoin(kinds)
 
 
-def publish_text(spark, folder):
+def publish_text(spark, folder, out_dir=None):
+    """Write each run's lists to one text file each, ``<run>/<list>.txt`` below a new folder, and return their lines."""
     b = _b(spark, folder)
-    return publish.publish_text(_publish_items(b))
+    lines = materialize(publish.publish_text(_publish_items(b)))
+    chunks = text_chunks(lines, F.concat_ws("/", "run_id", F.concat("list", F.lit(".txt"))))
+    names = _list_groups(b).select(F.concat_ws("/", "run_id", F.concat("list", F.lit(".txt"))).alias("name"))
+    write_files(with_empty_files(chunks, names), f"{out_dir or fresh_dir(spark, 'text')}/lists")
+    return lines
 
 
-def publish_json(spark, folder):
+def publish_json(spark, folder, out_dir=None):
+    """Write each run's lists to one JSON file each, ``<run>/<list>.json`` below a new folder, and return the documents."""
     b = _b(spark, folder)
-    return publish.publish_json(_publish_items(b), _list_groups(b))
+    items, groups = materialize(_publish_items(b)), _list_groups(b)
+    name = F.concat_ws("/", "run_id", F.concat("list", F.lit(".json")))
+    chunks = json_chunks(publish.publish_text(items), name, groups.select(name.alias("name")))
+    write_files(chunks, f"{out_dir or fresh_dir(spark, 'json')}/lists")
+    return publish.publish_json(items, groups)
 
 
-def publish_source_map(spark, folder):
-    return publish.source_map_lines(_b(spark, folder).source_map)
+def publish_source_map(spark, folder, out_dir=None):
+    """Write each run's source map to one file, ``<run>/domains_source_map.txt`` below a new folder, and return its lines."""
+    b = _b(spark, folder)
+    lines = materialize(publish.source_map_lines(b.source_map))
+    name = F.concat("run_id", F.lit("/domains_source_map.txt"))
+    chunks = with_empty_files(text_chunks(lines, name), b.runs.select(name.alias("name")))
+    write_files(chunks, f"{out_dir or fresh_dir(spark, 'source-map')}/lists")
+    return lines
 
 
 def publish_run(spark, folder, force=False, out_dir=None):
     """Publish the runs that changed (or all, when forced) and whose policy feeds were sound.
 
-    Each published run gets new folders below ``out_dir`` with its text files, their JSON twins and its
-    change summary. Runs that have been published there before are left as they are. Returns the text
-    lines written.
+    Each published run gets a new folder ``<out_dir>/<run_id>`` with its text files, their JSON twins and its change
+    summary. The folder appears once all of them are complete, and is left as it is from then on. Returns the text lines
+    written.
     """
     b = _b(spark, folder)
     out = out_dir or fresh_dir(spark, "published")
-    summary = _summary(b)
+    summary = materialize(_summary(b))
     gate = summary.join(b.health_by_run, "run_id").where(
         (F.col("changed") | F.lit(bool(force))) & F.col("policy_ok")
     ).select("run_id")
-    due = [r.run_id for r in gate.collect() if not path_exists(spark, f"{out}/text/run_id={r.run_id}")]
+    due = sorted(r.run_id for r in gate.collect() if not path_exists(spark, f"{out}/{r.run_id}"))
     gate = spark.createDataFrame([(r,) for r in due], "run_id string")
     lines = materialize(
         publish.run_files(b.normal, b.dedicated, _verified(b), b.source_map).join(gate, "run_id", "left_semi")
     )
-    publish.write_run_files(lines, out)
-    new = summary.join(gate, "run_id", "left_semi")
-    new.write.mode("append").partitionBy("run_id").parquet(f"{out}/change_summary")
+    for run_id in due:
+        publish.write_run_files(lines.where(F.col("run_id") == run_id), summary.where(F.col("run_id") == run_id), f"{out}/{run_id}")
     return lines
 
 

@@ -1,27 +1,50 @@
-"""Tables that the daily jobs leave behind, one folder per run.
+"""Tables that the daily jobs leave behind, written in versions.
 
-Writing a run again replaces that run's folder and no other, so a job can be repeated safely.
+Every write is a version of its own and says which runs it covers. A run's rows are those of the newest complete version
+that covers it. So a repeated run replaces its earlier rows also when it has become empty, other runs keep theirs, and a
+write that was cut short changes nothing. No file is ever overwritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from mailsieve.operators import lists
 from mailsieve.plans.build import Build
+from mailsieve.session import path_exists
 
 
 def written(table: DataFrame, path: str, runs: DataFrame | None = None) -> DataFrame:
-    """Write a table, by run if it has runs, and return it as read from the files.
+    """Write a table's rows for ``runs``, or all of it, as the newest version, and return them as read from the files."""
+    spark, version = table.sparkSession, 0
+    while path_exists(spark, f"{path}/rows/version={version}"):
+        version += 1
+    table.write.partitionBy(*["run_id"] * (runs is not None)).parquet(f"{path}/rows/version={version}")
+    covered = spark.createDataFrame([(None,)], "run_id string") if runs is None else runs.select("run_id").distinct()
+    covered.write.parquet(f"{path}/runs/version={version}")  # last, as rows count only with it
+    return spark.read.schema(table.schema).parquet(f"{path}/rows/version={version}").select(*table.columns)
 
-    The folder may hold other runs from earlier jobs; ``runs`` names those to return.
+
+def newest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table below ``path`` with the newest rows of every run."""
+    covered = spark.read.schema("run_id string, version int").parquet(f"{path}/runs").groupBy("run_id").agg(F.max("version").alias("version"))
+    covered = covered.withColumnRenamed("run_id", "_run")  # a null run stands for the whole table
+    rows = spark.read.schema(StructType([*schema.fields, StructField("version", IntegerType())])).parquet(f"{path}/rows")
+    own = F.col("run_id") if "run_id" in schema.names else F.lit(None).cast("string")
+    return rows.join(F.broadcast(covered), (rows["version"] == covered["version"]) & own.eqNullSafe(F.col("_run")), "left_semi").select(*schema.names)
+
+
+def merge_runs(facts: DataFrame, order: list[str], path: str) -> DataFrame:
+    """Merge the facts of runs into the stored table one run after another, and return all of it.
+
+    Merging a run writes that run's facts alone. They replace what it contributed before, also when it gives none now.
     """
-    by_run = ["run_id"] if "run_id" in table.columns else []
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if by_run else "static")
-    writer.partitionBy(*by_run).parquet(path)
-    stored = table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
-    return stored if runs is None else stored.join(runs, "run_id", "left_semi").select(*table.columns)
+    spark = facts.sparkSession
+    for run_id in order:
+        written(facts.where(F.col("run_id") == run_id), path, spark.createDataFrame([(run_id,)], "run_id string"))
+    return newest(spark, path, facts.schema) if order else facts.limit(0)
 
 
 def quarantine(build: Build) -> DataFrame:
@@ -43,7 +66,7 @@ def write_build(build: Build, mode: str, root: str) -> DataFrame:
         grey = lists.role_names(build.merged, "grey").select(
             "run_id", F.lit("greylist").alias("source_id"), F.lit("greylist").alias("location"), "domain")
         sources = sources.unionByName(grey.distinct())
-    written(sources, f"{root}/source_map")
-    written(build.health, f"{root}/feed_health")
-    written(quarantine(build), f"{root}/quarantine")
+    written(sources, f"{root}/source_map", build.runs)
+    written(build.health, f"{root}/feed_health", build.runs)
+    written(quarantine(build), f"{root}/quarantine", build.runs)
     return written(build.mode_list(mode), f"{root}/list", build.runs)

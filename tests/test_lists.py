@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from mailsieve.operators import lists
+from mailsieve.plans import outputs
 from mailsieve.operators import ingest as ing
 from mailsieve.operators.publish import publish_json, ranked
 
@@ -67,19 +68,18 @@ def test_publish_json_round_trip(spark):
     assert got == {"domains": (3, ["A.com", "b.com", 'q"x.com']), "mx": (0, [])}
 
 
-def test_history_upsert_is_idempotent_and_order_free(spark):
+def test_history_runs_can_be_merged_again_in_any_order(spark, tmp_path):
     m = _merged(spark, [("r1", "block", "a.com"), ("r2", "block", "a.com"), ("r2", "block", "b.com"),
                         ("r1", "allow", "a.com")])
     smap = spark.createDataFrame([("r1", "f1", "l1", "a.com"), ("r2", "f2", "l2", "a.com"), ("r2", "f2", "l2", "b.com")],
                                  "run_id string, source_id string, location string, domain string")
-    facts = lists.run_history_facts(m, smap)
-    r1, r2 = facts.where("run_id = 'r1'"), facts.where("run_id = 'r2'")
-    forward = lists.upsert_history(lists.upsert_history(None, r1), r2)
-    backward = lists.upsert_history(lists.upsert_history(lists.upsert_history(None, r2), r1), r1)
+    facts, path = lists.run_history_facts(m, smap), str(tmp_path / "history")
     want = {("a.com", "r1", "r2", 2, 2), ("b.com", "r2", "r2", 1, 1)}
-    for h in (forward, backward):
-        assert {tuple(r) for r in lists.ever_listed_from_history(h).collect()} == want
+    for order in (["r1", "r2"], ["r2", "r1", "r1"]):
+        assert {tuple(r) for r in lists.ever_listed_from_history(outputs.merge_runs(facts, order, path)).collect()} == want
     assert {tuple(r) for r in lists.ever_listed(m, smap).collect()} == want
+    emptied = outputs.merge_runs(facts.limit(0), ["r2"], path)
+    assert {tuple(r) for r in lists.ever_listed_from_history(emptied).collect()} == {("a.com", "r1", "r1", 1, 1)}
 
 
 def test_skew_split_join_equals_plain_join(spark):

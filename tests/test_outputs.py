@@ -1,8 +1,12 @@
 """What the daily jobs write, read back."""
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
-from mailsieve.plans import jobs
+from mailsieve.operators import publish
+from mailsieve.plans import jobs, outputs
 
 
 def test_dedicated_build_writes_its_tables_and_can_be_repeated(spark, data_dir, tmp_path):
@@ -10,17 +14,45 @@ def test_dedicated_build_writes_its_tables_and_can_be_repeated(spark, data_dir,
     n = jobs.build_dedicated_strict_list(spark, data_dir, out_dir=out).count()
     again = jobs.build_dedicated_strict_list(spark, data_dir, out_dir=out)
     assert n and again.count() == n
-    assert spark.read.parquet(f"{out}/list").count() == n
-    sources = spark.read.parquet(f"{out}/source_map")
+    assert outputs.newest(spark, f"{out}/list", again.schema).count() == n
+    sources = outputs.newest(spark, f"{out}/source_map", spark.read.parquet(f"{out}/source_map/rows/version=0").schema)
     grey = sources.where("source_id = 'greylist'").select("domain")
     assert grey.count() and grey.join(again.where("kind = 'domain'").withColumnRenamed("value", "domain"), "domain", "left_anti").isEmpty()
-    assert spark.read.parquet(f"{out}/quarantine").where(F.col("reason") == "ok").isEmpty()
-    assert not spark.read.parquet(f"{out}/feed_health").isEmpty()
+    assert spark.read.parquet(f"{out}/quarantine/rows").where(F.col("reason") == "ok").isEmpty()
+    assert not spark.read.parquet(f"{out}/feed_health/rows").isEmpty()
 
 
 def test_published_runs_are_left_alone(spark, data_dir, tmp_path):
     out = str(tmp_path / "published")
     assert jobs.publish_run(spark, data_dir, force=True, out_dir=out).count()
-    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "published").rglob("part-*")}
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "published").rglob("*.*")}
     assert jobs.publish_run(spark, data_dir, force=True, out_dir=out).count() == 0
     assert {p: p.stat().st_mtime_ns for p in before} == before
+    assert before and len({p.name for p in before}) == 12
+
+
+def test_a_repeated_run_replaces_its_rows_even_if_it_is_empty_now(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "run_id string, value long"
+    def write(rows, *runs): return outputs.written(spark.createDataFrame(rows, schema), path, spark.createDataFrame([(r,) for r in runs], "run_id string"))
+    assert write([("a", 1), ("b", 2), ("b", 3)], "a", "b").count() == 3
+    assert write([("a", 4)], "a", "b", "c").count() == 1
+    write([], "d")
+    (tmp_path / "table/rows/version=3/run_id=a").mkdir(parents=True)  # as left by a write that was cut short
+    assert sorted(map(tuple, outputs.newest(spark, path, spark.createDataFrame([], schema).schema).collect())) == [("a", 4)]
+
+
+def test_publishing_that_breaks_off_is_done_anew(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([("r", "domains.txt", 1, "a.com"), ("r", "domains.txt", 2, "b\"c.com")], "run_id string, file string, line_no long, line string")
+    summary, out = spark.createDataFrame([("r", True)], "run_id string, changed boolean"), tmp_path / "out/r"
+    with monkeypatch.context() as broken:
+        broken.setattr("mailsieve.sources.plain_files._renamed", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            publish.write_run_files(lines, summary, str(out))
+    assert not out.exists()
+    publish.write_run_files(lines, summary, str(out))
+    assert (out / "domains.txt").read_text() == 'a.com\nb"c.com\n' and json.loads((out / "domains.json").read_text()) == ["a.com", 'b"c.com']
+    assert (out / "domains_mx.txt").read_text() == "" and json.loads((out / "domains_mx.json").read_text()) == []
+    assert json.loads((out / "change_summary.json").read_text()) == {"run_id": "r", "changed": True}
+    assert sorted(map(tuple, publish.read_lists(spark, "r", str(out)).collect())) == [("r", "domain", "a.com"), ("r", "domain", 'b"c.com')]
+    with pytest.raises(FileExistsError):
+        publish.write_run_files(lines, summary, str(out))

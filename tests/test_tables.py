@@ -62,13 +62,14 @@ def test_discovery_stream_equals_batch(spark, data_dir):
 def test_publish_run_writes_what_it_returns(spark, data_dir, tmp_path):
     out = str(tmp_path / "pub")
     lines = jobs.publish_run(spark, data_dir, force=True, out_dir=out)
-    written = spark.read.text(f"{out}/text").select(F.col("run_id").cast("string"), "file", F.col("value").alias("line"))
+    written = spark.read.text(f"{out}/*/*.txt").select(
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("run_id"), F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"))
     assert _set(written, "run_id", "file", "line") == _set(lines, "run_id", "file", "line")
     smap = lines.where(F.col("file") == "domains_source_map.txt")
     back = smap.select(F.substring_index("line", ":", -1).alias("domain"))
     assert back.count() == smap.count()
     import json
-    docs = spark.read.text(f"{out}/json").where(F.col("file") == "domains.json").collect()
+    docs = spark.read.text(f"{out}/*/domains.json", wholetext=True).collect()
     normal = jobs.build_normal_list(spark, data_dir).where("kind = 'domain'")
     assert sum(len(json.loads(r.value)) for r in docs) == normal.count()
 

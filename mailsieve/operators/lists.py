@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsieve.functions.domains import domain_sha1
@@ -143,6 +143,26 @@ def feed_exclusive_contribution(smap: DataFrame, normal: DataFrame) -> DataFrame
     )
 
 
+def redundant_feeds(smap: DataFrame) -> DataFrame:
+    """Per run and block feed the other feed that shares most of its names, to find feeds that only repeat others.
+
+    Names are first counted by the set of feeds that supply them, so feeds meet once per set and not once per name.
+    """
+    names = smap.select("run_id", "source_id", "domain").distinct()
+    own = names.groupBy("run_id", "source_id").agg(F.count(F.lit(1)).alias("domains"))
+    sets = names.groupBy("run_id", "domain").agg(F.array_sort(F.collect_list("source_id")).alias("feeds")).groupBy(
+        "run_id", "feeds").agg(F.count(F.lit(1)).alias("n")).where(F.size("feeds") > 1)
+    pairs = sets.select("run_id", "feeds", "n", F.explode("feeds").alias("source_id")).select(
+        "run_id", "source_id", "n", F.explode("feeds").alias("other")).where(F.col("source_id") != F.col("other"))
+    shared = pairs.groupBy("run_id", "source_id", "other").agg(F.sum("n").alias("shared"))
+    place = F.row_number().over(Window.partitionBy("run_id", "source_id").orderBy(F.desc("shared"), "other"))
+    best = shared.withColumn("_place", place).where("_place = 1")
+    others = own.select("run_id", F.col("source_id").alias("other"), F.col("domains").alias("_others"))
+    return own.join(best, ["run_id", "source_id"], "left").join(others, ["run_id", "other"], "left").select(
+        "run_id", "source_id", "domains", F.col("other").alias("best_other"), F.coalesce("shared", F.lit(0)).cast("long").alias("shared"),
+        (F.coalesce("shared", F.lit(0)) / F.col("domains")).alias("share"), (F.col("shared") / F.col("_others")).alias("other_share"))
+
+
 def policy_conflicts(merged: DataFrame, smap: DataFrame) -> DataFrame:
     """Names allowed and greylisted at once, and allowed names block feeds supplied, per run."""
     w = role_names(merged, "allow")

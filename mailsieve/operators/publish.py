@@ -296,3 +296,20 @@ def read_lists(spark: SparkSession, run_id: str, folder: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text([f"{folder}/domains.txt", f"{folder}/domains_sha1.txt"])
     kind = F.when(F.col("_metadata.file_name") == "domains.txt", F.lit("domain")).otherwise(F.lit("sha1"))
     return lines.select(F.lit(run_id).alias("run_id"), kind.alias("kind"), "value")
+
+
+def hash_ranges(lists: DataFrame, runs: DataFrame) -> DataFrame:
+    """(run_id, prefix, items, content, checksum, changed): each run's hash list in 256 files by its first two digits.
+
+    content is a file's text: the hashes without their prefix in code-point order, one per line. A service fetches the
+    range of an address it checks, so it neither loads the list nor tells the domain. A range is changed if its checksum
+    differs from that in the next lower run, and in the lowest run always. Each range is one value: a 256th of a list.
+    """
+    digits = F.explode(F.array(*[F.lit(f"{i:02x}") for i in range(256)]))
+    rest = F.array_sort(F.collect_list(F.expr("substring(value, 3)")))
+    found = lists.where("kind = 'sha1'").select("run_id", "value").distinct().groupBy("run_id", F.substring("value", 1, 2).alias("prefix")).agg(
+        F.count(F.lit(1)).alias("items"), F.array_join(F.transform(rest, lambda v: F.concat(v, F.lit("\n"))), "").alias("content"))
+    ranges = runs.select("run_id").distinct().select("run_id", digits.alias("prefix")).join(found, ["run_id", "prefix"], "left").fillna(
+        {"items": 0, "content": ""}).withColumn("checksum", F.sha1(F.col("content").cast("binary")))
+    before = F.lag("checksum").over(Window.partitionBy("prefix").orderBy("run_id"))
+    return ranges.withColumn("changed", ~F.col("checksum").eqNullSafe(before))

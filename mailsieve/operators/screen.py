@@ -15,7 +15,8 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsieve.functions.domains import address_parts, any_domain_sha1
+from mailsieve.functions.domains import address_parts, any_domain_sha1, idna_ascii
+from mailsieve.functions.suffix import with_public_suffix
 from mailsieve.session import materialize
 
 
@@ -178,6 +179,30 @@ def signup_domain_status(signups: DataFrame, lst: DataFrame, merged_latest: Data
     return j.select("domain", status.alias("status"), F.col("signups").cast("long"), "first_ts", "last_ts")
 
 
+def related_signup_domains(signups: DataFrame, lst: DataFrame, policy: DataFrame, rules: DataFrame) -> DataFrame:
+    """(domain, registrable, listed_names, under_listed, signups): unlisted sign-up domains whose registrable part is
+    also that of listed names.
+
+    under_listed tells that a listed name is a parent of the domain. ``policy`` holds the names that are never listed.
+    """
+    names, hashes = list_parts(lst)
+    counts = prepare_signups(signups).where(~F.col("malformed")).groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
+    seen = materialize(counts.groupBy(idna_ascii(F.col("domain")).alias("domain")).agg(F.sum("n").cast("long").alias("signups")).where(
+        "domain IS NOT NULL"))
+    unlisted = seen.join(domain_verdicts(seen, names, hashes), "domain", "left_anti").join(policy.select("domain"), "domain", "left_anti")
+    listed = names.distinct()
+    sites = with_public_suffix(listed, rules).where("registrable IS NOT NULL").groupBy("registrable").agg(F.count(F.lit(1)).alias("listed_names"))
+    related = materialize(with_public_suffix(unlisted, rules).drop("suffix").join(sites, "registrable"))
+    # a parent can't have more labels than the longest listed name
+    labels = F.size(F.split("domain", r"\."))
+    deepest = listed.agg(F.max(labels)).first()[0] or 0
+    tails = F.transform(F.sequence(F.lit(1), F.least(labels - 1, F.lit(deepest))), lambda i: F.call_function("substring_index", "domain", F.lit("."), -i))
+    under = related.select(F.col("domain").alias("child"), F.explode(tails).alias("domain")).join(listed, "domain", "left_semi")
+    under = under.select(F.col("child").alias("domain"), F.lit(True).alias("_under")).distinct()
+    return related.join(under, "domain", "left").select(
+        "domain", "registrable", "listed_names", F.coalesce("_under", F.lit(False)).alias("under_listed"), "signups")
+
+
 def screen_signups_asof(
     signups: DataFrame, runs: DataFrame, run_lists: DataFrame, fallback_lists: DataFrame
 ) -> DataFrame:

@@ -189,6 +189,10 @@ def feed_exclusive_contribution(spark, folder):
     return lists.feed_exclusive_contribution(b.source_map, b.normal)
 
 
+def redundant_feeds(spark, folder):
+    return lists.redundant_feeds(_b(spark, folder).source_map)
+
+
 def policy_conflicts(spark, folder):
     b = _b(spark, folder)
     return lists.policy_conflicts(b.merged, b.source_map)
@@ -336,6 +340,16 @@ def publish_source_map(spark, folder, out_dir=None):
     return lines
 
 
+def publish_hash_ranges(spark, folder, out_dir=None):
+    """Write the changed ranges of every run's hash list, ``<run>/<prefix>.txt`` below a new folder, and report all ranges."""
+    b = _b(spark, folder)
+    ranges = materialize(publish.hash_ranges(b.normal, b.runs))
+    name = F.concat("run_id", F.lit("/"), "prefix", F.lit(".txt")).alias("name")
+    chunks = ranges.where("changed").select(name, F.lit(0).cast("long").alias("nth"), F.col("content").cast("binary").alias("content"))
+    write_files(chunks, f"{out_dir or fresh_dir(spark, 'hash-ranges')}/ranges")
+    return ranges.select("run_id", "prefix", "items", "checksum", "changed")
+
+
 def publish_run(spark, folder, force=False, out_dir=None):
     """Publish the runs that changed (or all, when forced) and whose policy feeds were sound.
 
@@ -473,6 +487,12 @@ def signup_domain_status(spark, folder):
     return screen.signup_domain_status(_signups(b), _latest_normal(b), b.latest(b.merged))
 
 
+def related_signup_domains(spark, folder):
+    b = _b(spark, folder)
+    policy = b.latest(b.merged).where(F.col("role").isin("allow", "grey"))
+    return screen.related_signup_domains(_signups(b), _latest_normal(b), policy, b.rules)
+
+
 def screen_signups_asof(spark, folder):
     b = _b(spark, folder)
     snap = publish.load_snapshot(b.table("published")).where(F.col("kind").isin("domain", "sha1"))

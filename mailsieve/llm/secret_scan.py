@@ -51,17 +51,24 @@ def decoded(run: str) -> bytes | None:
 
 def _der(data: bytes, start: int, end: int) -> bool:
     """Whether the bytes are type-length-value items that fill start to end, down to every nested sequence."""
-    while start < end:
-        if data[start] not in DER_KINDS or start + 2 > end:
+    ends = [end]  # of the items that are open
+    while ends:
+        if start == ends[-1]:
+            ends.pop()
+            continue
+        if data[start] not in DER_KINDS or start + 2 > ends[-1]:
             return False
         nested, size, start = data[start] in (0x30, 0x31, 0xA0, 0xA1), data[start + 1], start + 2
         if size > 0x80:
             more = size - 0x80
             size, start = int.from_bytes(data[start : start + more], "big"), start + more
-        if start + size > end or nested and not _der(data, start, start + size):
+        if start + size > ends[-1]:
             return False
-        start += size
-    return start == end
+        if nested:
+            ends.append(start + size)
+        else:
+            start += size
+    return True
 
 
 class _Code:
@@ -140,11 +147,14 @@ def find_keys(text: str) -> Iterator[tuple[int, int]]:
 
 
 def is_signed_token(run: str) -> bool:
-    """Whether a run with dots is a signed token: its header is a JSON object that names an algorithm."""
+    """Whether a run with dots is a signed token: its header is a JSON object that names an algorithm.
+
+    A header nested too deeply to be read is none.
+    """
     header = decoded(run.partition(".")[0])
     try:
         found = json.loads(header or b"")
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(found, dict) and isinstance(found.get("alg"), str)
 

@@ -78,13 +78,14 @@ def sentence_pieces(model: bytes) -> Side:
         if sum(map(len, known)) > KEPT:
             known.clear(), changed.clear()
         words = [words_of(t) for t in texts]
-        new = list({w for own in words for w in own if w not in known})
+        new = list(set().union(*words).difference(known))
         for word, ids in zip(new, pieces.encode([w[1:] for w in new], num_threads=1)):
             ids = ids or [pieces.piece_to_id("▁")]  # of a space alone, which the model doesn't add to an empty text
             known[word] = array("I", ids).tobytes()
             if b"".join([tokens[i] for i in ids]) != word.encode():
                 changed.add(word)
-        return [np.frombuffer(b"".join(map(known.__getitem__, own)), np.uint32) if changed.isdisjoint(own) else None for own in words]
+        return [np.frombuffer(b"".join(map(known.__getitem__, own)), np.uint32) if not changed or changed.isdisjoint(own) else None
+                for own in words]
 
     return Side(encode, tokens)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.domains import hostname_ok
 from mailsieve.functions.text import decode_text, split_lines, strip_ws, whole_json
+from mailsieve.operators.publish import ranked
 from mailsieve.sources.fetches import FETCH_KEY
 
 SERVICE_TYPES = ("free", "paid", "forwarding")
@@ -43,10 +44,10 @@ def _element_errors(specs: DataFrame, field: str, arr_col: str) -> DataFrame:
     el = el.withColumn("valid", F.col("is_string") & hostname_ok(F.col("text")))
     first = Window.partitionBy("text").orderBy("service_pos", "pos")
     # Ranking only among valid string occurrences; other elements are not part of the window.
-    ranked = el.where("valid").withColumn("_rank", F.row_number().over(first)).select(
+    firsts = el.where("valid").withColumn("_rank", F.row_number().over(first)).select(
         "service_pos", "pos", "_rank"
     )
-    el = el.join(ranked, ["service_pos", "pos"], "left")
+    el = el.join(firsts, ["service_pos", "pos"], "left")
     error = (
         F.when(~F.col("is_string"), F.lit("not_string"))
         .when(~F.col("valid"), F.lit("invalid"))
@@ -205,11 +206,8 @@ def catalog_specs(services: DataFrame) -> DataFrame:
     """(service_pos, service, spec): the catalog as stored, one JSON object per service in
     code-point order of name; null mx_hosts and verification are left out."""
     spec = F.to_json(F.struct("hosts", "mx_hosts", "type", "signup_verification"))
-    return services.select(
-        F.dense_rank().over(Window.orderBy("service")).cast("long").alias("service_pos"),
-        "service",
-        spec.alias("spec"),
-    )
+    return ranked(services.select("service", spec.alias("spec")), [], "service").select(
+        F.col("line_no").alias("service_pos"), "service", "spec")
 
 
 # A heading at the start of a line, exact case, optional white space, then a line break; the

@@ -286,21 +286,21 @@ def approx_distinct_signup_domains(signups: DataFrame, rsd: float = 0.005) -> Da
     )
 
 
+#: Domains that a day's sketch of frequent ones tracks at once.
+TRACKED = 10_000
+
+
 def approx_top_signup_domains(signups: DataFrame, threshold: float = 0.0075) -> DataFrame:
     """(day, domain, est_count): per-day heavy hitters among distinct well-formed sign-ups.
 
-    Counts are aggregated per (day, domain) with map-side partial aggregation, so memory per task is
-    bounded by its share of distinct keys and spills beyond it; domains above ``threshold`` of the
-    day's sign-ups are reported. The counts are exact, which is within any error allowance.
+    A sketch of the most frequent domains counts each day in bounded memory; its error is below 0.1 % of the day's
+    sign-ups. Domains that it puts above ``threshold`` of them are reported.
     """
     p = prepare_signups(signups).where(~F.col("malformed"))
-    per = p.groupBy(F.to_date("ts").alias("day"), "domain").agg(F.count(F.lit(1)).alias("n"))
-    totals = p.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("total"))
-    return (
-        per.join(totals, "day")
-        .where(F.col("n") > F.col("total") * threshold)
-        .select("day", "domain", F.col("n").cast("double").alias("est_count"))
-    )
+    top = F.expr(f"approx_top_k(domain, {math.ceil(2 / threshold)}, {TRACKED})")
+    days = p.groupBy(F.to_date("ts").alias("day")).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return days.select("day", "total", F.inline("top").alias("domain", "n")).where(F.col("n") > F.col("total") * threshold).select(
+        "day", "domain", F.col("n").cast("double").alias("est_count"))
 
 
 def bloom_parameters(n: int, fp_rate: float = 0.002) -> tuple[int, int]:

@@ -410,24 +410,29 @@ def audit_services(spark, folder):
     return curation.audit_services(read_table(spark, folder, "services_raw"))
 
 
-def upsert_services(spark, folder):
+def upsert_services(spark, folder, out_dir=None):
+    """Apply the queued edits to the catalog; rejected ones are written below ``out_dir`` with their reasons."""
     configure(spark)
-    return curation.upsert_services(
-        read_table(spark, folder, "services_raw"), read_table(spark, folder, "service_edits")
-    )
+    edits = read_table(spark, folder, "service_edits")
+    outputs.written(curation.rejected_edits(edits), f"{out_dir or fresh_dir(spark, 'edits')}/rejected_edits")
+    return curation.upsert_services(read_table(spark, folder, "services_raw"), edits)
 
 
-def curate_services(spark, folder, out_dir=None):
-    """Apply queued edits, write the new catalog, and audit what was written."""
-    configure(spark)
-    services = upsert_services(spark, folder)
+class CatalogError(ValueError):
+    """The audited catalog has errors."""
+
+
+def curate_services(spark, folder, out_dir=None, check=False):
+    """Apply queued edits, write the new catalog, audit what was written and write the errors found.
+
+    With ``check``, any error raises CatalogError after all tables are written, so that a scheduled job fails.
+    """
     out = out_dir or fresh_dir(spark, "services")
-    curation.catalog_specs(services).write.mode("errorifexists").parquet(f"{out}/catalog")
-    curation.rejected_edits(read_table(spark, folder, "service_edits")).write.mode("errorifexists").parquet(
-        f"{out}/rejected_edits"
-    )
-    written = spark.read.parquet(f"{out}/catalog")
-    return curation.audit_services(written)
+    services = outputs.written(curation.catalog_specs(upsert_services(spark, folder, out)), f"{out}/catalog")
+    errors = outputs.written(curation.audit_services(services), f"{out}/errors")
+    if check and not errors.isEmpty():
+        raise CatalogError(f"the catalog has errors, listed in {out}/errors")
+    return errors
 
 
 def parse_reports(spark, folder):

@@ -3,8 +3,11 @@
 import datetime as dt
 import hashlib
 
+import pytest
+
 from mailsieve.functions.suffix import suffix_rules
 from mailsieve.operators import ingest, lists, publish, screen
+from mailsieve.plans import jobs
 from mailsieve.sources.fetches import select_sources
 
 ENTRIES = "run_id string, source_id string, fetch_seq int, role string, domain string, mentions long"
@@ -113,3 +116,27 @@ def test_related_domains_share_a_registrable_part_with_listed_names(spark):
     found = rows(screen.related_signup_domains(table, lst, spark.createDataFrame([("ok.bad.com",)], "domain string"), rules))
     assert found == {("x.y.bad.com", "bad.com", 2, True, 2), ("side.bad.com", "bad.com", 2, True, 1), ("new.site.co.uk", "site.co.uk", 1, False, 1),
                      ("xn--m-eha.bad.com", "bad.com", 2, True, 1), ("z9." + "l." * 60 + "bad.com", "bad.com", 2, True, 1)}
+
+
+def test_heavy_hitters_are_estimated_within_bounds(spark):
+    # made-up addresses: two frequent domains among thousands of rare ones, and a second delivery of all
+    emails = ["a@big.com"] * 900 + ["a@mid.com"] * 200 + ["a@low.com"] * 20 + [f"a@r{i}.com" for i in range(8000)]
+    table = signups(spark, *emails, "broken")
+    found = {r.domain: r.est_count for r in screen.approx_top_signup_domains(table.unionByName(table)).collect()}
+    assert set(found) == {"big.com", "mid.com"} and abs(found["big.com"] - 900) < 45 and abs(found["mid.com"] - 200) < 45
+
+
+def test_curation_reports_rejected_edits_and_fails_on_errors(spark, tmp_path):
+    services = [(1, "b", '{"hosts": ["one.com"]}'), (2, "a", '{"hosts": ["one.com", "-bad.com"], "type": "free"}'), (3, "c", '{"hosts": ["ok.com"]} trailing')]
+    spark.createDataFrame(services, "service_pos long, service string, spec string").write.parquet(str(tmp_path / "in/services_raw.parquet"))
+    edits = [(1, "b", ["two.com"], None, "odd", None), (2, "b", None, None, "paid", "sms"), (3, "b", ["two.com"], None, "paid", "")]
+    spark.createDataFrame(edits, "edit_seq long, service string, hosts array<string>, mx_hosts array<string>, type string, signup_verification string").write.parquet(
+        str(tmp_path / "in/service_edits.parquet"))
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    wanted = {("a", "hosts", 0, "-bad.com", "invalid"), ("b", "hosts", 0, "one.com", "duplicate")}
+    assert rows(jobs.curate_services(spark, folder, out)) == wanted
+    read = {name: spark.read.parquet(f"{out}/{name}/rows/version=0") for name in ("rejected_edits", "errors", "catalog")}
+    assert rows(read["rejected_edits"]) == {(1, "b", "bad_type"), (2, "b", "bad_verification")} and rows(read["errors"]) == wanted
+    assert rows(read["catalog"].select("service_pos", "service")) == {(1, "a"), (2, "b")}
+    with pytest.raises(jobs.CatalogError):
+        jobs.curate_services(spark, folder, out, check=True)

@@ -20,26 +20,41 @@ from mailsieve.session import materialize
 
 SEED = 42
 TILE = 1024
+#: Words of a text that are hashed at once.
+SLICE = 1 << 18
 
 
 def fingerprint(text: str, shingle: int = 3) -> int:
-    """The text's 64 bits: each is 1 if it is set in over half of the shingles' hashes. No words give 0."""
+    """The text's 64 bits: each is 1 if it is set in over half of the shingles' hashes. No words give 0.
+
+    Words are taken in slices, so that a text of any length needs little memory beside its own bytes.
+    """
     from xxhash import xxh64_intdigest
 
-    words = text.encode(errors="replace").lower().split()
-    if not words:
-        return 0
-    line = b" ".join(words)
-    if len(words) <= shingle:
-        return xxh64_intdigest(line, SEED)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    starts = np.concatenate(([0], ends[: len(words) - shingle])).tolist()
-    hashes = np.array([xxh64_intdigest(line[s:e], SEED) for s, e in zip(starts, (ends[shingle - 1 :] - 1).tolist())], "<u8")
+    rest = text.encode(errors="replace").lower()
+    words, counts, total = [], np.zeros(64, np.int64), 0
+    while rest:
+        new = rest.split(None, SLICE)
+        rest = new.pop() if len(new) > SLICE else b""
+        words = words[max(0, len(words) - shingle + 1) :] + new
+        line = b" ".join(words)
+        if not total and len(words) <= shingle and not rest:
+            return xxh64_intdigest(line, SEED) if words else 0
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        starts = np.concatenate(([0], ends[: max(0, len(words) - shingle)]))
+        spans = zip(starts.tolist(), (ends[shingle - 1 :] - 1).tolist())
+        hashes = np.array([xxh64_intdigest(line[s:e], SEED) for s, e in spans], "<u8")
+        counts += _set_bits(hashes)
+        total += len(hashes)
+    return int(np.packbits(counts * 2 > total, bitorder="little").view("<u8")[0])
+
+
+def _set_bits(hashes: np.ndarray) -> np.ndarray:
+    """For each of 64 bits, in how many hashes it is set."""
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     whole = len(bits) - len(bits) % 255  # sums of 255 bits still fit in a byte, which adds up fastest
     counts = np.add.reduce(bits[:whole].reshape(-1, 255, 64), axis=1, dtype=np.uint8).sum(0, dtype=np.int64)
-    counts += bits[whole:].sum(0, dtype=np.int64)
-    return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<u8")[0])
+    return counts + bits[whole:].sum(0, dtype=np.int64)
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:

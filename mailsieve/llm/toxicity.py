@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from mailsieve.session import materialize
 
-#: At most so many labelled documents train the model, taken in order of a hash; and so many words get a weight.
+#: By default so many labelled documents at most train the model, taken in order of a hash; and so many words get a weight.
 SAMPLE_ROWS = 20_000
 VOCABULARY = 2_000
 #: A word must differ between toxic and clean texts by so many standard errors.
@@ -78,10 +78,12 @@ def severity_grades(marked: Column) -> Column:
     return F.when(marked >= 5, 3).when(marked >= 2, 2).otherwise(1)
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
+                 vocabulary: int = VOCABULARY) -> SeverityModel:
     """Fit the model on at most ``sample_rows`` documents with a label (doc_id, toxic).
 
-    Of rows with the same id, one counts, chosen by a hash of its text.
+    Of rows with the same id, one counts, chosen by a hash of its text. The ``vocabulary`` words that tell toxic and
+    clean texts apart most surely get a weight.
     Words enter by how much more often, or less, toxic texts hold them. The labels know no grades, so a toxic text's
     grade follows from the number of words in it that clean texts hardly ever use. Null labels and texts are left out,
     and without both kinds of label the model calls nothing toxic.
@@ -101,7 +103,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     told = (held.select("toxic", F.explode("words").alias("word")).groupBy("word")
             .agg(odds.alias("odds"), certainty.alias("certainty"), F.count(F.lit(1)).alias("n"))
             .where((F.col("n") > 2) & (F.col("certainty") > CERTAIN))
-            .orderBy(F.desc("certainty"), "word").limit(VOCABULARY).collect())
+            .orderBy(F.desc("certainty"), "word").limit(vocabulary).collect())
     place = {r["word"]: i for i, r in enumerate(told)}
     telling = [r["word"] for r in told if r["odds"] > 2.5]
     known = F.array(*map(F.lit, place)).cast("array<string>")

@@ -1,11 +1,15 @@
 import random
 
+import pytest
 from xxhash import xxh64_intdigest
 
+from mailsieve.llm import simhash
 from mailsieve.llm.simhash import SEED, fingerprint
 
 
-def test_fingerprint_follows_its_definition():
+@pytest.mark.parametrize("words_at_once", [1, 7, simhash.SLICE])
+def test_fingerprint_follows_its_definition(monkeypatch, words_at_once):
+    monkeypatch.setattr(simhash, "SLICE", words_at_once)
     rng = random.Random(8)
     for n in [0, 1, 2, 3, 4, 5, 254, 258, 600, *[rng.randint(1, 40) for _ in range(300)]]:
         words = ["".join(rng.choices("AbÉ😀1", k=rng.randint(1, 3))) for _ in range(n)]

@@ -187,6 +187,27 @@ def source_yield(counted_entries: DataFrame, scan: DataFrame) -> DataFrame:
     )
 
 
+def approx_source_yield(counted_entries: DataFrame, scan: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct names per counted block fetch, and how many of them earlier fetches lacked.
+
+    Fetches are ordered and compared as in ``source_yield``. Each fetch's names become one sketch, so only small sketches
+    are shuffled and compared, however many names the feeds hold. Sketches keep 2^``lg_entries`` hashes: up to so many
+    names in a run the results are exact. Beyond, their standard error is below 2^(-lg_entries / 2) of the names that the
+    compared fetches hold together: 0.8 % by default.
+    """
+    facts = scan.select(*FETCH_KEY, "priority", "polled")
+    own = F.theta_sketch_agg("domain", lg_entries).alias("own")
+    fetches = counted_entries.where(F.col("role") == "block").groupBy(*FETCH_KEY).agg(own).join(facts, FETCH_KEY)
+    order = [F.col("priority").asc_nulls_last(), "source_id", "fetch_seq"]
+    in_run = Window.partitionBy("run_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_feed = Window.partitionBy("run_id", "source_id").orderBy("fetch_seq").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.when(F.col("polled"), F.theta_union_agg("own", lg_entries).over(in_feed)).otherwise(
+        F.theta_union_agg("own", lg_entries).over(in_run))
+    return fetches.withColumn("earlier", earlier).select(
+        *FETCH_KEY, F.theta_sketch_estimate("own").cast("double").alias("names"),
+        F.theta_sketch_estimate(F.theta_difference("own", "earlier")).cast("double").alias("added"))
+
+
 def feed_health(
     scan: DataFrame,
     catalog: DataFrame,

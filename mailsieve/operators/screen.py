@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.domains import address_parts, any_domain_sha1, idna_ascii
 from mailsieve.functions.suffix import with_public_suffix
+from mailsieve.operators.name_filter import fitted_filter, maybe_listed
 from mailsieve.session import materialize
 
 
@@ -303,53 +304,15 @@ def approx_top_signup_domains(signups: DataFrame, threshold: float = 0.0075) ->
         "day", "domain", F.col("n").cast("double").alias("est_count"))
 
 
-def bloom_parameters(n: int, fp_rate: float = 0.002) -> tuple[int, int]:
-    """(bits, hashes) of a Bloom filter for n items at the given false-positive rate."""
-    n = max(n, 1)
-    m = max(64, int(math.ceil(-n * math.log(fp_rate) / (math.log(2) ** 2))))
-    k = max(1, int(round(m / n * math.log(2))))
-    return m, k
-
-
-def _positions(col, m: int, k: int):
-    size = F.lit(m).cast("long")
-    h1 = F.pmod(F.xxhash64(col), size)
-    h2 = F.pmod(F.hash(col).cast("long"), size)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.pmod(h1 + i.cast("long") * h2, size),
-    )
-
-
-def bloom_filter(names: DataFrame, m: int, k: int) -> DataFrame:
-    """(word, bits): the filter's set bits packed into 64-bit words; m / 64 rows at most."""
-    pos = names.select(F.explode(_positions(F.col("domain"), m, k)).alias("pos")).distinct()
-    return pos.groupBy(F.floor(F.col("pos") / 64).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("pos") % 64).cast("int"))).alias("bits")
-    )
-
-
 def bloom_screen(signups: DataFrame, names: DataFrame, fp_rate: float = 0.002) -> DataFrame:
-    """(signup_id, maybe_listed) from a Bloom filter of the listed names: no false negatives."""
-    n = names.count()
-    m, k = bloom_parameters(n, fp_rate)
-    bf = bloom_filter(names, m, k)
+    """(signup_id, maybe_listed) from a compact filter of the listed names: no false negatives.
+
+    maybe_listed is null for malformed addresses.
+    """
+    parts, blocks, places = fitted_filter(names, fp_rate)
     p = materialize(prepare_signups(signups))
     d = p.where(~F.col("malformed")).groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
-    probes = d.select("domain", F.explode(_positions(F.col("domain"), m, k)).alias("pos")).withColumn(
-        "word", F.floor(F.col("pos") / 64)
-    )
-    hit = (
-        probes.join(bf, "word", "left")
-        .withColumn(
-            "_set",
-            F.coalesce(
-                F.call_function("shiftright", F.col("bits"), (F.col("pos") % 64).cast("int")).bitwiseAND(1) == 1, F.lit(False)
-            ),
-        )
-        .groupBy("domain")
-        .agg(F.bool_and("_set").alias("maybe"))
-    )
-    return skew_split_left_join(p, hit, "domain", hot_keys(d, "domain")).select(
+    hits = maybe_listed(d.select("domain"), parts, blocks, places).withColumn("maybe", F.lit(True))
+    return skew_split_left_join(p, hits, "domain", hot_keys(d, "domain")).select(
         "signup_id", F.when(~F.col("malformed"), F.coalesce("maybe", F.lit(False))).alias("maybe_listed")
     )

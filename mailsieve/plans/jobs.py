@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.operators import curation, dns, lists, publish, screen
+from mailsieve.operators import curation, dns, lists, name_filter, publish, screen
 from mailsieve.operators import ingest as ing
 from mailsieve.operators.extract import (
     extract_address_domains as _x_addr,
@@ -111,6 +111,11 @@ def source_yield(spark, folder):
     return _b(spark, folder).source_yield
 
 
+def approx_source_yield(spark, folder):
+    b = _b(spark, folder)
+    return ing.approx_source_yield(b.counted_entries, b.scan)
+
+
 def feed_health(spark, folder):
     return _b(spark, folder).health
 
@@ -519,8 +524,21 @@ def approx_top_signup_domains(spark, folder):
 
 def screen_addresses_bloom(spark, folder):
     b = _b(spark, folder)
-    names = _latest_normal(b).where(F.col("kind") == "domain").select(F.col("value").alias("domain"))
-    return screen.bloom_screen(_signups(b), names)
+    return screen.bloom_screen(_signups(b), screen.list_parts(_latest_normal(b))[0])
+
+
+def publish_name_filter(spark, folder, out_dir=None):
+    """Write the compact filter of the latest list's names to the file ``names.filter`` below a new folder.
+
+    Returns the filter's blocks as written: (block, set_bits, checksum), the checksum being the CRC-32 of its bytes.
+    """
+    b = _b(spark, folder)
+    parts, _, places = name_filter.fitted_filter(screen.list_parts(_latest_normal(b))[0])
+    chunks = materialize(name_filter.filter_chunks(parts, places, "names.filter"))
+    write_files(chunks, f"{out_dir or fresh_dir(spark, 'name-filter')}/filter")
+    set_bits = F.aggregate("words", F.lit(0), lambda n, w: n + F.bit_count(w))
+    sums = chunks.select(F.col("nth").alias("block"), F.crc32("content").alias("checksum"))
+    return parts.select("block", set_bits.alias("set_bits")).join(sums, "block")
 
 
 # Streams -----------------------------------------------------------------------------------------

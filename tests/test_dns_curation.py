@@ -33,6 +33,36 @@ def test_mx_truth_table(spark):
     }
 
 
+def test_worklist_holds_only_lookups_not_yet_made(spark):
+    d = spark.createDataFrame([
+        ("a.com", "MX", "ok", "MX1.net."), ("b.com", "MX", "ok", None), ("c.com", "MX", "error", None), ("d.com", "MX", "error", None),
+        ("D.com.", "A", "timeout", None), ("e.com", "MX", "nxdomain", None), ("f.com", "MX", "ok", "."), ("f.com", "MX", "ok", "localhost."),
+        ("g.com", "MX", "ok", "mx2.net."), ("mx2.net", "A", "no_answer", None), ("unasked.com", "MX", "ok", "mx3.net.")], DNS_SCHEMA)
+    names = spark.createDataFrame([(f"{n}.com",) for n in "abcdefghh"], "domain string")
+    got = [tuple(r) for r in dns.dns_lookup_worklist(names, d).collect()]
+    assert sorted(got) == [("b.com", "A"), ("c.com", "A"), ("h.com", "MX"), ("mx1.net", "A")]
+
+
+def test_exchangers_count_each_name_once(spark):
+    d = spark.createDataFrame([
+        ("a.com", "MX", "ok", "h.net."), ("A.com", "MX", "ok", "H.net"), ("b.com", "MX", "ok", "h.net."), ("b.com", "MX", "ok", "k.net."),
+        ("c.com", "MX", "ok", "h.net."), ("c.com", "MX", "ok", "."), ("d.com", "MX", "ok", "h.net."), ("h.net", "A", "ok", "8.8.8.8")], DNS_SCHEMA)
+    listed = spark.createDataFrame([("a.com",), ("z.com",)], "domain string")
+    got = [tuple(r) for r in dns.mx_host_concentration(d, listed).collect()]
+    assert sorted(got) == [("h.net", 4, 1, 0.25), ("k.net", 1, 0, 0.0)]
+
+
+def test_policy_names_without_mail_are_reported(spark):
+    d = spark.createDataFrame([("good.com", "MX", "ok", "h.net."), ("h.net", "A", "ok", "8.8.8.8"), ("gone.com", "MX", "nxdomain", None),
+                               ("inner.com", "MX", "ok", "i.net."), ("i.net", "A", "ok", "10.0.0.1")], DNS_SCHEMA)
+    merged = spark.createDataFrame([("r1", "allow", "good.com"), ("r1", "allow", "gone.com"), ("r2", "allow", "gone.com"), ("r1", "grey", "inner.com"),
+                                    ("r1", "grey", "gone.com"), ("r1", "allow", "example.org"), ("r1", "block", "unknown.com")],
+                                   "run_id string, role string, domain string")
+    allowed = [("r1", "gone.com", "nxdomain"), ("r2", "gone.com", "nxdomain")]
+    assert sorted(map(tuple, dns.audit_allowlist_dns(merged, d, strict=True).collect())) == allowed
+    assert sorted(map(tuple, dns.audit_allowlist_dns(merged, d).collect())) == sorted([*allowed, ("r1", "inner.com", "bad_address")])
+
+
 def _graph(spark):
     rows = [(f"l{i}.com", "MX", "ok", t) for i, t in [(1, "h1."), (2, "h1."), (3, "h1."), (3, "h2."), (4, "h2."),
                                                      (5, "h3."), (6, "h3.")]]

@@ -39,6 +39,23 @@ def test_source_yield_counts_what_earlier_fetches_lacked(spark):
         ("r", "b", 0, 2, 2), ("r", "a", 0, 3, 1), ("r", "p", 0, 2, 2), ("r", "p", 1, 2, 1), ("r", "n", 0, 4, 1)}
 
 
+@pytest.mark.parametrize("size", [2, 40_000])
+def test_sketched_yield_is_near_the_exact_one(spark, size):
+    """Feeds hold ranges of made-up names; sketches are exact while a run has few."""
+    ranges = {("b", 0): (0, 2), ("a", 0): (1, 4), ("p", 0): (0, 3), ("p", 1): (2, 4), ("n", 0): (3, 5)}
+    keys = spark.createDataFrame([("r", s, q, "block", lo * size, hi * size) for (s, q), (lo, hi) in ranges.items()],
+                                 "run_id string, source_id string, fetch_seq int, role string, lo int, hi int")
+    entries = keys.selectExpr("run_id", "source_id", "fetch_seq", "role", "explode(transform(sequence(lo, hi - 1), i -> concat('n', i))) domain", "1L mentions")
+    scan = spark.createDataFrame([("r", "a", 0, 2, False), ("r", "b", 0, 1, False), ("r", "p", 0, 3, True), ("r", "p", 1, 3, True), ("r", "n", 0, None, False)],
+                                 "run_id string, source_id string, fetch_seq int, priority int, polled boolean")
+    exact = {r[1:3]: (r.found, r.added) for r in ingest.source_yield(entries, scan).collect()}
+    assert exact == {("b", 0): (2 * size, 2 * size), ("a", 0): (3 * size, 2 * size), ("p", 0): (3 * size, 3 * size), ("p", 1): (2 * size, size), ("n", 0): (2 * size, size)}
+    found = {r[1:3]: (r.names, r.added) for r in ingest.approx_source_yield(entries, scan).collect()}
+    assert found.keys() == exact.keys()
+    error = 0 if size == 2 else 3 * 0.008 * 5 * size
+    assert all(abs(f - e) <= error for k in exact for f, e in zip(found[k], exact[k]))
+
+
 def test_feed_health_names_the_first_fault(spark):
     scan = spark.createDataFrame([("r1", "a", 0, "list", "ok", False), ("r1", "a", 1, "list", "http_error", False), ("r1", "j", 0, "json", "ok", True),
                                   ("r1", "h", 0, "sha1", "ok", False), ("r2", "a", 0, "list", "ok", False)],

@@ -184,14 +184,4 @@ def run_history_facts(merged: DataFrame, smap: DataFrame) -> DataFrame:
     """(domain, run_id, source_id) facts of runs: one row per block feed that supplied a B name,
     and a row with a null source_id for every B name, so runs without provenance still count."""
     b = role_names(merged, "block").select("domain", "run_id", F.lit(None).cast("string").alias("source_id"))
-    return b.unionByName(smap.select(*HISTORY_COLUMNS)).distinct()
-
-
-def ever_listed_from_history(history: DataFrame) -> DataFrame:
-    """(domain, first_run, last_run, n_runs, n_feeds) from the history facts."""
-    return history.groupBy("domain").agg(
-        F.min("run_id").alias("first_run"),
-        F.max("run_id").alias("last_run"),
-        F.countDistinct("run_id").cast("long").alias("n_runs"),
-        F.countDistinct("source_id").cast("long").alias("n_feeds"),
-    )
+    return b.unionByName(smap.select(*HISTORY_COLUMNS))

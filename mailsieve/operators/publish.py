@@ -43,35 +43,63 @@ def load_snapshot(published: DataFrame) -> DataFrame:
     )
 
 
-def previous_lists(runs: DataFrame, lists: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """For each run, the list it is compared with, keyed by that run's id.
+#: Parts of a list that are compared by checksum.
+BUCKETS = 256
 
-    The previous list of a run is the next lower run's list; the lowest run is compared with the
-    latest published snapshot. Runs are build days, so the ordered window over them is small.
+
+def bucketed(rows: DataFrame) -> DataFrame:
+    """(run_id, kind, value, bucket): list rows with the part of their list that they belong to, by hash."""
+    return rows.select(*LIST_COLUMNS, F.pmod(F.xxhash64("kind", "value"), F.lit(BUCKETS)).cast("int").alias("bucket"))
+
+
+def bucket_sums(rows: DataFrame) -> DataFrame:
+    """(run_id, bucket, items, check, second_check) of distinct list rows; the two 64-bit checksums don't depend on order."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "kind", "value")) for seed in (1, 2)]
+    return rows.groupBy("run_id", "bucket").agg(F.count(F.lit(1)).alias("items"), hashes[0].alias("check"), hashes[1].alias("second_check"))
+
+
+def changed_buckets(current: DataFrame, previous: DataFrame) -> list[tuple[str, int]]:
+    """(run_id, bucket) of the buckets whose checksums differ or that only one side has: at most 256 a run."""
+    sums = F.struct("items", "check", "second_check")
+    sides = current.unionByName(previous).groupBy("run_id", "bucket").agg(
+        F.count(F.lit(1)).alias("sides"), F.min(sums).alias("least"), F.max(sums).alias("greatest"))
+    return [tuple(r) for r in sides.where("sides < 2 OR least != greatest").select("run_id", "bucket").collect()]
+
+
+def latest_published(snapshot: DataFrame) -> DataFrame:
+    """The list rows of the latest published run, with their buckets."""
+    rows = snapshot.where(F.col("kind").isin("domain", "sha1"))
+    latest = rows.agg(F.max("run_id").alias("run_id"))
+    return bucketed(rows.join(F.broadcast(latest), "run_id", "left_semi")).distinct()
+
+
+def previous_lists(runs: DataFrame, lists: DataFrame, published: DataFrame) -> DataFrame:
+    """The rows of ``lists`` or of their checksums that each run is compared with, keyed by that run's id.
+
+    The previous list of a run is the next lower run's list; the lowest run is compared with the published one.
+    Runs are build days, so the ordered window over them is small.
     """
     order = Window.orderBy("run_id")
-    chain = runs.select("run_id").distinct().withColumn("next_run", F.lead("run_id").over(order))
-    shifted = lists.join(chain, "run_id").where(F.col("next_run").isNotNull()).select(
-        F.col("next_run").alias("run_id"), "kind", "value"
-    )
-    first_run = runs.agg(F.min("run_id").alias("first_run"))
-    latest_pub = snapshot.where(F.col("kind").isin("domain", "sha1")).agg(F.max("run_id").alias("pub_run"))
-    # One mapping row (latest published run -> lowest payload run), from two one-row aggregates.
-    to_first = latest_pub.crossJoin(first_run)
-    base = (
-        snapshot.where(F.col("kind").isin("domain", "sha1"))
-        .join(F.broadcast(to_first), F.col("run_id") == F.col("pub_run"))
-        .select(F.col("first_run").alias("run_id"), "kind", "value")
-    )
-    return shifted.unionByName(base)
+    chain = runs.select("run_id").distinct().withColumn("next_run", F.lead("run_id").over(order)).where("next_run IS NOT NULL")
+    first_run = runs.agg(F.min("run_id").alias("next_run"))
+    rest = [c for c in lists.columns if c != "run_id"]
+    shifted = lists.join(F.broadcast(chain), "run_id").select(F.col("next_run").alias("run_id"), *rest)
+    return shifted.unionByName(published.crossJoin(F.broadcast(first_run)).select(F.col("next_run").alias("run_id"), *rest))
+
+
+def snapshot_diff(current: DataFrame, previous: DataFrame, changed: list[tuple[str, int]]) -> DataFrame:
+    """(run_id, kind, value, change): values only in the run's list (added) or only in the previous one (removed).
+
+    Both lists have their buckets, and only rows of ``changed`` buckets are read.
+    """
+    wanted = current.sparkSession.createDataFrame(changed, "run_id string, bucket int")
+    runs, buckets = (sorted(set(c)) for c in zip(*changed)) if changed else ([], [])
 
+    def read(rows: DataFrame, mark: str) -> DataFrame:
+        rows = rows.where(F.col("run_id").isin(runs) & F.col("bucket").isin(buckets))
+        return rows.join(F.broadcast(wanted), ["run_id", "bucket"], "left_semi").select(*LIST_COLUMNS, F.lit(True).alias(mark))
 
-def snapshot_diff(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """(run_id, kind, value, change): values only in the run's list (added) or only in the previous
-    one (removed)."""
-    cur = current.select(*LIST_COLUMNS, F.lit(True).alias("in_cur"))
-    prev = previous.select(*LIST_COLUMNS, F.lit(True).alias("in_prev")).distinct()
-    both = cur.join(prev, LIST_COLUMNS, "full_outer")
+    both = read(current, "in_cur").join(read(previous, "in_prev"), LIST_COLUMNS, "full_outer")
     return both.where(F.col("in_cur").isNull() | F.col("in_prev").isNull()).select(
         *LIST_COLUMNS,
         F.when(F.col("in_cur").isNotNull(), F.lit("added")).otherwise(F.lit("removed")).alias("change"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.suffix import suffix_rules
 from mailsieve.operators import ingest as ing
-from mailsieve.operators import lists, reviews
+from mailsieve.operators import lists, publish, reviews
 from mailsieve.session import configure, input_fingerprint, materialize, stored
 from mailsieve.sources.catalog import accepted_feeds
 from mailsieve.sources.fetches import FETCH_KEY, SCAN_COLUMNS, fetch_states, select_sources
@@ -150,9 +150,20 @@ class Build:
     def allowed(self) -> DataFrame:
         return lists.apply_allowlist(self.merged, self.hashes)
 
+    @cached_property
+    def listed(self) -> DataFrame:
+        """The normal list with the bucket of each row, written in bucket order so that a comparison reads changed ones alone."""
+        rows = publish.bucketed(lists.apply_greylist(self.allowed, self.merged, strict=False))
+        return stored(rows.repartition("run_id", "bucket").sortWithinPartitions("run_id", "bucket"), "run_id")
+
+    @cached_property
+    def list_sums(self) -> DataFrame:
+        """The checksums of the normal list's buckets."""
+        return materialize(publish.bucket_sums(self.listed))
+
     @cached_property
     def normal(self) -> DataFrame:
-        return materialize(lists.apply_greylist(self.allowed, self.merged, strict=False))
+        return self.listed.select(*lists.LIST_COLUMNS)
 
     @cached_property
     def strict(self) -> DataFrame:

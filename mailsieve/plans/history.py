@@ -101,15 +101,15 @@ RELEASE = ("run_id string, action string, base_run string, domains_added long, d
 def daily_release(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Go through the runs in order and publish, leave or refuse each one's list.
 
-    A run is compared with the list last published, which is read from its files. Files go to a new folder per
-    published run, and a record of the run is written last. A run with a record is never done again.
+    A run is compared with the list last published, by the checksums beside its files; the files are read only where
+    those differ. Files go to a new folder per published run, and a record of the run is written last. A run with a
+    record is never done again.
     """
     b = _landed(spark, folder)
     root = out_dir or fresh_dir(spark, "releases")
     sound = {r.run_id for r in _sound(b).collect()}
-    base = _published(b)
-    base_run = base.agg(F.max("run_id")).first()[0]
-    base = base.where(F.col("run_id") == base_run)
+    base = materialize(publish.latest_published(publish.load_snapshot(b.table("published"))))
+    base_run, base_sums = base.agg(F.max("run_id")).first()[0], publish.bucket_sums(base)
     verified = dns.mx_verified(b.normal, dns.mx_verdicts(
         b.normal.where(F.col("kind") == "domain").select(F.col("value").alias("domain")).distinct(), b.table("dns_records")))
     lines = materialize(publish.run_files(b.normal, b.dedicated, verified, b.source_map))
@@ -117,17 +117,21 @@ def daily_release(spark: SparkSession, folder: str, out_dir: str | None = None)
     for run_id in b.run_ids:
         record = f"{root}/records/{run_id}"
         if not path_exists(spark, f"{record}/_SUCCESS"):
-            diff = publish.snapshot_diff(b.normal.where(F.col("run_id") == run_id), base.withColumn("run_id", F.lit(run_id)))
+            own = F.col("run_id") == run_id
+            changed = publish.changed_buckets(b.list_sums.where(own), base_sums.withColumn("run_id", F.lit(run_id)))
+            diff = publish.snapshot_diff(b.listed.where(own), base.withColumn("run_id", F.lit(run_id)), changed)
             counts = diff.agg(*[F.count_if((F.col("kind") == k) & (F.col("change") == s)) for k in kinds for s in signs]).first()
             action = "refused" if run_id not in sound else "published" if any(counts) else "unchanged"
             files = None
             if action == "published":
                 files = f"{root}/files/{run_id}-{uuid.uuid4().hex}"
                 counted = spark.createDataFrame([(run_id, *counts)], ", ".join(RELEASE.split(", ")[i] for i in (0, 3, 4, 5, 6)))
-                publish.write_run_files(lines.where(F.col("run_id") == run_id), counted, files)
+                publish.write_run_files(lines.where(own), counted, files)
+                b.list_sums.where(own).write.parquet(f"{files}-sums")
             row = spark.createDataFrame([(run_id, action, base_run, *counts, files)], RELEASE)
             row.coalesce(1).write.mode("append").parquet(record)
         done = spark.read.schema(RELEASE).parquet(record).first()
         if done.action == "published":
-            base_run, base = run_id, publish.read_lists(spark, run_id, done.files)
+            base_run, base = run_id, publish.bucketed(publish.read_lists(spark, run_id, done.files))
+            base_sums = spark.read.schema(base_sums.schema).parquet(f"{done.files}-sums")
     return spark.read.schema(RELEASE).option("recursiveFileLookup", "true").parquet(f"{root}/records").drop("files")

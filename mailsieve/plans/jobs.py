@@ -17,7 +17,7 @@ from mailsieve.operators.extract import (
     extract_json as _x_json,
     extract_lists as _x_lists,
 )
-from mailsieve.plans import outputs
+from mailsieve.plans import outputs, run_bits
 from mailsieve.plans.build import Build
 from mailsieve.plans.build import shared_build as _b
 from mailsieve.session import configure, fresh_dir, materialize, path_exists
@@ -170,7 +170,8 @@ def domain_sources(spark, folder):
 
 def _history(b: Build, order: list[str], root: str) -> DataFrame:
     facts = materialize(lists.run_history_facts(b.merged, b.source_map))
-    return lists.ever_listed_from_history(outputs.merge_runs(facts, order, root))
+    run_bits.merge_runs(facts, order, root)
+    return run_bits.ever_listed(b.spark, root)
 
 
 def ever_listed(spark, folder, history_dir=None):
@@ -289,9 +290,10 @@ def load_snapshot(spark, folder):
 
 
 def _diff(b: Build) -> DataFrame:
-    snap = publish.load_snapshot(b.table("published"))
-    prev = publish.previous_lists(b.runs, b.normal, snap)
-    return publish.snapshot_diff(b.normal, prev)
+    published = materialize(publish.latest_published(publish.load_snapshot(b.table("published"))))
+    before = publish.previous_lists(b.runs, b.list_sums, publish.bucket_sums(published))
+    changed = publish.changed_buckets(b.list_sums, before)
+    return publish.snapshot_diff(b.listed, publish.previous_lists(b.runs, b.listed, published), changed)
 
 
 def snapshot_diff(spark, folder):

@@ -36,17 +36,6 @@ def newest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return rows.join(F.broadcast(covered), (rows["version"] == covered["version"]) & own.eqNullSafe(F.col("_run")), "left_semi").select(*schema.names)
 
 
-def merge_runs(facts: DataFrame, order: list[str], path: str) -> DataFrame:
-    """Merge the facts of runs into the stored table one run after another, and return all of it.
-
-    Merging a run writes that run's facts alone. They replace what it contributed before, also when it gives none now.
-    """
-    spark = facts.sparkSession
-    for run_id in order:
-        written(facts.where(F.col("run_id") == run_id), path, spark.createDataFrame([(run_id,)], "run_id string"))
-    return newest(spark, path, facts.schema) if order else facts.limit(0)
-
-
 def quarantine(build: Build) -> DataFrame:
     """The scan rows of fetches that gave nothing: unusable ones, and usable ones that did not parse."""
     unparsed = build.extracted.where(~F.col("parsed")).select("run_id", "source_id", "fetch_seq")

@@ -1,9 +1,11 @@
 """Policy, build modes, polling and the distributed line numbering."""
 
+import random
+
 from pyspark.sql import functions as F
 
-from mailsieve.operators import lists
-from mailsieve.plans import outputs
+from mailsieve.operators import lists, publish
+from mailsieve.plans import run_bits
 from mailsieve.operators import ingest as ing
 from mailsieve.operators.publish import publish_json, ranked
 
@@ -68,32 +70,52 @@ def test_publish_json_round_trip(spark):
     assert got == {"domains": (3, ["A.com", "b.com", 'q"x.com']), "mx": (0, [])}
 
 
-def test_history_runs_can_be_merged_again_in_any_order(spark, tmp_path):
-    m = _merged(spark, [("r1", "block", "a.com"), ("r2", "block", "a.com"), ("r2", "block", "b.com"),
-                        ("r1", "allow", "a.com")])
-    smap = spark.createDataFrame([("r1", "f1", "l1", "a.com"), ("r2", "f2", "l2", "a.com"), ("r2", "f2", "l2", "b.com")],
-                                 "run_id string, source_id string, location string, domain string")
-    facts, path = lists.run_history_facts(m, smap), str(tmp_path / "history")
-    want = {("a.com", "r1", "r2", 2, 2), ("b.com", "r2", "r2", 1, 1)}
-    for order in (["r1", "r2"], ["r2", "r1", "r1"]):
-        assert {tuple(r) for r in lists.ever_listed_from_history(outputs.merge_runs(facts, order, path)).collect()} == want
-    assert {tuple(r) for r in lists.ever_listed(m, smap).collect()} == want
-    emptied = outputs.merge_runs(facts.limit(0), ["r2"], path)
-    assert {tuple(r) for r in lists.ever_listed_from_history(emptied).collect()} == {("a.com", "r1", "r1", 1, 1)}
-
-
-def test_skew_split_join_equals_plain_join(spark):
-    from mailsieve.operators.screen import hot_keys, skew_split_left_join
-
-    # Made-up rows: one key holds most of them.
-    big = spark.range(0, 20000).select(
-        F.when(F.col("id") % 10 < 8, F.lit("hot.com")).otherwise(F.concat(F.lit("d"), (F.col("id") % 500).cast("string"), F.lit(".com"))).alias("domain"),
-        F.col("id"),
-    )
-    small = spark.createDataFrame([("hot.com", "name"), ("d7.com", "hash"), ("zz.com", "name")], "domain string, matched_by string")
-    counts = big.groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
-    hot = hot_keys(counts, "domain")
-    assert "hot.com" in {r.domain for r in hot.collect()}
-    got = skew_split_left_join(big, small, "domain", hot)
-    want = big.join(small, "domain", "left")
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+def test_history_runs_can_be_merged_again_in_any_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_bits, "WORD", 3)  # so that a few runs fill several words
+    pick, path = random.Random(5), str(tmp_path / "history")
+    held, names = {}, [f"n{i}.com" for i in range(8)]
+    def facts(run_id, supplied): return [(d, run_id, f) for d, f in supplied] + [(d, run_id, None) for d in {d for d, _ in supplied}]
+    for run_id in ("r3", "r1", "r2", "r5", "r2", "r4", "r3", "r1"):
+        held[run_id] = {(pick.choice(names), pick.choice("fgh")) for _ in range(pick.randint(1, 9))} if run_id != "r1" or run_id not in held else set()
+        table = spark.createDataFrame(facts(run_id, held[run_id]), "domain string, run_id string, source_id string")
+        run_bits.merge_runs(table, [run_id], path, loose=3)
+    (tmp_path / "history/rows/version=99").mkdir()  # as left by a write that was cut short
+    want = set()
+    for name in names:
+        runs = sorted(r for r, rows in held.items() if any(d == name for d, _ in rows))
+        feeds = {f for rows in held.values() for d, f in rows if d == name}
+        want |= {(name, runs[0], runs[-1], len(runs), len(feeds))} if runs else set()
+    assert {tuple(r) for r in run_bits.ever_listed(spark, path).collect()} == want
+    live = run_bits.live_versions(spark, path)
+    assert len(live) < 5 and {r for runs in live.values() for r in runs} == set(held)
+
+
+def test_merging_a_run_writes_its_names_alone(spark, tmp_path):
+    path, schema = str(tmp_path / "history"), "domain string, run_id string, source_id string"
+    many = spark.range(1000).select(F.concat("id", F.lit(".com")).alias("domain"), F.lit("r1").alias("run_id"), F.lit(None).cast("string").alias("source_id"))
+    run_bits.merge_runs(many, ["r1"], path)
+    run_bits.merge_runs(spark.createDataFrame([("1.com", "r2", None), ("1.com", "r2", "f")], schema), ["r2"], path)
+    assert spark.read.parquet(f"{path}/rows/version=1").count() == 2
+    assert run_bits.ever_listed(spark, path).where("n_runs = 2").collect() == [("1.com", "r1", "r2", 2, 1)]
+    run_bits.merge_runs(many.limit(0), ["r1", "r2"], path)
+    assert run_bits.ever_listed(spark, path).isEmpty() and run_bits.ever_listed(spark, str(tmp_path / "none")).isEmpty()
+
+
+def test_only_changed_buckets_are_compared(spark):
+    schema, runs = "run_id string, kind string, value string", spark.createDataFrame([("r1",), ("r2",), ("r3",)], "run_id string")
+    held = {"r0": {f"n{i}.com" for i in range(900)}}
+    held["r1"] = held["r0"] - {"n5.com"} | {"new.com"}
+    held["r2"] = held["r1"]
+    held["r3"] = set()
+    rows = {r: [(r, "domain", v) for v in names] for r, names in held.items()}
+    lists_now = publish.bucketed(spark.createDataFrame(rows["r1"] + rows["r2"] + rows["r3"], schema))
+    published = publish.latest_published(spark.createDataFrame(rows["r0"] + [("a", "domain", "old.com")], schema))
+    sums = publish.bucket_sums(lists_now)
+    changed = publish.changed_buckets(sums, publish.previous_lists(runs, sums, publish.bucket_sums(published)))
+    assert len([c for c in changed if c[0] == "r1"]) <= 2 and not [c for c in changed if c[0] == "r2"]
+    before = publish.previous_lists(runs, lists_now, published)
+    found = {tuple(r) for r in publish.snapshot_diff(lists_now, before, changed).collect()}
+    assert found == {("r1", "domain", "n5.com", "removed"), ("r1", "domain", "new.com", "added")} | {
+        ("r3", "domain", v, "removed") for v in held["r2"]}
+    same = publish.snapshot_diff(lists_now, before, [])
+    assert same.isEmpty() and "LocalTableScan <empty>" in same._jdf.queryExecution().executedPlan().toString()

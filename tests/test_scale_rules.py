@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.graph import connected_components
 from mailsieve.functions.text import decodable, java_charset
+from mailsieve.operators import lists
 from mailsieve.operators.dns import mx_operator_clusters
 from mailsieve.operators.screen import screen_signups_asof
 from mailsieve.plans import jobs
+from mailsieve.plans.build import shared_build
 from mailsieve.streaming.jobs import screen_stream, signup_rate_windows_stream
 
 SIGNUPS = "signup_id long, ts timestamp, ingested_at timestamp, email string, site string"
@@ -76,7 +78,8 @@ def test_asof_screen_uses_the_list_of_the_day(spark):
 def test_history_can_be_continued(spark, data_dir, tmp_path):
     first = jobs.ever_listed(spark, data_dir, str(tmp_path / "history")).collect()
     again = jobs.ever_listed(spark, data_dir, str(tmp_path / "history")).collect()
-    assert first and sorted(first) == sorted(again)
+    build = shared_build(spark, data_dir)
+    assert first and sorted(first) == sorted(again) == sorted(lists.ever_listed(build.merged, build.source_map).collect())
 
 
 def test_patterns_mean_the_same_in_both_dialects(spark):

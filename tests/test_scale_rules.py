@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from mailsieve.functions import graph
 from mailsieve.functions.graph import connected_components
 from mailsieve.functions.text import decodable, java_charset
 from mailsieve.operators import lists
@@ -46,6 +47,14 @@ def test_long_chain_is_one_component(spark):
     assert sorted(map(tuple, found)) == [(0, 301), (500, 2)]
 
 
+def test_components_with_hot_nodes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HOT_LINKS", 4)
+    links = [(0, i) for i in range(1, 40)] + [(39, 50), (50, 51), (90, 91)] + [(80, i) for i in range(60, 70)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    want = {i: 0 for i in [*range(40), 50, 51]} | {90: 90, 91: 90, 80: 60} | {i: 60 for i in range(60, 70)}
+    assert len(found) == len(want) and {r.node: r.component for r in found} == want
+
+
 def test_clusters_join_names_through_shared_exchangers(spark):
     rows = [(n, "MX", "ok", f"mx{t}.test.", 1) for n, t in (("c.test", 1), ("b.test", 1), ("b.test", 2), ("a.test", 2), ("z.test", 9))]
     dns = spark.createDataFrame(rows, "name string, rtype string, status string, value string, pref int")

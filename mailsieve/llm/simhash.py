@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsieve.functions.graph import connected_components
+from mailsieve.llm.common import attach
 from mailsieve.session import materialize
 
 SEED = 42
@@ -153,7 +154,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     known = materialize(known)
     smallest = materialize(known.groupBy("component").agg(F.min("first").alias("component_id")))
     named = materialize(known.join(smallest, "component").select("fingerprint", "component", "component_id"))
-    return rows.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component", "component_id")
+    found = attach(rows, named, "fingerprint", F.xxhash64("doc_id", "text_key"))  # copies share a fingerprint
+    return found.select("doc_id", "text_key", "fingerprint", "component", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:

@@ -5,30 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsieve.functions.skew import join_counted
 from mailsieve.session import materialize
 
 
-#: Links of one node from which on they are spread over tasks, if they are also more than a 500th of all links.
-HOT_LINKS = 1_000_000
-
-
-def _with_least(links: DataFrame, least: DataFrame, total: int) -> DataFrame:
-    """Give every link its node's row of ``least``. Hot nodes are at most 1,000, so they are broadcast and never shuffled."""
-    is_hot = F.col("_n") > max(HOT_LINKS, total // 500)
-    hot = F.broadcast(least.where(is_hot).drop("_n"))
-    if hot.isEmpty():
-        return links.join(least.drop("_n"), "a")
-    rest = links.join(hot, "a", "left_anti").join(least.where(~is_hot).drop("_n"), "a")
-    return links.join(hot, "a").unionByName(rest)
-
-
 def _star(links: DataFrame, both_ways: bool, total: int) -> DataFrame:
     """Hang each node's neighbours on the smallest of them and the node: the larger neighbours when links
     are read both ways, else the smaller ones and the node itself."""
     if both_ways:
         links = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     least = links.groupBy("a").agg(F.min("b").alias("_m"), F.count(F.lit(1)).alias("_n")).withColumn("_m", F.least("a", "_m"))
-    joined = _with_least(links, materialize(least), total)
+    joined = join_counted(links, materialize(least), "a", total)
     if both_ways:
         out = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("_m").alias("b"))
     else:

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from mailsieve.functions import graph
+from mailsieve.functions import skew
 from mailsieve.functions.graph import connected_components
 from mailsieve.functions.text import decodable, java_charset
 from mailsieve.operators import lists
@@ -48,7 +48,7 @@ def test_long_chain_is_one_component(spark):
 
 
 def test_components_with_hot_nodes(spark, monkeypatch):
-    monkeypatch.setattr(graph, "HOT_LINKS", 4)
+    monkeypatch.setattr(skew, "HOT_ROWS", 4)
     links = [(0, i) for i in range(1, 40)] + [(39, 50), (50, 51), (90, 91)] + [(80, i) for i in range(60, 70)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     want = {i: 0 for i in [*range(40), 50, 51]} | {90: 90, 91: 90, 80: 60} | {i: 60 for i in range(60, 70)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsieve.functions.graph import connected_components
-from mailsieve.llm.common import attach
+from mailsieve.functions.skew import join_counted
 from mailsieve.session import materialize
 
 SEED = 42
@@ -147,14 +147,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     alone has a null id. Repeated rows come out repeated.
     """
     rows = materialize(fingerprints(docs, shingle))
-    firsts = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    firsts = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("_n")))
     found = materialize(connected_components(near_links(firsts.select("fingerprint"), radius)))
     known = firsts.join(found, firsts["fingerprint"] == found["node"], "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+        "fingerprint", "first", "_n", F.coalesce("component", "fingerprint").alias("component"))
     known = materialize(known)
     smallest = materialize(known.groupBy("component").agg(F.min("first").alias("component_id")))
-    named = materialize(known.join(smallest, "component").select("fingerprint", "component", "component_id"))
-    found = attach(rows, named, "fingerprint", F.xxhash64("doc_id", "text_key"))  # copies share a fingerprint
+    named = materialize(known.join(smallest, "component").select("fingerprint", "component", "component_id", "_n"))
+    found = join_counted(rows, named, "fingerprint", rows.count())  # copies share a fingerprint
     return found.select("doc_id", "text_key", "fingerprint", "component", "component_id")
 
 

@@ -38,7 +38,7 @@ def newest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def quarantine(build: Build) -> DataFrame:
     """The scan rows of fetches that gave nothing: unusable ones, and usable ones that did not parse."""
-    unparsed = build.extracted.where(~F.col("parsed")).select("run_id", "source_id", "fetch_seq")
+    unparsed = build.parsed.where(~F.col("parsed")).select("run_id", "source_id", "fetch_seq")
     usable = F.col("state") == "ok"
     return build.scan.where(~usable).withColumn("reason", F.col("state")).unionByName(
         build.scan.where(usable).join(unparsed.distinct(), ["run_id", "source_id", "fetch_seq"], "left_semi")

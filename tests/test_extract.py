@@ -138,3 +138,13 @@ def test_fetch_states(spark):
     st = {(r.source_id, r.fetch_seq): r.state for r in fetches(spark, feeds, bodies).collect()}
     assert st == {("l", 0): "ok", ("l", 1): "http_error", ("l", 2): "missing", ("l", 3): "empty",
                   ("l", 4): "undecodable", ("l", 5): "fetch_error", ("w", 0): "ok"}
+
+
+def test_repeats_within_a_fetch_are_counted_without_a_shuffle(spark, capsys):
+    names, hashes = b"b.com\nA.com\n\na.com.\nb.com\nnot a name\nb.com\n", b"a" * 40 + b"\n" + b"b" * 40 + b"\n" + b"A" * 40
+    f = materialize(fetches(spark, [feed("names"), feed("hashes", "sha1")], [("names", 0, names), ("hashes", 0, hashes)]))
+    entries, found = ing.fetch_entries(x.extract_lists(f, True), _rules(spark)), ing.hash_entries(f)
+    assert {(r.domain, r.mentions) for r in entries.collect()} == {("a.com", 2), ("b.com", 3)}
+    assert {(r.sha1, r.mentions) for r in found.collect()} == {("a" * 40, 2), ("b" * 40, 1)}
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.operators import lists, publish
 from mailsieve.plans import run_bits
+from mailsieve.plans.build import shared_build
 from mailsieve.operators import ingest as ing
 from mailsieve.operators.publish import publish_json, ranked
 
@@ -119,3 +120,12 @@ def test_only_changed_buckets_are_compared(spark):
         ("r3", "domain", v, "removed") for v in held["r2"]}
     same = publish.snapshot_diff(lists_now, before, [])
     assert same.isEmpty() and "LocalTableScan <empty>" in same._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_build_keeps_one_row_per_feed_and_name(spark, data_dir):
+    build = shared_build(spark, data_dir)
+    supplies = build.supplies
+    assert supplies.count() == supplies.select("domain", "source_id").distinct().count()
+    wanted = build.counted_entries.select("run_id", "source_id", "role", "domain").distinct()
+    found = build.by_run(supplies).select(*wanted.columns)
+    assert not found.isEmpty() and found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()

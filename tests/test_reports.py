@@ -97,6 +97,17 @@ def test_what_feeds_contribute_alone_and_repeat(spark):
         ("r", "1", "allow_and_grey", 3), ("r", "8", "allow_and_grey", 0), ("r", "1", "allowed_but_fed", 3), ("r", "9", "allowed_but_fed", 1)}
 
 
+def test_feeds_that_repeat_others_are_found_part_by_part(spark, monkeypatch):
+    monkeypatch.setattr(lists, "PAIRS", 40)  # so that few feeds are counted in several parts
+    held = {f"f{i:02}": {n for n in range(60) if (n * 7 + i) % (i % 5 + 2) == 0 or n == 59} for i in range(20)}
+    smap = spark.createDataFrame([("r", s, f"at {s}", str(n)) for s, own in held.items() for n in own], MAP)
+    want = set()
+    for feed, own in held.items():
+        shared, other = min((-len(own & names), s) for s, names in held.items() if s != feed)
+        want.add(("r", feed, len(own), other, -shared, -shared / len(own), -shared / len(held[other])))
+    assert rows(lists.redundant_feeds(smap)) == want
+
+
 def test_hash_ranges_put_together_give_the_list(spark):
     listed = {"r1": ["00b", "00a", "ffc 1"], "r2": ["00a", "00b", "ffd"], "r0": []}
     found = publish.hash_ranges(spark.createDataFrame([(r, "sha1", v) for r, own in listed.items() for v in own] + [("r1", "domain", "00x")], LISTS), runs(spark, *listed))

@@ -129,3 +129,12 @@ def test_a_build_keeps_one_row_per_feed_and_name(spark, data_dir):
     wanted = build.counted_entries.select("run_id", "source_id", "role", "domain").distinct()
     found = build.by_run(supplies).select(*wanted.columns)
     assert not found.isEmpty() and found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+
+
+def test_repeated_items_are_numbered_once(spark):
+    items = spark.createDataFrame([("r", x) for x in "bab" for _ in range(50)], "g string, line string").repartition(3)
+    assert sorted((r.line, r.line_no) for r in ranked(items, ["g"], "line").collect()) == [("a", 1), ("b", 2)]
+    wanted = spark.createDataFrame([("r", "domains.txt", n, f"n{n}") for n in (1, 2, 3)], "run_id string, file string, line_no long, line string")
+    found = wanted.where("line_no < 3").withColumn("line", F.when(F.col("line_no") == 2, "other").otherwise(F.col("line")))
+    checked = {r.file: (r["items"], r.first_item, r.last_item, r.mismatches) for r in publish.check_run_files(wanted, found).collect()}
+    assert checked["domains.txt"] == (2, "n1", "other", 2) and checked["domains.json"] == (0, None, None, 3)

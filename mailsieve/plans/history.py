@@ -112,7 +112,7 @@ def daily_release(spark: SparkSession, folder: str, out_dir: str | None = None)
     base_run, base_sums = base.agg(F.max("run_id")).first()[0], publish.bucket_sums(base)
     verified = dns.mx_verified(b.normal, dns.mx_verdicts(
         b.normal.where(F.col("kind") == "domain").select(F.col("value").alias("domain")).distinct(), b.table("dns_records")))
-    lines = materialize(publish.run_files(b.normal, b.dedicated, verified, b.source_map))
+    lines = publish.run_files(b.normal, b.dedicated, verified, b.source_map)
     kinds, signs = {"domain": "domains", "sha1": "hashes"}, ("added", "removed")
     for run_id in b.run_ids:
         record = f"{root}/records/{run_id}"

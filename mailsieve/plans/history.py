@@ -53,7 +53,7 @@ def recover_hash_names(spark: SparkSession, folder: str) -> DataFrame:
     b = shared_build(spark, folder)
     signups = screen.prepare_signups(b.table("signups"), dedupe=False).where(~F.col("malformed"))
     seen = {
-        "feeds": b.source_map.select("domain"),
+        "feeds": b.merged.where("role = 'block'").select("domain"),
         "signups": signups.select("domain"),
         "dns": b.table("dns_records").select("name"),
         "published": _published(b).where(F.col("kind") == "domain").select("value"),

@@ -7,7 +7,7 @@ joined to the (domain, target) pairs, and per-target counts use partial aggregat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.graph import connected_components
@@ -194,13 +194,43 @@ def mx_host_concentration(dns: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+#: Exchangers of a name up to which its neighbours are counted by subsets of them. Hardly any name has more.
+NARROW = 8
+
+
+def _subsets(targets: Column) -> Column:
+    """Every non-empty subset of a short array without repeats, in the array's order, with ``sign`` 1 if its size is odd, else -1."""
+    empty = F.array(F.array()).cast("array<array<string>>")
+    found = F.aggregate(targets, empty, lambda sets, t: F.concat(sets, F.transform(sets, lambda s: F.array_append(s, t))))
+    return F.transform(F.filter(found, lambda s: F.size(s) > 0), lambda s: F.struct(s.alias("subset"), (F.size(s) % 2 * 2 - 1).alias("sign")))
+
+
+def _neighbours(asked: DataFrame, behind: DataFrame) -> DataFrame:
+    """(targets, n) parts of the number of names in ``behind`` that share a target with each set of ``asked``.
+
+    Sets of up to ``NARROW`` targets never meet: a name is counted for every subset of its targets, and the sizes of unions
+    follow from those of intersections. So the work grows with the number of sets, however many share a target. Only sets
+    with more targets meet others one by one.
+    """
+    is_narrow = F.size("targets") <= NARROW
+    held = behind.where(is_narrow).select("n", F.explode(_subsets(F.col("targets"))["subset"]).alias("subset"))
+    wanted = asked.where(is_narrow).select("targets", F.inline(_subsets(F.col("targets"))))
+    counted = wanted.join(held.groupBy("subset").agg(F.sum("n").alias("n")), "subset").select("targets", (F.col("sign") * F.col("n")).alias("n"))
+
+    def met(own: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select(F.col("targets").alias("other"), "n", F.explode("targets").alias("target"))
+        return own.select("targets", F.explode("targets").alias("target")).join(others, "target").select("targets", "other", "n").distinct()
+
+    wide = met(asked.where(~is_narrow), behind).unionByName(met(asked.where(is_narrow), behind.where(~is_narrow)))
+    return counted.unionByName(wide.select("targets", "n"))
+
+
 def mx_sibling_candidates(dns: DataFrame, listed: DataFrame, policy_names: DataFrame) -> DataFrame:
     """Unlisted, non-policy names sharing exchangers with three or more listed names.
 
     listed_neighbors counts the listed names that use any of the name's exchangers. Exchangers that only
     listed or only unlisted names use link nothing and are left out. Names with the same remaining
-    exchangers are then counted as one set, and sets meet instead of names, so a hot exchanger with many
-    names behind it adds few pairs.
+    exchangers are then counted as one set, and neighbours are counted without pairing names or sets.
     """
     l = listed.select(F.col("domain").alias("name")).distinct().withColumn("is_listed", F.lit(True))
     policy = policy_names.select(F.col("domain").alias("name")).distinct().withColumn("is_policy", F.lit(True))
@@ -213,12 +243,8 @@ def mx_sibling_candidates(dns: DataFrame, listed: DataFrame, policy_names: DataF
         .groupBy("name", "is_listed").agg(F.array_sort(F.collect_set("target")).alias("targets")))
     behind = sets.where("is_listed").groupBy("targets").agg(F.count(F.lit(1)).alias("n"))
     asked = sets.where(~F.col("is_listed"))
-    pairs = (
-        asked.select("targets").distinct().select("targets", F.explode("targets").alias("target"))
-        .join(behind.select(F.col("targets").alias("other"), "n", F.explode("targets").alias("target")), "target")
-        .select("targets", "other", "n").distinct()
-    )
-    near = pairs.groupBy("targets").agg(F.sum("n").alias("listed_neighbors")).where("listed_neighbors >= 3")
+    near = _neighbours(asked.select("targets").distinct(), behind).groupBy("targets").agg(
+        F.sum("n").alias("listed_neighbors")).where("listed_neighbors >= 3")
     return asked.join(near, "targets").select(
         "name", F.size("targets").cast("long").alias("shared_targets"), "listed_neighbors")
 

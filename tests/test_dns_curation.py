@@ -141,3 +141,19 @@ def test_parse_and_triage_reports(spark):
     t = {r.report_id: (r.verdict, list(r.actual_sources)) for r in curation.triage_reports(parsed, normal, smap, catalog).collect()}
     assert t == {1: ("no_domain", []), 2: ("not_listed", []), 3: ("external_only", ["https://e1"]),
                  4: ("managed", ["https://e1", "https://m1"]), 5: ("no_domain", [])}
+
+
+def test_neighbours_are_counted_without_pairing_names(spark, monkeypatch):
+    """Made-up names behind one shared exchanger, each with a few of 40 others, against the union worked out name by name."""
+    mx = {f"{'ln'[i % 2]}{i}.com": {"hot"} | {f"m{(i * k * k + k) % 40}" for k in range(i % 5)} for i in range(300)}
+    records = spark.createDataFrame([(n, "MX", "ok", t) for n, own in mx.items() for t in own], "name string, rtype string, status string, value string")
+    listed = spark.createDataFrame([(n,) for n in mx if n[0] == "l"], "domain string")
+    linking = {t for n, own in mx.items() if n[0] == "l" for t in own}
+    want = {(n, len(own & linking), sum(1 for o, other in mx.items() if o[0] == "l" and own & other)) for n, own in mx.items() if n[0] == "n"}
+    for narrow in (8, 2):  # with 2, some names have more exchangers than are counted by subsets
+        monkeypatch.setattr(dns, "NARROW", narrow)
+        assert {tuple(r) for r in dns.mx_sibling_candidates(records, listed, listed.limit(0)).collect()} == want
+    monkeypatch.setattr(dns, "NARROW", 8)
+    asked = spark.range(500).select(F.array(F.lit("hot"), F.concat(F.lit("m"), "id")).alias("targets"))
+    parts = dns._neighbours(asked, asked.withColumn("n", F.lit(1)))
+    assert parts.count() == 1500  # not a row for each of the 250,000 pairs of sets

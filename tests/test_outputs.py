@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.operators import publish
 from mailsieve.plans import jobs, outputs
+from mailsieve.sources.plain_files import text_chunks
 
 
 def test_dedicated_build_writes_its_tables_and_can_be_repeated(spark, data_dir, tmp_path):
@@ -56,3 +57,10 @@ def test_publishing_that_breaks_off_is_done_anew(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, publish.read_lists(spark, "r", str(out)).collect())) == [("r", "domain", "a.com"), ("r", "domain", 'b"c.com')]
     with pytest.raises(FileExistsError):
         publish.write_run_files(lines, summary, str(out))
+
+
+def test_lines_are_joined_where_they_are_read(spark):
+    lines = spark.range(30_000).select((F.col("id") + 1).alias("line_no"), F.col("id").cast("string").alias("line")).coalesce(1)
+    chunks = text_chunks(lines, F.lit("x"))
+    assert "Exchange" not in chunks._jdf.queryExecution().executedPlan().toString() and chunks.count() <= 4
+    assert b"".join(r.content for r in chunks.orderBy("nth").collect()) == b"".join(b"%d\n" % i for i in range(30_000))

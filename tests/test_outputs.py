@@ -59,6 +59,22 @@ def test_publishing_that_breaks_off_is_done_anew(spark, tmp_path, monkeypatch):
         publish.write_run_files(lines, summary, str(out))
 
 
+def test_runs_are_published_at_once_and_each_folder_is_new(spark, tmp_path):
+    rows = [(r, f, i + 1, f"{r}{i:05}\u00e9\"") for r in "ab" for f in ("domains.txt", "domains_source_map.txt") for i in range(12_000)]
+    lines = spark.createDataFrame(rows, "run_id string, file string, line_no long, line string").repartition(3).sortWithinPartitions("run_id", "file", "line_no")
+    summary = spark.createDataFrame([("a", True), ("b", True), ("c", True)], "run_id string, changed boolean")
+    publish.write_runs(lines, summary, str(tmp_path))
+    for run_id in "abc":
+        items = [r[3] for r in rows if r[:2] == (run_id, "domains.txt")]
+        assert (tmp_path / run_id / "domains.txt").read_text() == "".join(f"{i}\n" for i in items)
+        assert json.loads((tmp_path / run_id / "domains.json").read_text()) == items
+        assert (tmp_path / run_id / "domains.json").read_text().count("\n") == 1 + (len(items) > 10_000)
+        assert json.loads((tmp_path / run_id / "change_summary.json").read_text())["run_id"] == run_id
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["a", "b", "c"]
+    with pytest.raises(FileExistsError):
+        publish.write_runs(lines, summary, str(tmp_path))
+
+
 def test_lines_are_joined_where_they_are_read(spark):
     lines = spark.range(30_000).select((F.col("id") + 1).alias("line_no"), F.col("id").cast("string").alias("line")).coalesce(1)
     chunks = text_chunks(lines, F.lit("x"))

@@ -168,3 +168,9 @@ def test_curation_reports_rejected_edits_and_fails_on_errors(spark, tmp_path):
     assert rows(read["catalog"].select("service_pos", "service")) == {(1, "a"), (2, "b")}
     with pytest.raises(jobs.CatalogError):
         jobs.curate_services(spark, folder, out, check=True)
+
+
+def test_names_are_shuffled_once_to_see_what_feeds_contribute(spark):
+    smap = spark.createDataFrame([("r", "a", "at a", "1")], MAP)
+    plan = lists.feed_exclusive_contribution(smap, spark.createDataFrame([("r", "domain", "1")], LISTS))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("source_id") and plan.count("LogicalRDD") == 2  # the map and the list, each read once

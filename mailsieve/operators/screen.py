@@ -21,16 +21,15 @@ from mailsieve.operators.name_filter import fitted_filter, maybe_listed
 from mailsieve.session import materialize
 
 
-def prepare_signups(signups: DataFrame, dedupe: bool = True) -> DataFrame:
-    """signup_id, ts, site, malformed, domain; repeated deliveries (identical rows) collapsed.
+def prepare_signups(signups: DataFrame, dedupe: bool = True, keep: tuple[str, ...] = ("ts", "site")) -> DataFrame:
+    """signup_id, the columns ``keep``, malformed, domain; repeated deliveries (identical rows) collapsed.
 
     Rows equal in signup_id are identical copies, so a distinct over the used columns removes them
-    with a hash aggregate and map-side partial aggregation.
+    with a hash aggregate and map-side partial aggregation. Only the domain of an address is shuffled.
     """
-    used = signups.select("signup_id", "ts", "site", "email")
-    s = used.distinct() if dedupe else used
     malformed, domain = address_parts(F.col("email"))
-    return s.select("signup_id", "ts", "site", malformed.alias("malformed"), domain.alias("domain"))
+    used = signups.select("signup_id", *keep, malformed.alias("malformed"), domain.alias("domain"))
+    return used.distinct() if dedupe else used
 
 
 def domain_verdicts(domains: DataFrame, names: DataFrame, hashes: DataFrame) -> DataFrame:
@@ -214,7 +213,7 @@ def screen_signups_asof(
     days before every build use fallback_lists, the latest published run. A published run can have the
     id of a build, so the two kinds of list are told apart by ``_built``.
     """
-    p = materialize(prepare_signups(signups).withColumn("day", F.to_date("ts")))
+    p = materialize(prepare_signups(signups.withColumn("day", F.to_date("ts")), keep=("day",)))
     days = p.select("day").distinct().withColumn("rid", F.lit(None).cast("string"))
     timeline = days.unionByName(runs.select(F.to_date("run_id").alias("day"), F.col("run_id").alias("rid")).distinct())
     # Days and runs are few. A day comes after its own run, so that it sees it.

@@ -174,3 +174,9 @@ def test_names_are_shuffled_once_to_see_what_feeds_contribute(spark):
     smap = spark.createDataFrame([("r", "a", "at a", "1")], MAP)
     plan = lists.feed_exclusive_contribution(smap, spark.createDataFrame([("r", "domain", "1")], LISTS))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("source_id") and plan.count("LogicalRDD") == 2  # the map and the list, each read once
+
+
+def test_addresses_are_cut_to_their_domains_before_repeats_are_dropped(spark):
+    table = signups(spark, "1@A.com", "broken")  # made-up addresses
+    plan = screen.prepare_signups(table)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Aggregate") and "email" not in plan.splitlines()[0]

@@ -9,6 +9,7 @@ from mailsieve.functions.suffix import suffix_rules
 from mailsieve.operators import ingest, lists, publish, screen
 from mailsieve.plans import jobs
 from mailsieve.sources.fetches import select_sources
+from mailsieve.streaming import jobs as streams
 
 ENTRIES = "run_id string, source_id string, fetch_seq int, role string, domain string, mentions long"
 MAP = "run_id string, source_id string, location string, domain string"
@@ -180,3 +181,8 @@ def test_addresses_are_cut_to_their_domains_before_repeats_are_dropped(spark):
     table = signups(spark, "1@A.com", "broken")  # made-up addresses
     plan = screen.prepare_signups(table)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Aggregate") and "email" not in plan.splitlines()[0]
+
+
+def test_a_stream_of_signups_keeps_no_addresses(spark, tmp_path):
+    signups(spark, "1@A.com", "broken").write.parquet(str(tmp_path / "signups"))  # made-up addresses
+    assert streams.new_signups(spark, str(tmp_path / "signups")).columns == ["signup_id", "malformed", "domain"]

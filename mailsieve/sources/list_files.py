@@ -6,6 +6,7 @@ Spark cuts large files at line ends, so that many tasks read one list.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from mailsieve.functions.text import decodable, decode_text, escaped_bytes
 from mailsieve.operators import ingest as ing
 from mailsieve.operators.extract import FALLBACK_TOKEN, line_candidates
-from mailsieve.session import fresh_dir
+from mailsieve.session import fresh_dir, materialize, stored
 from mailsieve.sources.plain_files import file_sizes
 
 #: Charsets in which the byte of a line feed is always one. Files in others are read whole.
@@ -28,16 +29,41 @@ def _owner(path: Column) -> list[Column]:
 
 
 def _pieces(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
-    """Every file's bytes in pieces that end at line ends, with their place in the file."""
+    """Every file's bytes in pieces that end at line ends, with their place in the file.
+
+    ``known`` has a row per file. Only files in charsets without a fixed line feed are read whole.
+    """
     lines = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(folder)
     path = F.url_decode("_metadata.file_path")  # the reader encodes paths once more
     place = F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("nth")).alias("place")
     lines = lines.select(*_owner(path), place, F.col("value").cast("binary").alias("bytes"))
-    whole = spark.read.format("binaryFile").options(recursiveFileLookup=True).load(folder).select(
+    lines = lines.join(F.broadcast(known.where("by_line").drop("path")), FILE)
+    wide = known.where("NOT by_line AND file_bytes > 0")
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in wide.select("path").collect()]
+    if not paths:
+        return lines
+    whole = spark.read.format("binaryFile").load(paths).select(
         *_owner(F.col("path")), F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("nth")).alias("place"),
         F.col("content").alias("bytes"))
-    by_line = known.where("by_line")
-    return lines.join(F.broadcast(by_line), FILE).unionByName(whole.join(F.broadcast(known.where("NOT by_line AND file_bytes > 0")), FILE))
+    return lines.unionByName(whole.join(F.broadcast(wide.drop("path")), FILE))
+
+
+def _file_facts(lines: DataFrame) -> DataFrame:
+    """What is known of each file once all its pieces are seen.
+
+    Pieces are summed up by the part of the file that a task read, then by file. So the many rows have plain numbers only,
+    which Spark adds up in place instead of sorting the pieces.
+    """
+    double, single = (F.bool_or(F.contains("bytes", F.lit(q))).alias(n) for q, n in ((b'"', "double"), (b"'", "single")))
+    parts = lines.groupBy(*FILE, "file_bytes", F.col("place.start").alias("start")).agg(
+        F.min("place.nth").alias("low"), F.max("place.nth").alias("high"), F.bool_and("decodes").alias("decode"), double, single,
+        F.sum(F.length("bytes") + 1).alias("read"))
+    first, last = (F.struct("start", F.col(n).alias("nth")) for n in ("low", "high"))
+    facts = parts.groupBy(*FILE).agg(
+        F.bool_and("decode").alias("all_decode"), (F.bool_or("single") & ~F.bool_or("double")).alias("in_double"),
+        F.min(first).alias("first"), F.max(last).alias("last"), (F.first("file_bytes") - F.sum("read")).alias("unread"))
+    # The reader leaves out a byte-order mark at a file's start, and no line feed is read after an unended last line.
+    return facts.withColumns({"marked": F.col("unread") > 1, "ended": F.col("unread").isin(0, len(MARK))})
 
 
 def ingest_list_files(spark: SparkSession, folder: str, runs: DataFrame, feeds: DataFrame, rules: DataFrame,
@@ -50,20 +76,15 @@ def ingest_list_files(spark: SparkSession, folder: str, runs: DataFrame, feeds:
     ``errors`` the required files that are missing. Runs and feeds are short lists, and so are their files.
     """
     out = out_dir or fresh_dir(spark, "list-files")
-    landed = spark.createDataFrame([(unquote_plus(run), unquote_plus(feed), size) for run, feed, size in file_sizes(spark, folder)],
-                                   "run_id string, source_id string, file_bytes long")
+    sizes = [(*map(unquote_plus, path.split("/")[-2:]), path, size) for path, size in file_sizes(spark, folder)]
+    landed = spark.createDataFrame(sizes, "run_id string, source_id string, path string, file_bytes long")
     files = runs.select("run_id").distinct().crossJoin(feeds.select("source_id", "role", "charset", "optional")).join(landed, FILE, "left")
     known = files.where("file_bytes IS NOT NULL").withColumn("by_line", F.col("charset").rlike(BY_LINE))
 
     lines_path = f"{out}/lines"
     _pieces(spark, folder, known).withColumn("decodes", decodable(F.col("bytes"), F.col("charset"))).write.parquet(lines_path)
     lines = spark.read.parquet(lines_path)
-    double, single = (F.bool_or(F.instr(F.decode("bytes", "ISO-8859-1"), q) > 0) for q in ('"', "'"))
-    facts = lines.groupBy(*FILE).agg(
-        F.bool_and("decodes").alias("all_decode"), (single & ~double).alias("in_double"), F.min("place").alias("first"), F.max("place").alias("last"),
-        (F.first("file_bytes") - F.sum(F.length("bytes") + 1)).alias("unread"))
-    # The reader leaves out a byte-order mark at a file's start, and no line feed is read after an unended last line.
-    facts = facts.withColumns({"marked": F.col("unread") > 1, "ended": F.col("unread").isin(0, len(MARK))})
+    facts = materialize(_file_facts(lines))
     is_first, is_last = F.col("place") == F.col("first"), F.col("place") == F.col("last")
     lines = lines.join(F.broadcast(facts.where("all_decode")), FILE).withColumn(
         "bytes", F.when(is_first & F.col("marked"), F.concat(F.lit(MARK), "bytes")).otherwise(F.col("bytes")))
@@ -78,7 +99,8 @@ def ingest_list_files(spark: SparkSession, folder: str, runs: DataFrame, feeds:
     quote = F.when(F.col("in_double"), '"').otherwise("'")
     literal = F.concat(F.when(is_first, quote).otherwise(""), escaped_bytes(F.col("bytes"), F.col("in_double")),
                        F.when(is_last & ~F.col("ended"), quote).otherwise(""))
-    nameless = lines.join(F.broadcast(named.select(*FILE).distinct()), FILE, "left_anti")
+    # These lines are stored, else the costly search below would run over all lines before the join leaves most of them out.
+    nameless = stored(lines.join(F.broadcast(materialize(named.select(*FILE).distinct())), FILE, "left_anti"))
     searched = entries(F.regexp_extract_all(literal, F.lit(FALLBACK_TOKEN), 1), nameless)
     named.unionByName(searched).write.partitionBy("run_id").parquet(f"{out}/entries")
 

@@ -7,7 +7,8 @@ from mailsieve.functions.suffix import suffix_rules
 from mailsieve.operators import ingest as ing
 from mailsieve.session import materialize
 from mailsieve.sources.catalog import accepted_feeds
-from mailsieve.sources.list_files import ingest_list_files
+from mailsieve.sources.list_files import _pieces, ingest_list_files
+from mailsieve.sources.plain_files import file_sizes
 
 
 def rules(spark):
@@ -50,3 +51,19 @@ def test_files_give_what_a_fetch_with_their_bytes_gives(spark, tmp_path):
         assert r.state == states.get(name, "ok" if name in wanted else "no_results"), name
     assert [r.source_id for r in spark.read.parquet(f"{out}/errors").collect()] == ["gone"]
     assert spark.read.parquet(f"{out}/entries").count() == sum(d for _, d in wanted.values())
+
+
+def test_files_are_read_whole_only_where_lines_cannot_be_told(spark, tmp_path):
+    (tmp_path / "r1").mkdir()
+    (tmp_path / "r1" / "plain").write_bytes(b"one.com\ntwo.com\n")
+    (tmp_path / "r1" / "wide*").write_bytes("three.com\n".encode("utf-16-le"))
+    (tmp_path / "r1" / "wide-too").write_bytes("four.com\n".encode("utf-16-le"))
+    known = {path.rpartition("/")[2]: ("r1", path.rpartition("/")[2], path, size) for path, size in file_sizes(spark, str(tmp_path))}
+    assert {name: row[3] for name, row in known.items()} == {"plain": 16, "wide*": 20, "wide-too": 18}
+
+    def pieces(*names):
+        rows = [(*known[n], n == "plain") for n in names]
+        return _pieces(spark, str(tmp_path), spark.createDataFrame(rows, "run_id string, source_id string, path string, file_bytes long, by_line boolean"))
+
+    assert "modificationTime" not in pieces("plain")._jdf.queryExecution().analyzed().toString()
+    assert sorted(bytes(r.bytes) for r in pieces("plain", "wide*").collect()) == sorted([b"one.com", b"two.com", "three.com\n".encode("utf-16-le")])
